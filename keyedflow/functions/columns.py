@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # Canonical key text: lower-case hex UUID in groups 8-4-4-4-12.
 CANONICAL_KEY_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
 
-# Characters counted as surrounding white space when comparing key spellings.
-KEY_WHITESPACE = " \t\n\r\f\u000b"
+# Surrounding white space ignored when comparing key spellings: space, tab, line breaks.
+KEY_WHITESPACE = " \t\n\r"
 
 
 def nest(**fields: Column | str) -> Column:
