@@ -26,6 +26,7 @@ from keyedflow.operators.merge import Rule
 from keyedflow.plans.audits import listed_keys
 from keyedflow.plans.inputs import Inputs
 from keyedflow.plans.profiles import NAME_INSERT, PERSONA_INSERT, PERSONA_UPDATE, publish_profiles, stage_profiles
+from keyedflow.plans import snapshots as SN
 from keyedflow.plans.snapshots import PREF_COLS
 from keyedflow.session import new_run_folder
 from keyedflow.sources.changes import completed_commits, precombine_per_commit, snapshot_of
@@ -160,3 +161,16 @@ def merge_by_rules(
     merge_into(spark, table, inputs.snapshot(source), update, insert, matched_condition)
     publish_profiles(spark, table)
     return table.read(spark)
+
+
+# Reference SQL of merge_by_rules with its example rules.
+MERGE_BY_RULES_SQL = f"""
+WITH demo AS ({SN.DEMOGRAPHIC_SNAPSHOT_SQL})
+SELECT coalesce(p.userId, s.userId) AS userId,
+       CASE WHEN p.userId IS NULL THEN epoch_us(s.updatedAt) // 1000000
+            WHEN s.userId IS NULL THEN p.updatedAt
+            ELSE greatest(p.updatedAt, epoch_us(s.updatedAt) // 1000000) END AS updatedAt,
+       CASE WHEN s.userId IS NOT NULL THEN {{'name': s.name}} ELSE p.info END AS info,
+       p.persona
+FROM profiles p FULL OUTER JOIN demo s ON p.userId = s.userId
+"""

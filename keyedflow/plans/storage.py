@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyedflow import schemas as S
+from keyedflow.plans import snapshots as SN
 from keyedflow.plans.audits import listed_keys
 from keyedflow.plans.inputs import Inputs
 from keyedflow.plans.profiles import profile_table, publish_profiles, report, stage_profiles
@@ -153,6 +154,9 @@ def inspect_table(spark: SparkSession, data_dir: str, table_name: str = S.PREFER
     return spark.createDataFrame([(table_name, n)], "table_name string, row_count bigint")
 
 
+INSPECT_TABLE_SQL = f"SELECT 'preferences' AS table_name, count(*) AS row_count FROM ({SN.PREFERENCE_SNAPSHOT_SQL})"
+
+
 def drop_pipeline(spark: SparkSession, names: tuple[str, ...] = (S.PREFERENCES, S.DEMOGRAPHICS, S.PROFILES)) -> list[str]:
     """Drop the pipeline's catalog entries; files and checkpoints stay."""
     return drop_tables(spark, names)

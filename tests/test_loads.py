@@ -91,17 +91,7 @@ def test_replay_equals_snapshot_merge(spark, request, folder):
     assert_same(L.replay_commits_in_order(spark, path), duck_for(path), P.REFRESH_PROFILES_SQL)
 
 
-MERGE_BY_RULES_SQL = f"""
-WITH demo AS ({SN.DEMOGRAPHIC_SNAPSHOT_SQL})
-SELECT coalesce(p.userId, s.userId) AS userId,
-       CASE WHEN p.userId IS NULL THEN epoch_us(s.updatedAt) // 1000000
-            WHEN s.userId IS NULL THEN p.updatedAt
-            ELSE greatest(p.updatedAt, epoch_us(s.updatedAt) // 1000000) END AS updatedAt,
-       CASE WHEN s.userId IS NOT NULL THEN {{'name': s.name}} ELSE p.info END AS info,
-       p.persona
-FROM profiles p FULL OUTER JOIN demo s ON p.userId = s.userId
-"""
 
 
 def test_merge_by_rules_example(spark, odd):
-    assert_same(L.merge_by_rules(spark, odd), duck_for(odd), MERGE_BY_RULES_SQL)
+    assert_same(L.merge_by_rules(spark, odd), duck_for(odd), L.MERGE_BY_RULES_SQL)
