@@ -69,11 +69,27 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+_TYPE_CACHE: dict[tuple, dict[str, T.DataType]] = {}
+
+
 def _rule_types(joined: DataFrame, rules: Mapping[str, Rule]) -> dict[str, T.DataType]:
+    """Result types of the rules over the joined rows.
+
+    Resolving them means analysing the whole plan, so results for SQL-text rules
+    are remembered per input schema: a loop of merges analyses them once.
+    """
     if not rules:
         return {}
+    memo = None
+    if all(isinstance(r, str) for r in rules.values()):
+        memo = (joined.schema.json(), tuple(rules.items()))
+        if memo in _TYPE_CACHE:
+            return _TYPE_CACHE[memo]
     probe = joined.select(*[_expr(r).alias(f"__r{i}") for i, r in enumerate(rules.values())])
-    return {name: probe.schema.fields[i].dataType for i, name in enumerate(rules)}
+    types = {name: probe.schema.fields[i].dataType for i, name in enumerate(rules)}
+    if memo is not None:
+        _TYPE_CACHE[memo] = types
+    return types
 
 
 def _assignments(
@@ -116,12 +132,14 @@ def merge(
     insert: Mapping[str, Rule] | None,
     matched_condition: Rule | None = None,
     broadcast_max_rows: int = 0,
+    small_source: bool | None = None,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on ``key``; returns rows in the target schema.
 
     ``insert=None`` adds no keys (update only).  ``broadcast_max_rows`` > 0 lets a
     source proven to hold at most that many rows be merged by broadcast instead of
-    a shuffle; the count is one short job, so pass a persisted source.
+    a shuffle; the count is one short job, so pass a persisted source.  A caller
+    that already knows the source's size passes ``small_source`` instead.
     """
     schema = target.schema
     t = target.withColumn(_IN_T, F.lit(True)).alias("target")
@@ -134,7 +152,9 @@ def merge(
             return matched
         return matched & F.coalesce(_expr(matched_condition), F.lit(False))
 
-    if not (broadcast_max_rows > 0 and is_small(source, broadcast_max_rows)):
+    if small_source is None:
+        small_source = broadcast_max_rows > 0 and is_small(source, broadcast_max_rows)
+    if not small_source:
         how = "full_outer" if insert is not None else "left"
         joined = t.join(s, cond, how)
         in_t = F.col(f"target.{_IN_T}").isNotNull()

@@ -31,7 +31,7 @@ from keyedflow.plans.snapshots import PREF_COLS
 from keyedflow.session import new_run_folder
 from keyedflow.sources.changes import completed_commits, precombine_per_commit, snapshot_of
 from keyedflow.sources.keyed import KeyedSource, commit, next_commit_id, publish_source, recover
-from keyedflow.sources.tables import ensure_table, merge_into, overwrite_table, upsert_into
+from keyedflow.sources.tables import BUCKET, ensure_table, merge_into, overwrite_table, upsert_into
 
 DEFAULT_SEED = 7
 GENERATORS = {S.PREFERENCES: preference_attributes, S.DEMOGRAPHICS: demographic_attributes}
@@ -115,18 +115,37 @@ def recover_preference_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_commits_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge completed preference commits into profiles one at a time, in order.
 
-    The commit list is metadata (one row per write), so it is collected to drive
-    one merge per commit; each merge reads and rewrites only the buckets its keys
-    touch, and reads the table back from files, so lineage never grows.
+    One pass first reduces every commit's rows to one per key and stores them by
+    commit, with their bucket.  The per-commit bucket lists and row counts are
+    small metadata (commits x buckets), collected once to drive one merge per
+    commit; each merge reads only its commit's rows and the buckets they touch,
+    and the table is read back from files each time, so lineage never grows.
+    The table's row count (kept as an upper bound: a commit adds at most its own
+    rows) lets each merge pick a broadcast only for commits small next to it.
     """
     inputs = Inputs(spark, data_dir)
-    table = stage_profiles(spark, inputs, new_run_folder(spark, "replay-commits"))
-    order = completed_commits(inputs.commit_log, S.PREFERENCES).orderBy("committed_at", "commit_id")
-    counted = inputs.counted(S.PREFERENCES)
-    for row in order.select("commit_id").collect():
-        rows = counted.filter(F.col("commit_id") == row[0])
-        incoming = precombine_per_commit(rows, PREF_COLS).select(*PREF_COLS)
-        merge_into(spark, table, incoming, PERSONA_UPDATE, PERSONA_INSERT)
+    folder = new_run_folder(spark, "replay-commits")
+    table = stage_profiles(spark, inputs, folder)
+    staged = f"{folder}/commit_rows"
+    per_commit = precombine_per_commit(inputs.counted(S.PREFERENCES), PREF_COLS)
+    table.with_bucket(per_commit).write.partitionBy("commit_id").parquet(staged)
+    rows = spark.read.parquet(staged)
+    plan = (
+        rows.groupBy("commit_id", "committed_at", BUCKET)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("commit_id", "committed_at")
+        .agg(F.sort_array(F.collect_list(BUCKET)).alias("buckets"), F.sum("n").alias("n"))
+        .orderBy("committed_at", "commit_id")
+        .collect()
+    )
+    size = table.read(spark).count()
+    for step in plan:
+        incoming = rows.filter(F.col("commit_id") == step.commit_id).select(*PREF_COLS)
+        merge_into(
+            spark, table, incoming, PERSONA_UPDATE, PERSONA_INSERT,
+            touched=list(step.buckets), source_rows=int(step.n), target_rows=size,
+        )
+        size += int(step.n)
     publish_profiles(spark, table)
     return table.read(spark)
 

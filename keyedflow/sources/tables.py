@@ -126,17 +126,34 @@ def merge_into(
     insert: dict[str, Rule] | None,
     matched_condition: Rule | None = None,
     broadcast_max_rows: int = 200_000,
+    touched: list[int] | None = None,
+    source_rows: int | None = None,
+    target_rows: int | None = None,
 ) -> list[int]:
     """Merge a one-row-per-key source into the table, rewriting only touched buckets.
 
-    The source is persisted so that finding the touched buckets and the merge itself
-    compute it once.  Returns the rewritten bucket ids.
+    Without ``touched`` the source is persisted, so that finding the touched buckets
+    and the merge itself compute it once.  A caller that knows the touched buckets
+    and the source's row count passes them, and the merge is a single job.
+
+    The source is broadcast (the table is scanned twice but never shuffled) when it
+    holds at most ``broadcast_max_rows`` rows and, if ``target_rows`` is known, at
+    most a tenth of the table; otherwise both sides are shuffled on the key.
+    Returns the rewritten bucket ids.
     """
-    source = source.persist()
+    persisted = touched is None
+    if persisted:
+        source = source.persist()
     try:
-        touched = touched_buckets(table, source)
+        if touched is None:
+            touched = touched_buckets(table, source)
         if not touched:
             return []
+        small = None
+        if source_rows is not None:
+            small = 0 < broadcast_max_rows and source_rows <= broadcast_max_rows
+            if target_rows is not None:
+                small = small and source_rows * 10 <= target_rows
         target = table.read(spark, touched if len(touched) < table.buckets else None)
         merged = merge(
             target,
@@ -146,8 +163,10 @@ def merge_into(
             insert,
             matched_condition=matched_condition,
             broadcast_max_rows=broadcast_max_rows,
+            small_source=small,
         )
         write_buckets(table, merged)
         return touched
     finally:
-        source.unpersist()
+        if persisted:
+            source.unpersist()
