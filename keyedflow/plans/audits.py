@@ -15,54 +15,86 @@ from pyspark.sql import functions as F
 
 from keyedflow import schemas as S
 from keyedflow.functions.columns import is_canonical_key, normal_key, utc_day
-from keyedflow.operators.broadcast import broadcast_if_small
+from keyedflow.operators.broadcast import DEFAULT_MAX_ROWS, broadcast_if_small
+from keyedflow.operators.merge import is_small
 from keyedflow.operators.history import validity_intervals
 from keyedflow.operators.quality import PASSED, write_checked
 from keyedflow.plans.inputs import Inputs
 from keyedflow.plans.snapshots import DEMO_COLS, PREF_COLS, counted_sql
 from keyedflow.session import new_run_folder
-from keyedflow.sources.changes import completed_commits, in_completed_commits, precombine_per_commit
+from keyedflow.sources.changes import in_completed_commits, precombine_per_commit
 
 SOURCES = (S.PREFERENCES, S.DEMOGRAPHICS)
 CHANGE_TABLES = {S.PREFERENCES: "preference_changes", S.DEMOGRAPHICS: "demographic_changes"}
 
 
+def both_sources(inputs: Inputs, *columns: str) -> DataFrame:
+    """The given columns of both change tables in one frame, tagged ``source_table``.
+
+    Audits over both sources then run as one plan instead of two.
+    """
+    parts = [
+        inputs.changes(s).select(F.lit(s).alias("source_table"), *columns) for s in SOURCES
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def counted_both(inputs: Inputs, *columns: str) -> DataFrame:
+    """Counted rows of both sources (tagged), with their commit's times."""
+    rows = both_sources(inputs, "commit_id", S.KEY, S.ORDER, *columns).filter(
+        F.col(S.KEY).isNotNull() & F.col(S.ORDER).isNotNull()
+    )
+    commits = inputs.commit_log.filter(F.col("state") == S.COMPLETED).select(
+        "commit_id", "source_table", "started_at", "committed_at"
+    )
+    return rows.join(broadcast_if_small(commits), ["commit_id", "source_table"])
+
+
 # ----------------------------------------------------------------------------
 # Commit statistics
 
 
-def commit_stats_of(changes: DataFrame, commit_log: DataFrame, source: str) -> DataFrame:
-    commits = completed_commits(commit_log, source).select("commit_id", "committed_at")
+def commit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per completed commit of both sources: stored, valid, distinct and first-seen keys.
+
+    One partial aggregation per (commit, key) feeds every figure: per-commit sums
+    give stored and valid rows and distinct keys; the first commit of each key
+    gives first-seen keys.  The per-commit results hold one row per commit, so they
+    join the (size-checked) commit list without a shuffle of change rows.
+    """
+    inputs = Inputs(spark, data_dir)
+    commits = inputs.commit_log.filter(F.col("state") == S.COMPLETED).select(
+        "commit_id", "source_table", "committed_at"
+    )
+    few = is_small(commits, DEFAULT_MAX_ROWS)
+    small = F.broadcast(commits) if few else commits
     valid = F.col(S.KEY).isNotNull() & F.col(S.ORDER).isNotNull()
-    stored = changes.groupBy("commit_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count(F.when(valid, 1)).alias("valid_rows")
+    rows = both_sources(inputs, "commit_id", S.KEY, S.ORDER).join(small, ["commit_id", "source_table"])
+    pairs = rows.groupBy("source_table", "commit_id", "committed_at", F.when(valid, F.col(S.KEY)).alias("key")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(valid, 1)).alias("v")
     )
-    counted = changes.filter(valid).join(broadcast_if_small(commits), "commit_id")
-    distinct = counted.select("commit_id", S.KEY).distinct().groupBy("commit_id").agg(
-        F.count(F.lit(1)).alias("distinct_keys")
+    per_commit = pairs.groupBy("source_table", "commit_id").agg(
+        F.sum("n").alias("rows"), F.sum("v").alias("valid_rows"), F.count("key").alias("distinct_keys")
     )
     first = (
-        counted.groupBy(S.KEY)
+        pairs.filter(F.col("key").isNotNull())
+        .groupBy("source_table", "key")
         .agg(F.min(F.struct("committed_at", "commit_id")).alias("first"))
-        .groupBy(F.col("first.commit_id").alias("commit_id"))
+        .groupBy("source_table", F.col("first.commit_id").alias("commit_id"))
         .agg(F.count(F.lit(1)).alias("new_keys"))
     )
-    out = commits.join(stored, "commit_id", "left").join(distinct, "commit_id", "left").join(first, "commit_id", "left")
+    if few:
+        # Both results hold at most one row per commit of a log proven small.
+        per_commit, first = F.broadcast(per_commit), F.broadcast(first)
+    out = commits.join(per_commit, ["commit_id", "source_table"], "left").join(first, ["commit_id", "source_table"], "left")
     return out.select(
         "commit_id",
-        F.lit(source).alias("source_table"),
+        "source_table",
         "committed_at",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "valid_rows", "distinct_keys", "new_keys")],
     )
 
 
-def commit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per completed commit of both sources: stored, valid, distinct and first-seen keys."""
-    inputs = Inputs(spark, data_dir)
-    a, b = (commit_stats_of(inputs.changes(s), inputs.commit_log, s) for s in SOURCES)
-    return a.unionByName(b)
-
-
 def _commit_stats_sql(source: str) -> str:
     table = CHANGE_TABLES[source]
     return f"""
@@ -162,10 +194,11 @@ def key_case_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(inputs.changes(S.PREFERENCES).select(S.KEY))
         .unionByName(inputs.changes(S.DEMOGRAPHICS).select(S.KEY))
         .filter(F.col(S.KEY).isNotNull())
-        .distinct()
     )
+    # collect_set combines map-side: each task sends one small set per normal form,
+    # however many rows a key has.
     groups = keys.groupBy(normal_key(S.KEY).alias("normal_key")).agg(
-        F.sort_array(F.collect_list(S.KEY)).alias("variants")
+        F.sort_array(F.collect_set(S.KEY)).alias("variants")
     )
     return groups.withColumn("n_variants", F.size("variants")).filter(F.col("n_variants") >= 2)
 
@@ -187,12 +220,8 @@ def orphan_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that change in a source but are not in the key list (exact text)."""
     inputs = Inputs(spark, data_dir)
     listed = inputs.user_keys.filter(F.col(S.KEY).isNotNull()).select(S.KEY)
-    out = None
-    for source in SOURCES:
-        per_key = inputs.counted(source).groupBy(S.KEY).agg(F.count(F.lit(1)).alias("rows"))
-        part = per_key.join(listed, S.KEY, "left_anti").select(F.lit(source).alias("source_table"), S.KEY, "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+    per_key = counted_both(inputs).groupBy("source_table", S.KEY).agg(F.count(F.lit(1)).alias("rows"))
+    return per_key.join(listed, S.KEY, "left_anti").select("source_table", S.KEY, "rows")
 
 
 ORPHAN_SOURCE_KEYS_SQL = " UNION ALL ".join(
@@ -246,16 +275,6 @@ ORDER BY rows DESC, userId LIMIT 10
 # Failed commits
 
 
-def failed_commit_counts(changes: DataFrame, commit_log: DataFrame, source: str) -> DataFrame:
-    per_commit = changes.groupBy("commit_id").agg(F.count(F.lit(1)).alias("rows"))
-    states = commit_log.select("commit_id", "state")
-    return (
-        per_commit.join(broadcast_if_small(states), "commit_id", "left")
-        .filter(F.col("state").isNull() | (F.col("state") != S.COMPLETED))
-        .select(F.lit(source).alias("source_table"), "commit_id", "state", "rows")
-    )
-
-
 def remove_failed_rows(changes: DataFrame, commit_log: DataFrame, path: str) -> None:
     """Write the change rows without those of commits that never completed."""
     in_completed_commits(changes, commit_log, None, with_times=False).write.mode("errorifexists").parquet(path)
@@ -269,12 +288,17 @@ def failed_commit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     folder = new_run_folder(spark, "failed-commits")
-    out = None
     for source in SOURCES:
         remove_failed_rows(inputs.changes(source), inputs.commit_log, f"{folder}/{CHANGE_TABLES[source]}")
-        part = failed_commit_counts(inputs.changes(source), inputs.commit_log, source)
-        out = part if out is None else out.unionByName(part)
-    return out
+    per_commit = both_sources(inputs, "commit_id").groupBy("source_table", "commit_id").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    states = inputs.commit_log.select("commit_id", "state")
+    return (
+        per_commit.join(broadcast_if_small(states), "commit_id", "left")
+        .filter(F.col("state").isNull() | (F.col("state") != S.COMPLETED))
+        .select("source_table", "commit_id", "state", "rows")
+    )
 
 
 FAILED_COMMIT_ROWS_SQL = " UNION ALL ".join(
@@ -293,26 +317,16 @@ def approx_update_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: in
     """Per source and UTC day of commit: approximate median and 95th percentile lag.
 
     Lag is the commit's start minus the row's ``updatedAt`` in seconds.  Quantiles
-    come from Spark's mergeable percentile sketch, combined map-side per day.
+    come from Spark's mergeable percentile sketch, built map-side per day.
     """
-    inputs = Inputs(spark, data_dir)
-    out = None
-    for source in SOURCES:
-        c = inputs.counted(source)
-        lag = (F.unix_micros("started_at") - F.unix_micros(S.ORDER)) / F.lit(1_000_000.0)
-        part = (
-            c.select(utc_day("committed_at").alias("day"), lag.alias("lag"))
-            .groupBy("day")
-            .agg(F.percentile_approx("lag", [0.5, 0.95], accuracy).alias("q"))
-            .select(
-                F.lit(source).alias("source_table"),
-                "day",
-                F.col("q")[0].alias("lag_p50_s"),
-                F.col("q")[1].alias("lag_p95_s"),
-            )
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    c = counted_both(Inputs(spark, data_dir))
+    lag = (F.unix_micros("started_at") - F.unix_micros(S.ORDER)) / F.lit(1_000_000.0)
+    return (
+        c.select("source_table", utc_day("committed_at").alias("day"), lag.alias("lag"))
+        .groupBy("source_table", "day")
+        .agg(F.percentile_approx("lag", [0.5, 0.95], accuracy).alias("q"))
+        .select("source_table", "day", F.col("q")[0].alias("lag_p50_s"), F.col("q")[1].alias("lag_p95_s"))
+    )
 
 
 def approx_keys_touched_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
