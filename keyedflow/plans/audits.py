@@ -241,7 +241,8 @@ def listed_keys(user_keys: DataFrame) -> DataFrame:
 def keys_without_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed keys with no counted preferences row."""
     inputs = Inputs(spark, data_dir)
-    seen = inputs.counted(S.PREFERENCES).select(S.KEY)
+    # distinct() combines map-side, so a hot key reaches the join as one row.
+    seen = inputs.counted(S.PREFERENCES).select(S.KEY).distinct()
     return listed_keys(inputs.user_keys).join(seen, S.KEY, "left_anti")
 
 
