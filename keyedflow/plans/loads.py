@@ -25,7 +25,14 @@ from keyedflow.functions.generators import demographic_attributes, preference_at
 from keyedflow.operators.merge import Rule
 from keyedflow.plans.audits import listed_keys
 from keyedflow.plans.inputs import Inputs
-from keyedflow.plans.profiles import NAME_INSERT, PERSONA_INSERT, PERSONA_UPDATE, publish_profiles, stage_profiles
+from keyedflow.plans.profiles import (
+    NAME_INSERT,
+    PERSONA_INSERT,
+    PERSONA_UPDATE,
+    merge_whole_source,
+    publish_profiles,
+    stage_profiles,
+)
 from keyedflow.plans import snapshots as SN
 from keyedflow.plans.snapshots import PREF_COLS
 from keyedflow.session import new_run_folder
@@ -177,7 +184,7 @@ def merge_by_rules(
     if update is None:
         update = EXAMPLE_UPDATE if source == S.DEMOGRAPHICS else PERSONA_UPDATE
         insert = insert or (NAME_INSERT if source == S.DEMOGRAPHICS else PERSONA_INSERT)
-    merge_into(spark, table, inputs.snapshot(source), update, insert, matched_condition)
+    merge_whole_source(spark, table, inputs.snapshot(source), update, insert, matched_condition=matched_condition)
     publish_profiles(spark, table)
     return table.read(spark)
 

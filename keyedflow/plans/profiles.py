@@ -50,6 +50,15 @@ def profile_table(folder: str, buckets: int = BUCKETS) -> BucketedTable:
     return BucketedTable(f"{folder}/profiles", S.PROFILE, S.KEY, buckets, S.PROFILES)
 
 
+def merge_whole_source(spark: SparkSession, table: BucketedTable, source: DataFrame, update, insert, **kw) -> None:
+    """Merge a whole-table source: it touches every bucket, so no bucket discovery,
+    and it is large, so both sides are shuffled on the key (no size probe)."""
+    merge_into(
+        spark, table, source, update, insert,
+        touched=list(range(table.buckets)), broadcast_max_rows=0, **kw,
+    )
+
+
 def publish_profiles(spark: SparkSession, table: BucketedTable) -> str:
     """Register the profile table in ``default`` with its location and bucket layout."""
     return register_table(
@@ -99,7 +108,7 @@ def refresh_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     table = stage_profiles(spark, inputs, new_run_folder(spark, "refresh-profiles"))
     ensure_table(spark, table)
-    merge_into(spark, table, inputs.snapshot(S.PREFERENCES), PERSONA_UPDATE, PERSONA_INSERT)
+    merge_whole_source(spark, table, inputs.snapshot(S.PREFERENCES), PERSONA_UPDATE, PERSONA_INSERT)
     publish_profiles(spark, table)
     result = read_table(spark, S.PROFILES).select(*S.column_names(S.PROFILE))
     report(result)
@@ -143,7 +152,7 @@ def build_full_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     table = stage_profiles(spark, inputs, new_run_folder(spark, "full-profiles"))
     source = combined_source(inputs.snapshot(S.PREFERENCES), inputs.snapshot(S.DEMOGRAPHICS))
-    merge_into(spark, table, source, BOTH_UPDATE, BOTH_INSERT)
+    merge_whole_source(spark, table, source, BOTH_UPDATE, BOTH_INSERT)
     publish_profiles(spark, table)
     return table.read(spark)
 
