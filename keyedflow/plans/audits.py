@@ -19,6 +19,7 @@ from keyedflow.operators.broadcast import DEFAULT_MAX_ROWS, broadcast_if_small
 from keyedflow.operators.merge import is_small
 from keyedflow.operators.history import validity_intervals
 from keyedflow.operators.quality import PASSED, write_checked
+from keyedflow.operators.quantiles import relative_quantiles
 from keyedflow.plans.inputs import Inputs
 from keyedflow.plans.snapshots import DEMO_COLS, PREF_COLS, counted_sql
 from keyedflow.session import new_run_folder
@@ -314,20 +315,21 @@ WHERE c.state IS NULL OR c.state <> 'completed' GROUP BY x.commit_id, c.state"""
 # Approximate daily statistics
 
 
-def approx_update_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 100_000) -> DataFrame:
-    """Per source and UTC day of commit: approximate median and 95th percentile lag.
+def approx_update_lag_quantiles(spark: SparkSession, data_dir: str, alpha: float = 0.01) -> DataFrame:
+    """Per source and UTC day of commit: median and 95th percentile lag, within ``alpha``.
 
-    Lag is the commit's start minus the row's ``updatedAt`` in seconds.  Quantiles
-    come from Spark's mergeable percentile sketch, built map-side per day.
+    Lag is the commit's start minus the row's ``updatedAt`` in seconds (negative
+    when the row is ahead of its commit).  The quantiles come from a relative-error
+    sketch (``keyedflow.operators.quantiles``): per-day bucket counts combined
+    map-side, so state per day stays bounded and each estimate is within ``alpha``
+    of the exact value, relative to it.
     """
     c = counted_both(Inputs(spark, data_dir))
     lag = (F.unix_micros("started_at") - F.unix_micros(S.ORDER)) / F.lit(1_000_000.0)
-    return (
-        c.select("source_table", utc_day("committed_at").alias("day"), lag.alias("lag"))
-        .groupBy("source_table", "day")
-        .agg(F.percentile_approx("lag", [0.5, 0.95], accuracy).alias("q"))
-        .select("source_table", "day", F.col("q")[0].alias("lag_p50_s"), F.col("q")[1].alias("lag_p95_s"))
-    )
+    lags = c.select("source_table", utc_day("committed_at").alias("day"), lag.alias("lag"))
+    return relative_quantiles(
+        lags, ["source_table", "day"], "lag", {"lag_p50_s": 0.5, "lag_p95_s": 0.95}, alpha
+    ).select("source_table", "day", "lag_p50_s", "lag_p95_s")
 
 
 def approx_keys_touched_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
