@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -90,6 +91,18 @@ def drop_tables(spark: SparkSession, names: Iterable[str], database: str = "defa
     return dropped
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """The number of rows of ``df`` as a one-row DataFrame (column ``row_count``)."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def preview(df: DataFrame, n: int = 20, order_by: Iterable[str] | None = None) -> DataFrame:
+    """Up to ``n`` rows: any rows, or the first ``n`` in ``order_by`` order for a
+    repeatable preview (a top-n, not a full sort)."""
+    cols = list(order_by or [])
+    return (df.orderBy(*cols) if cols else df).limit(n)
+
+
 def as_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` to SQL as a temporary view, replacing any earlier one."""
     df.createOrReplaceTempView(name)
