@@ -74,11 +74,3 @@ def key_bucket(key: Column | str, buckets: int) -> Column:
     """
     c = F.col(key) if isinstance(key, str) else key
     return F.pmod(F.hash(c.cast("string")), F.lit(buckets)).cast("int")
-
-
-def present(df: DataFrame, key: str, *required: str) -> DataFrame:
-    """Rows whose key and required columns are all non-null."""
-    cond = F.col(key).isNotNull()
-    for c in required:
-        cond = cond & F.col(c).isNotNull()
-    return df.filter(cond)

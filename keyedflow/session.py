@@ -76,10 +76,6 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/keyedflow/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def join_path(*parts: str) -> str:
-    return "/".join(p.rstrip("/") for p in parts if p)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm

@@ -47,9 +47,16 @@ def publish_commits(commits: DataFrame, timeline: str) -> None:
     commits.select(*S.column_names(S.COMMIT_LOG)).coalesce(1).write.mode("append").parquet(timeline)
 
 
-def stream_commits(spark: SparkSession, timeline: str) -> DataFrame:
-    """The timeline as a stream of commit records, read with the declared schema."""
-    return spark.readStream.schema(S.COMMIT_LOG).parquet(timeline)
+def stream_commits(spark: SparkSession, timeline: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The timeline as a stream of commit records, read with the declared schema.
+
+    Without a limit a micro-batch takes every record published since the last one;
+    ``max_files_per_trigger`` caps how many published files one batch takes.
+    """
+    reader = spark.readStream.schema(S.COMMIT_LOG)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(timeline)
 
 
 def batch_changes(
@@ -79,11 +86,8 @@ def drain(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Run ``on_batch`` over every unconsumed commit record, then stop."""
-    reader = spark.readStream.schema(S.COMMIT_LOG)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
-        reader.parquet(timeline)
+        stream_commits(spark, timeline, max_files_per_trigger)
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -137,3 +137,32 @@ def test_conform_fills_missing_columns_and_converts_time(spark):
     )
     row = conform(df, S.PROFILE).first()
     assert (row.userId, row.updatedAt, row.info, row.persona) == ("k", 1, None, None)
+
+
+def test_to_epoch_units(spark):
+    import datetime as dt
+
+    from keyedflow.functions.columns import to_epoch
+
+    ts = dt.datetime(2024, 1, 1, 0, 0, 1, 250000, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "t timestamp")
+    assert to_epoch(df, "t").first().t == 1704067201
+    assert to_epoch(df, "t", "millis").first().t == 1704067201250
+    assert to_epoch(df, "t", "micros").first().t == 1704067201250000
+
+
+def test_passed_and_quarantined_rows_split_the_input(spark):
+    from keyedflow.operators.quality import passed_rows, quarantined_rows
+
+    # Made-up rows: a good key, a NULL key, a padded key and an age out of range.
+    rows = [("8485bf5f-bcd9-48b6-adc0-4f2e558f4528", 30), (None, 30), (" 8485bf5f-bcd9-48b6-adc0-4f2e558f4528", 131)]
+    df = spark.createDataFrame(rows, "userId string, age int")
+    checks = {
+        "null_key": F.col("userId").isNull(),
+        "bad_key": F.col("userId").isNotNull() & ~is_canonical_key("userId"),
+        "bad_age": ~F.col("age").between(18, 79),
+    }
+    good = passed_rows(df, checks)
+    bad = {(r.userId, tuple(r.failed_checks)) for r in quarantined_rows(df, checks).collect()}
+    assert good.columns == ["userId", "age"] and good.count() == 1
+    assert bad == {(None, ("null_key",)), (" 8485bf5f-bcd9-48b6-adc0-4f2e558f4528", ("bad_key", "bad_age"))}
