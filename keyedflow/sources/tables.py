@@ -90,10 +90,22 @@ def overwrite_table(table: BucketedTable, rows: DataFrame) -> None:
     ).partitionBy(BUCKET).parquet(table.path)
 
 
+class NullKeyError(ValueError):
+    """Raised before writing when incoming rows have a NULL key."""
+
+
 def touched_buckets(table: BucketedTable, source: DataFrame) -> list[int]:
-    """Bucket ids holding the source's keys: at most ``table.buckets`` small integers."""
-    rows = table.with_bucket(source.select(table.key)).select(BUCKET).distinct().collect()
-    return sorted(r[0] for r in rows)
+    """Bucket ids holding the source's keys: at most ``table.buckets`` small integers.
+
+    The same pass checks the keys: a NULL key raises ``NullKeyError`` before
+    anything is written (Parquet reads every column back as nullable, so the
+    declared non-null key cannot be left to the schema).
+    """
+    keyed = table.with_bucket(source.select(table.key))
+    rows = keyed.select(BUCKET, F.col(table.key).isNull().alias("null_key")).distinct().collect()
+    if any(r.null_key for r in rows):
+        raise NullKeyError(f"incoming rows with a NULL {table.key}; nothing was written")
+    return sorted({r[0] for r in rows})
 
 
 def upsert_into(spark: SparkSession, table: BucketedTable, incoming: DataFrame, broadcast_max_rows: int = 200_000) -> list[int]:

@@ -191,3 +191,14 @@ def test_recover_rebuilds_current_after_a_lost_write(spark):
     recover(spark, source)
     assert {(r.userId, r.favoriteEsports) for r in source.current.read(spark).collect()} == before
     assert before == {("u1", "Late"), ("u2", "Shogi"), ("u3", None), ("u4", "Darts")}
+
+
+def test_null_key_fails_before_writing(spark, setup):
+    from keyedflow.sources.tables import NullKeyError
+
+    folder, _, target = setup
+    before = rows_of(target.read(spark))
+    bad = change_rows(spark, [(None, at(1), "Chess"), ("u7", at(2), "Go")])
+    with pytest.raises(NullKeyError):
+        merge_into(spark, target, bad, PERSONA_UPDATE, PERSONA_INSERT)
+    assert rows_of(target.read(spark)) == before
