@@ -206,7 +206,9 @@ def merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a snapshot merge treats users: counts of updated, inserted and untouched keys."""
     inputs = Inputs(spark, data_dir)
     t = inputs.profiles.select(S.KEY, F.lit(True).alias("in_t"))
-    s = inputs.snapshot(S.PREFERENCES).select(S.KEY, F.lit(True).alias("in_s"))
+    # The snapshot holds one row for every key with counted rows, so its key set is
+    # the distinct counted keys: no need to pick winning rows or read attributes.
+    s = inputs.counted(S.PREFERENCES).select(S.KEY).distinct().withColumn("in_s", F.lit(True))
     flags = t.join(s, S.KEY, "full_outer")
     counts = flags.agg(
         F.count(F.when(F.col("in_t") & F.col("in_s"), 1)).alias("updated"),
