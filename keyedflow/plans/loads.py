@@ -38,7 +38,7 @@ from keyedflow.plans.snapshots import PREF_COLS
 from keyedflow.session import new_run_folder
 from keyedflow.sources.changes import completed_commits, precombine_per_commit, snapshot_of
 from keyedflow.sources.keyed import KeyedSource, commit, next_commit_id, publish_source, recover
-from keyedflow.sources.tables import BUCKET, ensure_table, merge_into, overwrite_table, upsert_into
+from keyedflow.sources.tables import BUCKET, merge_into, overwrite_table, upsert_into
 
 DEFAULT_SEED = 7
 GENERATORS = {S.PREFERENCES: preference_attributes, S.DEMOGRAPHICS: demographic_attributes}
@@ -58,11 +58,10 @@ def source_table(inputs: Inputs, source: str, folder: str) -> KeyedSource:
 def load(spark: SparkSession, data_dir: str, source: str, seed: int, at: dt.datetime | None) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     table = source_table(inputs, source, new_run_folder(spark, f"load-{source}"))
-    ensure_table(spark, table.current)
     overwrite_table(table.current, inputs.snapshot(source))
     instant = at or dt.datetime.now(dt.timezone.utc)
     rows = stamp(GENERATORS[source](listed_keys(inputs.user_keys), seed), S.ORDER, instant)
-    commit(spark, table, rows, next_commit_id(inputs.commit_log))
+    commit(spark, table, rows, next_commit_id(table.all_commits(spark)))
     return table.current.read(spark)
 
 
@@ -103,7 +102,6 @@ def upsert_preference_commit(spark: SparkSession, data_dir: str, commit_id: int
     at_commit = F.struct(F.lit(committed_at).cast("timestamp"), F.lit(commit_id).cast("bigint"))
     counted = inputs.counted(S.PREFERENCES)
     table = source_table(inputs, S.PREFERENCES, new_run_folder(spark, "upsert-commit"))
-    ensure_table(spark, table.current)
     overwrite_table(table.current, snapshot_of(counted.filter(position < at_commit), PREF_COLS))
     incoming = precombine_per_commit(counted.filter(F.col("commit_id") == commit_id), PREF_COLS).select(*PREF_COLS)
     upsert_into(spark, table.current, incoming)

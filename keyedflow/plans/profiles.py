@@ -74,7 +74,6 @@ def publish_profiles(spark: SparkSession, table: BucketedTable) -> str:
 def stage_profiles(spark: SparkSession, inputs: Inputs, folder: str) -> BucketedTable:
     """The profile table of a run, holding the data folder's starting profiles."""
     table = profile_table(folder)
-    ensure_table(spark, table)
     overwrite_table(table, inputs.profiles)
     return table
 

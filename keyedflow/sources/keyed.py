@@ -120,6 +120,5 @@ def recover(spark: SparkSession, table: KeyedSource) -> None:
     current table and registers it again.
     """
     snapshot = source_snapshot(table.all_changes(spark), table.all_commits(spark), table.source)
-    ensure_table(spark, table.current)
     overwrite_table(table.current, snapshot)
     publish_source(spark, table)

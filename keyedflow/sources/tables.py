@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from keyedflow.functions.columns import key_bucket
 from keyedflow.operators.merge import Rule, conform, merge
+from keyedflow.session import exists
 
 BUCKET = "key_bucket"
 
@@ -58,9 +59,11 @@ class BucketedTable:
 def ensure_table(spark: SparkSession, table: BucketedTable) -> None:
     """Create the table with its schema if absent, by appending zero rows.
 
-    Appending nothing never touches existing rows, so this is safe to run before
-    every write.
+    An existing folder is left alone (one metadata call); appending nothing would
+    not touch existing rows either, so this is safe to run before every write.
     """
+    if exists(spark, table.path):
+        return
     spark.createDataFrame([], table.stored_schema).write.mode("append").partitionBy(BUCKET).parquet(
         table.path
     )
