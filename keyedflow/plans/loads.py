@@ -187,7 +187,7 @@ def merge_by_rules(
     return table.read(spark)
 
 
-# Reference SQL of merge_by_rules with its example rules.
+# Expected-result SQL of merge_by_rules with its example rules.
 MERGE_BY_RULES_SQL = f"""
 WITH demo AS ({SN.DEMOGRAPHIC_SNAPSHOT_SQL})
 SELECT coalesce(p.userId, s.userId) AS userId,

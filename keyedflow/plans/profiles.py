@@ -232,7 +232,7 @@ def conform_to_profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the raw tables)
+# Expected-result SQL (DuckDB, over views named after the raw tables)
 
 _PREF = f"pref AS ({SN.PREFERENCE_SNAPSHOT_SQL})"
 _DEMO = f"demo AS ({SN.DEMOGRAPHIC_SNAPSHOT_SQL})"

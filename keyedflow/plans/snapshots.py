@@ -1,7 +1,7 @@
 """Reading keyed source tables: snapshots, per-commit precombine, time ranges.
 
 All of these are one aggregation over the counted change rows: a partial
-aggregate per map task, one shuffle on the key, a final aggregate.  The reference
+aggregate per map task, one shuffle on the key, a final aggregate.  The expected-result
 SQL constants state the same results for DuckDB over views of the raw tables.
 """
 

@@ -1,4 +1,4 @@
-"""Audits compared with reference SQL, and approximate ones with exact answers."""
+"""Audits compared with expected-result SQL, and approximate ones with exact answers."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert_same(job(spark, path), duck_for(path), sql)
 

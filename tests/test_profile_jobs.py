@@ -1,4 +1,4 @@
-"""Jobs that write the profile table, batch and streaming, against reference SQL."""
+"""Jobs that write the profile table, batch and streaming, against expected-result SQL."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert_same(job(spark, path), duck_for(path), sql)
 
