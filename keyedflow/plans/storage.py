@@ -14,7 +14,7 @@ from keyedflow.plans.audits import listed_keys
 from keyedflow.plans.inputs import Inputs
 from keyedflow.plans.profiles import profile_table, publish_profiles, report, stage_profiles
 from keyedflow.session import exists, list_names, new_run_folder
-from keyedflow.sources.catalog import drop_tables, read_table, register_table
+from keyedflow.sources.catalog import drop_tables, read_table, register_table, row_count
 from keyedflow.sources.files import read_csv, read_parquet, widen, write_csv
 from keyedflow.sources.tables import BUCKET, BucketedTable, ensure_table, overwrite_table
 
@@ -157,6 +157,67 @@ def inspect_table(spark: SparkSession, data_dir: str, table_name: str = S.PREFER
 INSPECT_TABLE_SQL = f"SELECT 'preferences' AS table_name, count(*) AS row_count FROM ({SN.PREFERENCE_SNAPSHOT_SQL})"
 
 
+def inspect_registered(spark: SparkSession, name: str, database: str = "default") -> DataFrame:
+    """Preview a registered table read by name through SQL, and return its row count.
+
+    Prints up to 20 rows in any order; the count is a separate aggregate, so the
+    preview never forces the whole table through the driver.
+    """
+    table = read_table(spark, name, database)
+    table.show(20, truncate=False)
+    return row_count(table).select(F.lit(name).alias("table_name"), F.col("row_count"))
+
+
+# ----------------------------------------------------------------------------
+# Completeness of the nested parts
+
+
+def completeness(profiles: DataFrame) -> DataFrame:
+    """Per nested part, how many profiles lack it, hold it empty, or hold a value.
+
+    A NULL struct (the part never set) is told apart from a struct holding NULL
+    (set from a source row whose value was NULL).
+    """
+    def state(struct_col: str, field: str) -> F.Column:
+        c = F.col(struct_col)
+        return (
+            F.when(c.isNull(), F.lit("missing"))
+            .when(c.getField(field).isNull(), F.lit("empty"))
+            .otherwise(F.lit("filled"))
+        )
+
+    parts = profiles.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("info").alias("part"), state("info", "name").alias("state")),
+                F.struct(F.lit("persona").alias("part"), state("persona", "favoriteEsports").alias("state")),
+            )
+        ).alias("p")
+    )
+    counts = parts.groupBy("p.part").pivot("p.state", ["missing", "empty", "filled"]).agg(F.count(F.lit(1)))
+    return counts.select(
+        "part", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("missing", "empty", "filled")]
+    )
+
+
+def profile_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete the profile table's nested parts are: missing, empty or filled."""
+    return completeness(Inputs(spark, data_dir).profiles)
+
+
+PROFILE_COMPLETENESS_SQL = """
+SELECT part,
+       count(*) FILTER (WHERE state = 'missing') AS missing,
+       count(*) FILTER (WHERE state = 'empty') AS empty,
+       count(*) FILTER (WHERE state = 'filled') AS filled
+FROM (
+  SELECT 'info' AS part, CASE WHEN info IS NULL THEN 'missing' WHEN info.name IS NULL THEN 'empty' ELSE 'filled' END AS state FROM profiles
+  UNION ALL
+  SELECT 'persona', CASE WHEN persona IS NULL THEN 'missing' WHEN persona.favoriteEsports IS NULL THEN 'empty' ELSE 'filled' END FROM profiles
+) GROUP BY part
+"""
+
+
 def drop_pipeline(spark: SparkSession, names: tuple[str, ...] = (S.PREFERENCES, S.DEMOGRAPHICS, S.PROFILES)) -> list[str]:
     """Drop the pipeline's catalog entries; files and checkpoints stay."""
     return drop_tables(spark, names)

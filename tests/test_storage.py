@@ -22,6 +22,7 @@ CASES = [
     (ST.ensure_profile_table, ST.PROFILES_AS_STORED_SQL),
     (ST.register_and_read_profiles, ST.PROFILES_AS_STORED_SQL),
     (ST.read_with_wider_schema, ST.READ_WITH_WIDER_SCHEMA_SQL),
+    (ST.profile_completeness, ST.PROFILE_COMPLETENESS_SQL),
 ]
 
 
@@ -115,3 +116,9 @@ def test_nanosecond_timestamps_read_as_long(spark, tmp_path):
     pq.write_table(pa.table({"id": [1, 2], "ts": ts}), str(tmp_path / "nanos.parquet"))
     got = ST.read_nanos_as_long(spark, str(tmp_path)).orderBy("id").collect()
     assert [r.ts for r in got] == [1_700_000_000_123_456_789, None]
+
+
+def test_inspect_registered_table(spark, sf001):
+    ST.register_and_read_profiles(spark, sf001)
+    row = ST.inspect_registered(spark, S.PROFILES).first()
+    assert (row.table_name, row.row_count) == (S.PROFILES, Inputs(spark, sf001).profiles.count())
