@@ -97,34 +97,45 @@ class NullKeyError(ValueError):
     """Raised before writing when incoming rows have a NULL key."""
 
 
-def touched_buckets(table: BucketedTable, source: DataFrame) -> list[int]:
-    """Bucket ids holding the source's keys: at most ``table.buckets`` small integers.
+def bucket_counts(table: BucketedTable, source: DataFrame) -> dict[int, int]:
+    """Rows of the source per bucket it touches: at most ``table.buckets`` entries.
 
     The same pass checks the keys: a NULL key raises ``NullKeyError`` before
     anything is written (Parquet reads every column back as nullable, so the
     declared non-null key cannot be left to the schema).
     """
     keyed = table.with_bucket(source.select(table.key))
-    rows = keyed.select(BUCKET, F.col(table.key).isNull().alias("null_key")).distinct().collect()
+    rows = (
+        keyed.groupBy(BUCKET)
+        .agg(F.count(F.lit(1)).alias("n"), F.max(F.col(table.key).isNull()).alias("null_key"))
+        .collect()
+    )
     if any(r.null_key for r in rows):
         raise NullKeyError(f"incoming rows with a NULL {table.key}; nothing was written")
-    return sorted({r[0] for r in rows})
+    return {r[BUCKET]: r.n for r in rows}
+
+
+def touched_buckets(table: BucketedTable, source: DataFrame) -> list[int]:
+    """Bucket ids holding the source's keys (see ``bucket_counts``)."""
+    return sorted(bucket_counts(table, source))
 
 
 def upsert_into(spark: SparkSession, table: BucketedTable, incoming: DataFrame, broadcast_max_rows: int = 200_000) -> list[int]:
     """Insert new keys and replace whole rows of known keys, bucket by bucket.
 
     ``incoming`` holds one row per key.  Only buckets holding incoming keys are
-    read and rewritten.  Returns the rewritten bucket ids.
+    read and rewritten; the incoming keys are broadcast when there are at most
+    ``broadcast_max_rows`` of them.  Returns the rewritten bucket ids.
     """
     incoming = conform(incoming, table.schema).persist()
     try:
-        touched = touched_buckets(table, incoming)
-        if not touched:
+        counts = bucket_counts(table, incoming)
+        if not counts:
             return []
+        touched = sorted(counts)
         current = table.read(spark, touched)
         keys = incoming.select(table.key)
-        if broadcast_max_rows > 0 and keys.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows:
+        if 0 < broadcast_max_rows and sum(counts.values()) <= broadcast_max_rows:
             keys = F.broadcast(keys)
         kept = current.join(keys, table.key, "left_anti")
         write_buckets(table, kept.unionByName(incoming))
@@ -161,7 +172,10 @@ def merge_into(
         source = source.persist()
     try:
         if touched is None:
-            touched = touched_buckets(table, source)
+            counts = bucket_counts(table, source)
+            touched = sorted(counts)
+            if source_rows is None:
+                source_rows = sum(counts.values())
         if not touched:
             return []
         small = None
