@@ -202,3 +202,29 @@ def test_null_key_fails_before_writing(spark, setup):
     with pytest.raises(NullKeyError):
         merge_into(spark, target, bad, PERSONA_UPDATE, PERSONA_INSERT)
     assert rows_of(target.read(spark)) == before
+
+
+def test_a_batch_replayed_after_a_crash_changes_nothing(spark, setup):
+    import os
+
+    from keyedflow.session import list_names
+    from keyedflow.streaming.incremental import checkpoint_path
+
+    folder, source, target = setup
+    for cid in (1, 2):
+        commit(spark, source, change_rows(spark, COMMITS[cid]), cid)
+    assert catch_up(spark, folder, source, target) == [0]
+    commit(spark, source, change_rows(spark, COMMITS[3]), 3)
+    assert catch_up(spark, folder, source, target) == [1]
+    assert rows_of(target.read(spark)) == AFTER_3
+    # Forget that batch 1 finished, as if the job died after merging it but before
+    # the stream recorded it: the restart runs batch 1 again on the same commits.
+    marker = f"{checkpoint_path(folder, S.PREFERENCES, target.name)}/commits"
+    assert "1" in list_names(spark, marker)
+    local = marker.removeprefix("file:")
+    for name in ("1", ".1.crc"):
+        if os.path.exists(f"{local}/{name}"):
+            os.remove(f"{local}/{name}")
+    assert catch_up(spark, folder, source, target) == [1]
+    assert rows_of(target.read(spark)) == AFTER_3
+    assert catch_up(spark, folder, source, target) == []
