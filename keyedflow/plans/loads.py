@@ -29,7 +29,8 @@ from keyedflow.plans.profiles import (
     NAME_INSERT,
     PERSONA_INSERT,
     PERSONA_UPDATE,
-    merge_whole_source,
+    merge_as_new_version,
+    profile_table,
     publish_profiles,
     stage_profiles,
 )
@@ -178,11 +179,13 @@ def merge_by_rules(
     insert rule) apply.
     """
     inputs = Inputs(spark, data_dir)
-    table = stage_profiles(spark, inputs, new_run_folder(spark, "merge-by-rules"))
+    table = profile_table(new_run_folder(spark, "merge-by-rules"))
     if update is None:
         update = EXAMPLE_UPDATE if source == S.DEMOGRAPHICS else PERSONA_UPDATE
         insert = insert or (NAME_INSERT if source == S.DEMOGRAPHICS else PERSONA_INSERT)
-    merge_whole_source(spark, table, inputs.snapshot(source), update, insert, matched_condition=matched_condition)
+    merge_as_new_version(
+        table, inputs.profiles, inputs.snapshot(source), update, insert, matched_condition=matched_condition
+    )
     publish_profiles(spark, table)
     return table.read(spark)
 

@@ -51,14 +51,26 @@ def profile_table(folder: str, buckets: int = BUCKETS) -> BucketedTable:
 
 
 def merge_whole_source(spark: SparkSession, table: BucketedTable, source: DataFrame, update, insert, **kw) -> None:
-    """Merge a whole-table source: it touches every bucket, so no bucket discovery,
-    and it is large, so both sides are shuffled on the key (no size probe)."""
+    """Merge a whole-table source in place: it touches every bucket, so no bucket
+    discovery, and it is large, so both sides are shuffled on the key (no size probe)."""
     merge_into(
         spark, table, source, update, insert,
         touched=list(range(table.buckets)), broadcast_max_rows=0, **kw,
     )
 
 
+def merge_as_new_version(
+    table: BucketedTable, current: DataFrame, source: DataFrame, update, insert, **kw
+) -> None:
+    """Write ``merge(current, source)`` as the whole of ``table`` (copy-on-write).
+
+    For a whole-table source every bucket is rewritten anyway, so the current rows
+    are read where they are and the merged table is written once.  ``current`` must
+    not be read from ``table.path``.
+    """
+    overwrite_table(table, merge(current, source, S.KEY, update, insert, **kw))
+
+
 def publish_profiles(spark: SparkSession, table: BucketedTable) -> str:
     """Register the profile table in ``default`` with its location and bucket layout."""
     return register_table(
@@ -101,13 +113,13 @@ def merge_names(target: DataFrame, snapshot: DataFrame, **kw) -> DataFrame:
 def refresh_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole preferences snapshot into profiles, then report them.
 
-    Creates the table if absent (keeping existing rows), rewrites the touched
-    buckets, registers the table and prints a preview and the row count.
+    The profile rows of the data folder are the table's current state; the merged
+    table is written once, in 10 buckets, as its new version.  Registers the table
+    and prints a preview and the row count.
     """
     inputs = Inputs(spark, data_dir)
-    table = stage_profiles(spark, inputs, new_run_folder(spark, "refresh-profiles"))
-    ensure_table(spark, table)
-    merge_whole_source(spark, table, inputs.snapshot(S.PREFERENCES), PERSONA_UPDATE, PERSONA_INSERT)
+    table = profile_table(new_run_folder(spark, "refresh-profiles"))
+    merge_as_new_version(table, inputs.profiles, inputs.snapshot(S.PREFERENCES), PERSONA_UPDATE, PERSONA_INSERT)
     publish_profiles(spark, table)
     result = read_table(spark, S.PROFILES).select(*S.column_names(S.PROFILE))
     report(result)
@@ -149,9 +161,9 @@ def build_full_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     joined side by side, which shuffles the profile table once instead of twice.
     """
     inputs = Inputs(spark, data_dir)
-    table = stage_profiles(spark, inputs, new_run_folder(spark, "full-profiles"))
+    table = profile_table(new_run_folder(spark, "full-profiles"))
     source = combined_source(inputs.snapshot(S.PREFERENCES), inputs.snapshot(S.DEMOGRAPHICS))
-    merge_whole_source(spark, table, source, BOTH_UPDATE, BOTH_INSERT)
+    merge_as_new_version(table, inputs.profiles, source, BOTH_UPDATE, BOTH_INSERT)
     publish_profiles(spark, table)
     return table.read(spark)
 
