@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from keyedflow import schemas as S
 from keyedflow.functions.columns import is_canonical_key, normal_key, utc_day
-from keyedflow.operators.broadcast import DEFAULT_MAX_ROWS, broadcast_if_small
-from keyedflow.operators.merge import is_small
+from keyedflow.operators.broadcast import broadcast_if_small
 from keyedflow.operators.history import validity_intervals
 from keyedflow.operators.quality import PASSED, write_checked
 from keyedflow.operators.quantiles import relative_quantiles
@@ -48,7 +47,7 @@ def counted_both(inputs: Inputs, *columns: str) -> DataFrame:
     commits = inputs.commit_log.filter(F.col("state") == S.COMPLETED).select(
         "commit_id", "source_table", "started_at", "committed_at"
     )
-    return rows.join(broadcast_if_small(commits), ["commit_id", "source_table"])
+    return rows.join(F.broadcast(commits) if inputs.small_log else commits, ["commit_id", "source_table"])
 
 
 # ----------------------------------------------------------------------------
@@ -67,7 +66,7 @@ def commit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     commits = inputs.commit_log.filter(F.col("state") == S.COMPLETED).select(
         "commit_id", "source_table", "committed_at"
     )
-    few = is_small(commits, DEFAULT_MAX_ROWS)
+    few = inputs.small_log
     small = F.broadcast(commits) if few else commits
     valid = F.col(S.KEY).isNotNull() & F.col(S.ORDER).isNotNull()
     rows = both_sources(inputs, "commit_id", S.KEY, S.ORDER).join(small, ["commit_id", "source_table"])
@@ -401,7 +400,9 @@ def validate(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     one pass to a fresh folder; the passed rows are read back from it.
     """
     inputs = Inputs(spark, data_dir)
-    rows = in_completed_commits(inputs.changes(source), inputs.commit_log, source, with_times=False)
+    rows = in_completed_commits(
+        inputs.changes(source), inputs.commit_log, source, with_times=False, small_log=inputs.small_log
+    )
     checks = key_checks() if source == S.PREFERENCES else demographic_checks()
     path = f"{new_run_folder(spark, f'validated-{source}')}/checked"
     write_checked(rows, checks, path)

@@ -8,10 +8,13 @@ applies the declared schema, so column order and types never depend on the files
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyedflow import schemas as S
+from keyedflow.operators.broadcast import DEFAULT_MAX_ROWS
+from keyedflow.operators.merge import is_small
 from keyedflow.sources.changes import counted_changes, read_changes, read_commit_log, source_snapshot
 
 
@@ -35,14 +38,22 @@ class Inputs:
     def commit_log(self) -> DataFrame:
         return read_commit_log(self.spark, self.path("commit_log"))
 
+    @cached_property
+    def small_log(self) -> bool:
+        """Whether the whole commit log is small enough to broadcast, checked once.
+
+        It bounds every filtered view of the log, so one check serves every join.
+        """
+        return is_small(self.commit_log, DEFAULT_MAX_ROWS)
+
     def changes(self, source: str) -> DataFrame:
         name = "preference_changes" if source == S.PREFERENCES else "demographic_changes"
         return read_changes(self.spark, source, self.path(name))
 
     def counted(self, source: str) -> DataFrame:
         """Rows that count: completed commit, non-null key and time, with commit times."""
-        return counted_changes(self.changes(source), self.commit_log, source)
+        return counted_changes(self.changes(source), self.commit_log, source, self.small_log)
 
     def snapshot(self, source: str) -> DataFrame:
         """Current state of a source table: one row per key, change columns."""
-        return source_snapshot(self.changes(source), self.commit_log, source)
+        return source_snapshot(self.changes(source), self.commit_log, source, self.small_log)

@@ -41,26 +41,37 @@ def completed_commits(commit_log: DataFrame, source_table: str | None = None) ->
 
 
 def in_completed_commits(
-    changes: DataFrame, commit_log: DataFrame, source_table: str | None, with_times: bool = True
+    changes: DataFrame,
+    commit_log: DataFrame,
+    source_table: str | None,
+    with_times: bool = True,
+    small_log: bool | None = None,
 ) -> DataFrame:
     """Stored rows of completed commits, with the commit's times when asked.
 
-    The commit log is joined as a broadcast only behind a size check.
+    The commit log is joined as a broadcast only behind a size check; a caller that
+    has already checked the log passes ``small_log``.
     """
     commits = completed_commits(commit_log, source_table)
     if not with_times:
         commits = commits.select("commit_id")
-    return changes.join(broadcast_if_small(commits), "commit_id", "inner")
+    if small_log is None:
+        side = broadcast_if_small(commits)
+    else:
+        side = F.broadcast(commits) if small_log else commits
+    return changes.join(side, "commit_id", "inner")
 
 
-def counted_changes(changes: DataFrame, commit_log: DataFrame, source_table: str | None) -> DataFrame:
+def counted_changes(
+    changes: DataFrame, commit_log: DataFrame, source_table: str | None, small_log: bool | None = None
+) -> DataFrame:
     """Rows that take part in the table: completed commit, non-null key and time.
 
     Adds the commit's ``started_at`` and ``committed_at`` after the change columns.
     """
     rows = changes.filter(F.col(S.KEY).isNotNull() & F.col(S.ORDER).isNotNull())
     cols = changes.columns
-    return in_completed_commits(rows, commit_log, source_table).select(
+    return in_completed_commits(rows, commit_log, source_table, small_log=small_log).select(
         *cols, "started_at", "committed_at"
     )
 
@@ -72,9 +83,11 @@ def snapshot_of(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
     return out.select(*columns)
 
 
-def source_snapshot(changes: DataFrame, commit_log: DataFrame, source_table: str) -> DataFrame:
+def source_snapshot(
+    changes: DataFrame, commit_log: DataFrame, source_table: str, small_log: bool | None = None
+) -> DataFrame:
     """Current state of a keyed source table: one row per key, change columns as stored."""
-    return snapshot_of(counted_changes(changes, commit_log, source_table), changes.columns)
+    return snapshot_of(counted_changes(changes, commit_log, source_table, small_log), changes.columns)
 
 
 def latest_by_time(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
