@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow import schemas as S
-from keyedflow.operators.broadcast import broadcast_if_small
+from keyedflow.operators.broadcast import DEFAULT_MAX_ROWS
 from keyedflow.operators.merge import Rule
 from keyedflow.sources.changes import read_changes, snapshot_of
 from keyedflow.sources.tables import BucketedTable, merge_into
@@ -75,7 +75,9 @@ def batch_changes(
     for path in change_paths:
         part = read_changes(spark, source, path).filter(F.col("commit_id").isin(ids))
         rows = part if rows is None else rows.unionByName(part)
-    return rows.join(broadcast_if_small(done), "commit_id", "inner")
+    # The collected ids bound the commit side, so no separate size check is needed.
+    side = F.broadcast(done) if len(ids) <= DEFAULT_MAX_ROWS else done
+    return rows.join(side, "commit_id", "inner")
 
 
 def drain(
