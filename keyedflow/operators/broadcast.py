@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_ROWS = 2_000_000
+# Broadcast sides here are narrow (commit ids and times, a few columns): half a
+# million rows stay within tens of MB on every executor.
+DEFAULT_MAX_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
