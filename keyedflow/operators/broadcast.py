@@ -4,6 +4,8 @@ A commit log or a batch's bucket list is usually tiny, but nothing bounds it in
 general.  ``broadcast_if_small`` counts at most ``max_rows + 1`` rows (a short job
 that stops early) and hints a broadcast only below the bound; above it the side is
 left to Spark's shuffle join, so a large side never lands whole on every executor.
+In that join a commit holding a large share of the rows is one skewed partition,
+which adaptive execution's skew-join handling splits across tasks.
 """
 
 from __future__ import annotations

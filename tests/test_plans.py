@@ -87,3 +87,20 @@ def test_stamp_is_one_instant(spark):
     assert [r.s for r in out.collect()] == [int(at.timestamp())]
     now = stamp(spark.range(50, numPartitions=5), "updatedAt").select("updatedAt").distinct().count()
     assert now == 1
+
+
+def test_shuffle_fallback_for_a_large_commit_log_gives_the_same_snapshot(spark, sf001):
+    from keyedflow.sources.changes import source_snapshot
+
+    inputs = Inputs(spark, sf001)
+    changes, log = inputs.changes(S.PREFERENCES), inputs.commit_log
+    by_broadcast = source_snapshot(changes, log, S.PREFERENCES, small_log=True)
+    by_shuffle = source_snapshot(changes, log, S.PREFERENCES, small_log=False)
+    assert "BroadcastHashJoin" in physical(by_broadcast)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" in physical(by_shuffle)
+        assert by_shuffle.exceptAll(by_broadcast).count() == 0
+        assert by_broadcast.exceptAll(by_shuffle).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
