@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,28 @@ def test_inspect_registered_table(spark, sf001):
     ST.register_and_read_profiles(spark, sf001)
     row = ST.inspect_registered(spark, S.PROFILES).first()
     assert (row.table_name, row.row_count) == (S.PROFILES, Inputs(spark, sf001).profiles.count())
+
+
+def test_read_by_name_right_after_a_rewrite_sees_the_new_rows(spark, sf001):
+    from keyedflow.plans.profiles import PERSONA_INSERT, PERSONA_UPDATE, publish_profiles, stage_profiles
+    from keyedflow.sources.catalog import read_table
+    from keyedflow.sources.tables import merge_into
+
+    table = stage_profiles(spark, Inputs(spark, sf001), new_run_folder(spark, "reread"))
+    publish_profiles(spark, table)
+    before = read_table(spark, S.PROFILES)
+    n_before = before.count()
+    assert n_before == Inputs(spark, sf001).profiles.count()
+    key = before.orderBy("userId").first().userId
+    # A made-up source row for an existing key and one for a new key.
+    incoming = spark.createDataFrame(
+        [(key, dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc), "Made-up Game"),
+         ("new-key", dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc), None)],
+        "userId string, updatedAt timestamp, favoriteEsports string",
+    )
+    merge_into(spark, table, incoming, PERSONA_UPDATE, PERSONA_INSERT)
+    publish_profiles(spark, table)
+    after = read_table(spark, S.PROFILES)
+    assert after.count() == n_before + 1
+    row = after.filter(F.col("userId") == key).first()
+    assert row.persona.favoriteEsports == "Made-up Game" and row.updatedAt == 1893456000
