@@ -87,12 +87,21 @@ class ProfilePipeline:
         # Commit ids are unique across both sources of the pipeline.
         return commit(spark, table, rows, max(next_commit_id(c) for c in commits))
 
-    def refresh(self, spark: SparkSession) -> int:
-        """Merge the whole preferences snapshot into profiles; print and return the count."""
+    def refresh(self, spark: SparkSession, rebuild: bool = False) -> int:
+        """Merge the whole preferences snapshot into profiles; print and return the count.
+
+        The snapshot is the source's current table, which every commit keeps up to
+        date, so a refresh reads one row per key instead of the change history.
+        ``rebuild=True`` recomputes it from the stored rows instead (after a failed
+        write left the current table behind).
+        """
         table = self.profiles
         ensure_table(spark, table)
         prefs = self.source(S.PREFERENCES)
-        snapshot = source_snapshot(prefs.all_changes(spark), prefs.all_commits(spark), S.PREFERENCES)
+        if rebuild:
+            snapshot = source_snapshot(prefs.all_changes(spark), prefs.all_commits(spark), S.PREFERENCES)
+        else:
+            snapshot = prefs.current.read(spark)
         merge_whole_source(spark, table, snapshot, PERSONA_UPDATE, PERSONA_INSERT)
         publish_profiles(spark, table)
         return report(table.read(spark))

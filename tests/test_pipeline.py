@@ -22,10 +22,14 @@ def test_pipeline_end_to_end(spark):
     p.load(spark, S.PREFERENCES, seed=1, at=FIRST)
     p.load(spark, S.DEMOGRAPHICS, seed=1, at=FIRST)
     assert p.refresh(spark) == 300
-    profiles = p.profiles.read(spark)
+    profiles = p.profiles.read(spark).persist()
     assert profiles.filter(F.col("info").isNotNull()).count() == 0
     assert profiles.filter(F.col("updatedAt") != int(FIRST.timestamp())).count() == 0
 
+    # Recomputing the snapshot from the stored rows gives the same profiles.
+    assert p.refresh(spark, rebuild=True) == 300
+    assert sorted(p.profiles.read(spark).collect()) == sorted(profiles.collect())
+
     # A streaming catch-up over the same commits changes nothing...
     before = profiles.collect()
     assert p.catch_up(spark, S.PREFERENCES) == [0]
