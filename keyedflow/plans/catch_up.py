@@ -48,13 +48,17 @@ def publish_source_commits(
     after: dt.datetime | None = None,
     until: dt.datetime | None = None,
 ) -> None:
-    """Publish the source's finished commits (optionally those completed in a range)."""
+    """Publish the source's commit records, optionally split at an instant.
+
+    ``until`` keeps the records completed at or before it; ``after`` keeps exactly
+    the others, so two publishes split at one instant cover every record once.
+    The stream applies only records whose state is ``completed``.
+    """
     log = inputs.commit_log.filter(F.col("source_table") == source)
-    log = log.filter(F.col("committed_at").isNotNull() | (F.col("state") != S.COMPLETED))
-    if after is not None:
-        log = log.filter(F.col("committed_at") > F.lit(after))
     if until is not None:
-        log = log.filter(F.col("committed_at") <= F.lit(until))
+        log = log.filter(F.coalesce(F.col("committed_at") <= F.lit(until), F.lit(False)))
+    if after is not None:
+        log = log.filter(~F.coalesce(F.col("committed_at") <= F.lit(after), F.lit(False)))
     publish_commits(log, timeline)
 
 
