@@ -36,3 +36,35 @@ def test_resumed_runs_split_the_commits(spark, sf001):
     assert by_run[1] == [0]
     assert by_run[2] == [1]
     assert by_run[3] == [None]
+
+
+@pytest.mark.parametrize("cut", ["2024-03-01", "2024-03-20", "2024-05-10", "2024-07-01"])
+def test_any_cut_gives_the_snapshot_merge(spark, odd, cut):
+    import datetime as dt
+
+    at = dt.datetime.fromisoformat(cut).replace(tzinfo=dt.timezone.utc)
+    assert_same(C.resume_profile_catch_up(spark, odd, at), duck_for(odd), P.REFRESH_PROFILES_SQL)
+
+
+def test_one_commit_per_batch_gives_the_snapshot_merge(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from keyedflow import schemas as S
+    from keyedflow.plans.inputs import Inputs
+    from keyedflow.session import new_run_folder
+    from keyedflow.streaming.incremental import merge_incremental, publish_commits
+
+    inputs = Inputs(spark, sf001)
+    folder = new_run_folder(spark, "per-commit")
+    table = P.stage_profiles(spark, inputs, folder)
+    timeline = C.timeline_of(folder, S.PREFERENCES)
+    log = inputs.commit_log.filter(F.col("source_table") == S.PREFERENCES)
+    ordered = log.orderBy(F.col("committed_at").asc_nulls_first(), "commit_id").collect()
+    for row in ordered:
+        publish_commits(log.filter(F.col("commit_id") == row.commit_id), timeline)
+    ids = merge_incremental(
+        spark, S.PREFERENCES, timeline, [inputs.path("preference_changes")], table,
+        P.PERSONA_UPDATE, P.PERSONA_INSERT, checkpoint_root=folder, max_files_per_trigger=1,
+    )
+    assert ids == list(range(len(ordered)))
+    assert_same(table.read(spark), duck_for(sf001), P.REFRESH_PROFILES_SQL)
