@@ -26,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from keyedflow import schemas as S
@@ -98,6 +99,56 @@ def drain(
     query.awaitTermination()
 
 
+def merge_batch(
+    commits: DataFrame,
+    source: str,
+    change_paths: Sequence[str],
+    target: BucketedTable,
+    update: dict[str, Rule],
+    insert: dict[str, Rule] | None,
+) -> list[int]:
+    """Merge the change rows of one micro-batch of commit records into ``target``.
+
+    Within the batch a key's row comes from its latest commit, then its greatest
+    time.  Returns the rewritten buckets.
+    """
+    session = commits.sparkSession
+    rows = batch_changes(session, commits, source, change_paths)
+    counted = rows.filter(F.col(S.KEY).isNotNull() & F.col(S.ORDER).isNotNull())
+    latest = snapshot_of(counted, S.column_names(S.CHANGE_SCHEMAS[source]))
+    return merge_into(session, target, latest, update, insert)
+
+
+def start_merge_stream(
+    spark: SparkSession,
+    source: str,
+    timeline: str,
+    change_paths: Sequence[str],
+    target: BucketedTable,
+    update: dict[str, Rule],
+    insert: dict[str, Rule] | None,
+    checkpoint_root: str,
+    every: str = "1 minute",
+) -> StreamingQuery:
+    """Keep merging new commits as they are published, checking every ``every``.
+
+    Returns the running query; stop it with ``query.stop()``.  It shares the
+    checkpoint of ``merge_incremental`` for the same source and target, so the two
+    can take turns.
+    """
+
+    def on_batch(commits: DataFrame, batch_id: int) -> None:
+        merge_batch(commits, source, change_paths, target, update, insert)
+
+    return (
+        stream_commits(spark, timeline)
+        .writeStream.foreachBatch(on_batch)
+        .option("checkpointLocation", checkpoint_path(checkpoint_root, source, target.name or "target"))
+        .trigger(processingTime=every)
+        .start()
+    )
+
+
 def merge_incremental(
     spark: SparkSession,
     source: str,
@@ -113,12 +164,8 @@ def merge_incremental(
     batch_ids: list[int] = []
 
     def on_batch(commits: DataFrame, batch_id: int) -> None:
-        session = commits.sparkSession
         print(f"Batch id: {batch_id}")
-        rows = batch_changes(session, commits, source, change_paths)
-        counted = rows.filter(F.col(S.KEY).isNotNull() & F.col(S.ORDER).isNotNull())
-        latest = snapshot_of(counted, S.column_names(S.CHANGE_SCHEMAS[source]))
-        merge_into(session, target, latest, update, insert)
+        merge_batch(commits, source, change_paths, target, update, insert)
         batch_ids.append(batch_id)
 
     drain(

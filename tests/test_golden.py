@@ -228,3 +228,25 @@ def test_a_batch_replayed_after_a_crash_changes_nothing(spark, setup):
     assert catch_up(spark, folder, source, target) == [1]
     assert rows_of(target.read(spark)) == AFTER_3
     assert catch_up(spark, folder, source, target) == []
+
+
+def test_a_running_stream_merges_commits_as_they_arrive(spark, setup):
+    from keyedflow.streaming.incremental import start_merge_stream
+
+    folder, source, target = setup
+    commit(spark, source, change_rows(spark, COMMITS[1]), 1)
+    query = start_merge_stream(
+        spark, S.PREFERENCES, source.timeline, [source.changes], target, PERSONA_UPDATE, PERSONA_INSERT,
+        checkpoint_root=folder, every="1 second",
+    )
+    try:
+        query.processAllAvailable()
+        assert rows_of(target.read(spark)) == AFTER_1
+        commit(spark, source, change_rows(spark, COMMITS[2]), 2)
+        commit(spark, source, change_rows(spark, COMMITS[3]), 3)
+        query.processAllAvailable()
+        assert rows_of(target.read(spark)) == AFTER_3
+    finally:
+        query.stop()
+    # The stopped stream's checkpoint is shared: a drain afterwards finds nothing.
+    assert catch_up(spark, folder, source, target) == []
