@@ -61,3 +61,21 @@ def test_user_registered_generator(spark):
     out = generate_keys(spark, 4, seed=2).withColumn("team", call)
     assert {r.team for r in out.collect()} == {"blue"}
     assert spark.sql("SELECT team_label() AS t").first().t == "blue"
+
+
+def test_schema_on_read_merges_or_widens(spark):
+    from keyedflow.sources.files import read_parquet, widen
+
+    root = new_run_folder(spark, "schema-on-read")
+    # Made-up rows: an older file without "city" and a newer one with it.
+    spark.createDataFrame([("a", 1)], "userId string, age int").write.parquet(f"{root}/t/part=1")
+    spark.createDataFrame([("b", 2, "Aldmoor")], "userId string, age int, city string").write.parquet(f"{root}/t/part=2")
+    merged = read_parquet(spark, f"{root}/t", merge_schema=True)
+    assert {"userId", "age", "city"} <= set(merged.columns)
+    assert {(r.userId, r.city) for r in merged.collect()} == {("a", None), ("b", "Aldmoor")}
+    older = read_parquet(spark, f"{root}/t/part=1", schema=widen(T.StructType.fromJson(
+        {"type": "struct", "fields": [
+            {"name": "userId", "type": "string", "nullable": True, "metadata": {}},
+            {"name": "age", "type": "integer", "nullable": True, "metadata": {}},
+        ]}), city=T.StringType()))
+    assert [tuple(r) for r in older.collect()] == [("a", 1, None)]
