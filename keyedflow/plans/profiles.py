@@ -129,14 +129,42 @@ def refresh_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_source(pref: DataFrame, demo: DataFrame) -> DataFrame:
     """Both snapshots side by side, one row per key in either.
 
-    Both inputs come out of an aggregation on the key, so they are already
-    hash-partitioned on it and the join adds no shuffle of its own.
+    Both inputs come out of a window partitioned on the key, and a union keeps that
+    shared partitioning, so grouping the union by key adds no shuffle and the
+    result stays partitioned by key for the merge that follows.  (A full outer
+    join would give a ``coalesce`` of both keys, which Spark would shuffle again.)
+    Each snapshot holds at most one row per key, so ``max_by`` over the side flag
+    takes exactly that side's values, NULLs included.
     """
+    none_s, none_t = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
     p = pref.select(
-        S.KEY, F.col("favoriteEsports"), F.col(S.ORDER).alias("pref_time"), F.lit(True).alias("has_pref")
+        S.KEY,
+        F.col("favoriteEsports"),
+        F.col(S.ORDER).alias("pref_time"),
+        none_s.alias("name"),
+        none_t.alias("demo_time"),
+        F.lit(True).alias("from_pref"),
+    )
+    d = demo.select(
+        S.KEY,
+        none_s.alias("favoriteEsports"),
+        none_t.alias("pref_time"),
+        F.col("name"),
+        F.col(S.ORDER).alias("demo_time"),
+        F.lit(False).alias("from_pref"),
+    )
+    return (
+        p.unionByName(d)
+        .groupBy(S.KEY)
+        .agg(
+            F.max_by("favoriteEsports", "from_pref").alias("favoriteEsports"),
+            F.max("pref_time").alias("pref_time"),
+            F.max("from_pref").alias("has_pref"),
+            F.max_by("name", ~F.col("from_pref")).alias("name"),
+            F.max("demo_time").alias("demo_time"),
+            F.max(~F.col("from_pref")).alias("has_demo"),
+        )
     )
-    d = demo.select(S.KEY, F.col("name"), F.col(S.ORDER).alias("demo_time"), F.lit(True).alias("has_demo"))
-    return p.join(d, S.KEY, "full_outer")
 
 
 # Rules for merging the combined source: each part comes from its own source when
