@@ -16,7 +16,10 @@ means the rows are all there.  The stream reads the timeline, not the change row
   the same table as one snapshot merge;
 * the checkpoint (one per source/target pair) remembers which timeline files were
   consumed: a rerun with nothing new runs no batch, a restart merges only new
-  commits, and a replayed batch re-applies the same values.
+  commits, and a replayed batch re-applies the same values;
+* across batches, commits apply in the order their records were published (the
+  file source follows modification time), so a source has one writer at a time
+  and each writer publishes its record when its commit completes.
 
 ``trigger(availableNow=True)`` processes what is there and stops, like a batch job.
 """
