@@ -15,6 +15,7 @@ table's history, keeps what it writes in a fresh folder, and returns the table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,7 +119,9 @@ def recover_preference_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.current.read(spark)
 
 
-def replay_commits_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_commits_in_order(
+    spark: SparkSession, data_dir: str, after_each: Callable[[int, DataFrame], None] | None = None
+) -> DataFrame:
     """Merge completed preference commits into profiles one at a time, in order.
 
     One pass first reduces every commit's rows to one per key and stores them by
@@ -126,6 +129,7 @@ def replay_commits_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     small metadata (commits x buckets), collected once to drive one merge per
     commit; each merge reads only its commit's rows and the buckets they touch,
     and the table is read back from files each time, so lineage never grows.
+    ``after_each(commit_id, table)`` is called after each commit's merge.
     The table's row count (kept as an upper bound: a commit adds at most its own
     rows) lets each merge pick a broadcast only for commits small next to it.
     """
@@ -152,6 +156,8 @@ def replay_commits_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
             touched=list(step.buckets), source_rows=int(step.n), target_rows=size,
         )
         size += int(step.n)
+        if after_each is not None:
+            after_each(step.commit_id, table.read(spark))
     publish_profiles(spark, table)
     return table.read(spark)
 

@@ -95,3 +95,18 @@ def test_replay_equals_snapshot_merge(spark, request, folder):
 
 def test_merge_by_rules_example(spark, odd):
     assert_same(L.merge_by_rules(spark, odd), duck_for(odd), L.MERGE_BY_RULES_SQL)
+
+
+def test_replay_table_after_each_commit_is_the_merge_so_far(spark, sf001):
+    seen = []
+
+    def check(commit_id, table):
+        if len(seen) < 3:
+            until = P.REFRESH_PROFILES_SQL.replace(SN.PREFERENCE_SNAPSHOT_SQL, _snapshot_until_sql(commit_id))
+            assert_same(table, duck_for(sf001), until)
+        seen.append(commit_id)
+
+    L.replay_commits_in_order(spark, sf001, after_each=check)
+    log = Inputs(spark, sf001).commit_log
+    completed = log.filter("state = 'completed' AND source_table = 'preferences'")
+    assert seen == [r.commit_id for r in completed.orderBy("committed_at", "commit_id").collect()]
