@@ -250,3 +250,25 @@ def test_a_running_stream_merges_commits_as_they_arrive(spark, setup):
         query.stop()
     # The stopped stream's checkpoint is shared: a drain afterwards finds nothing.
     assert catch_up(spark, folder, source, target) == []
+
+
+def test_demographics_stream_sets_names_and_an_idle_rerun_changes_nothing(spark, setup):
+    folder, _, target = setup
+    names = KeyedSource(S.DEMOGRAPHICS, f"{folder}/demographics")
+    rows = spark.createDataFrame(
+        [("u1", at(300), "Ana Maria", 40), ("u6", at(310), "Kit", None)],
+        "userId string, updatedAt timestamp, name string, age int",
+    )
+    commit(spark, names, rows, 11)
+    ids = merge_incremental(
+        spark, S.DEMOGRAPHICS, names.timeline, [names.changes], target, NAME_UPDATE, NAME_INSERT,
+        checkpoint_root=folder,
+    )
+    assert ids == [0]
+    after = rows_of(target.read(spark))
+    assert ("u1", 1704067500, "Ana Maria", "Old") in after and ("u6", 1704067510, "Kit", None) in after
+    again = merge_incremental(
+        spark, S.DEMOGRAPHICS, names.timeline, [names.changes], target, NAME_UPDATE, NAME_INSERT,
+        checkpoint_root=folder,
+    )
+    assert again == [] and rows_of(target.read(spark)) == after

@@ -166,3 +166,49 @@ def test_passed_and_quarantined_rows_split_the_input(spark):
     bad = {(r.userId, tuple(r.failed_checks)) for r in quarantined_rows(df, checks).collect()}
     assert good.columns == ["userId", "age"] and good.count() == 1
     assert bad == {(None, ("null_key",)), (" 8485bf5f-bcd9-48b6-adc0-4f2e558f4528", ("bad_key", "bad_age"))}
+
+
+def _model_merge(target, source, newer_only):
+    """Plain-Python MERGE of (key, secs, info, persona) rows with (key, ts, game) rows."""
+    out = {r[0]: r for r in target}
+    for key, ts, game in source:
+        secs = int(ts.timestamp() // 1)
+        if key in out:
+            _, old_secs, info, _ = out[key]
+            if newer_only and secs < old_secs:
+                continue
+            out[key] = (key, secs, info, (game,))
+        else:
+            out[key] = (key, secs, None, (game,))
+    return sorted(out.values(), key=lambda r: r[0])
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 12), st.integers(0, 100), st.sampled_from([None, (None,), ("n",)]),
+                       st.sampled_from([None, (None,), ("old",)])), max_size=10, unique_by=lambda r: r[0]),
+    st.lists(st.tuples(st.integers(0, 12), st.integers(0, 100), st.sampled_from([None, "g1", "g2"])),
+             max_size=10, unique_by=lambda r: r[0]),
+    st.booleans(),
+    st.booleans(),
+)
+def test_merge_matches_a_plain_model(spark, target, source, newer_only, small):
+    import datetime as dt
+
+    from keyedflow.plans.profiles import NOT_OLDER
+
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    t_rows = [(f"k{k}", 1704067200 + s, i, p) for k, s, i, p in target]
+    s_rows = [(f"k{k}", base + dt.timedelta(seconds=s, microseconds=500), g) for k, s, g in source]
+    t_df = spark.createDataFrame(t_rows, S.PROFILE)
+    s_df = spark.createDataFrame(s_rows, "userId string, updatedAt timestamp, favoriteEsports string")
+    out = merge(
+        t_df, s_df, "userId", PERSONA_UPDATE, PERSONA_INSERT,
+        matched_condition=NOT_OLDER if newer_only else None, small_source=small,
+    )
+    got = sorted(
+        ((r.userId, r.updatedAt, tuple(r.info) if r.info is not None else None,
+          tuple(r.persona) if r.persona is not None else None) for r in out.collect()),
+        key=lambda r: r[0],
+    )
+    assert got == _model_merge(t_rows, s_rows, newer_only)
