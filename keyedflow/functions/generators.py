@@ -66,42 +66,52 @@ def between(key: Column | str, seed: int, salt: str, low: int, high: int) -> Col
 
 
 def game(key, seed: int) -> Column:
+    """An e-sports game title, two words."""
     return F.concat_ws(" ", pick(GAME_FIRST, key, seed, "game1"), pick(GAME_SECOND, key, seed, "game2"))
 
 
 def artist(key, seed: int) -> Column:
+    """An artist's name: given and family name."""
     return F.concat_ws(" ", pick(GIVEN_NAMES, key, seed, "artist1"), pick(FAMILY_NAMES, key, seed, "artist2"))
 
 
 def color(key, seed: int) -> Column:
+    """A colour name."""
     return pick(COLORS, key, seed, "color")
 
 
 def character(key, seed: int) -> Column:
+    """A story character: a given name and an epithet."""
     return F.concat_ws(" the ", pick(GIVEN_NAMES, key, seed, "character1"), pick(EPITHETS, key, seed, "character2"))
 
 
 def full_name(key, seed: int) -> Column:
+    """A person's name: given and family name joined by a space."""
     return F.concat_ws(" ", pick(GIVEN_NAMES, key, seed, "given"), pick(FAMILY_NAMES, key, seed, "family"))
 
 
 def age(key, seed: int, low: int = AGE_LOW, high: int = AGE_HIGH) -> Column:
+    """An age in ``[low, high)``, 18 to 79 by default."""
     return between(key, seed, "age", low, high)
 
 
 def street_name(key, seed: int) -> Column:
+    """A street name: a family name and a street ending."""
     return F.concat_ws(" ", pick(FAMILY_NAMES, key, seed, "street1"), pick(STREET_SUFFIXES, key, seed, "street2"))
 
 
 def building_number(key, seed: int) -> Column:
+    """A building number from 1 to 9999, as text."""
     return between(key, seed, "building", 1, BUILDING_MAX + 1).cast("string")
 
 
 def city(key, seed: int) -> Column:
+    """A city name."""
     return pick(CITIES, key, seed, "city")
 
 
 def country(key, seed: int) -> Column:
+    """A country name, drawn independently of the city."""
     return pick(COUNTRIES, key, seed, "country")
 
 

@@ -19,6 +19,7 @@ DEFAULT_MAX_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast if it holds at most ``max_rows`` rows, else ``df`` itself."""
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -345,6 +345,7 @@ def approx_keys_touched_per_day(spark: SparkSession, data_dir: str, rsd: float =
 
 
 def history_of(inputs: Inputs, source: str, columns: list[str]) -> DataFrame:
+    """Validity history of one source: per key and commit, the winning row and its interval."""
     per_commit = precombine_per_commit(inputs.counted(source), columns)
     return validity_intervals(per_commit, S.KEY).select(*columns, "valid_from", "valid_to")
 
@@ -382,6 +383,7 @@ DEMOGRAPHIC_HISTORY_SQL = _history_sql(S.DEMOGRAPHICS, DEMO_COLS)
 
 
 def key_checks() -> dict:
+    """Checks on every change row: NULL key, key not in canonical form, NULL time."""
     return {
         "null_key": F.col(S.KEY).isNull(),
         "bad_key": F.col(S.KEY).isNotNull() & ~is_canonical_key(S.KEY),
@@ -390,6 +392,7 @@ def key_checks() -> dict:
 
 
 def demographic_checks() -> dict:
+    """The key checks plus an age outside 18 to 79."""
     return {**key_checks(), "bad_age": F.col("age").isNotNull() & ~F.col("age").between(18, 79)}
 
 

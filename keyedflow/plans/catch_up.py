@@ -38,6 +38,7 @@ RESUME_CUT = dt.datetime(2024, 4, 15, tzinfo=dt.timezone.utc)
 
 
 def timeline_of(folder: str, source: str) -> str:
+    """The timeline folder of a source within a run folder."""
     return f"{folder}/{source}/timeline"
 
 

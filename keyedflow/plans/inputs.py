@@ -20,6 +20,8 @@ from keyedflow.sources.changes import counted_changes, read_changes, read_commit
 
 @dataclass(frozen=True)
 class Inputs:
+    """The raw tables of one data folder."""
+
     spark: SparkSession
     folder: str
 

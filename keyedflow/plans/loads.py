@@ -58,6 +58,7 @@ def source_table(inputs: Inputs, source: str, folder: str) -> KeyedSource:
 
 
 def load(spark: SparkSession, data_dir: str, source: str, seed: int, at: dt.datetime | None) -> DataFrame:
+    """Load generated rows of ``source`` for every listed key as one commit."""
     inputs = Inputs(spark, data_dir)
     table = source_table(inputs, source, new_run_folder(spark, f"load-{source}"))
     overwrite_table(table.current, inputs.snapshot(source))
@@ -78,6 +79,7 @@ def load_demographics(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 
 
 def latest_completed_commit(commit_log: DataFrame, source: str) -> tuple[int, dt.datetime]:
+    """The id and completion time of the source's last completed commit."""
     row = (
         completed_commits(commit_log, source)
         .orderBy(F.col("committed_at").desc(), F.col("commit_id").desc())

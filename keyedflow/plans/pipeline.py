@@ -53,6 +53,8 @@ RULES = {S.PREFERENCES: (PERSONA_UPDATE, PERSONA_INSERT), S.DEMOGRAPHICS: (NAME_
 
 @dataclass(frozen=True)
 class ProfilePipeline:
+    """The profile pipeline's tables under one root folder, and its steps."""
+
     root: str
     buckets: int = 10
 

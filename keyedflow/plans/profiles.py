@@ -47,6 +47,7 @@ BUCKETS = 10
 
 
 def profile_table(folder: str, buckets: int = BUCKETS) -> BucketedTable:
+    """The profile table kept under ``folder``, bucketed on ``userId``."""
     return BucketedTable(f"{folder}/profiles", S.PROFILE, S.KEY, buckets, S.PROFILES)
 
 
@@ -99,10 +100,12 @@ def report(df: DataFrame, rows: int = 20) -> int:
 
 
 def merge_persona(target: DataFrame, snapshot: DataFrame, **kw) -> DataFrame:
+    """Merge a preferences snapshot into profiles (persona and time)."""
     return merge(target, snapshot, S.KEY, PERSONA_UPDATE, PERSONA_INSERT, **kw)
 
 
 def merge_names(target: DataFrame, snapshot: DataFrame, **kw) -> DataFrame:
+    """Merge a demographics snapshot into profiles (info.name and time)."""
     return merge(target, snapshot, S.KEY, NAME_UPDATE, NAME_INSERT, **kw)
 
 

@@ -35,6 +35,7 @@ def counted_sql(table: str, source: str) -> str:
 
 
 def snapshot_sql(table: str, source: str, cols: list[str]) -> str:
+    """DuckDB SQL of a source snapshot, with the same tie-break as the job."""
     payload = [c for c in cols if c != "userId"]
     order = ["committed_at", "commit_id", "updatedAt", *payload]
     return (

@@ -71,4 +71,5 @@ CHANGE_SCHEMAS = {PREFERENCES: PREFERENCE_CHANGES, DEMOGRAPHICS: DEMOGRAPHIC_CHA
 
 
 def column_names(schema: T.StructType) -> list[str]:
+    """Column names of a schema, in order."""
     return [f.name for f in schema.fields]

@@ -29,6 +29,7 @@ def read_changes(spark: SparkSession, source: str, *paths: str) -> DataFrame:
 
 
 def read_commit_log(spark: SparkSession, *paths: str) -> DataFrame:
+    """Commit records, read with the declared schema."""
     return spark.read.schema(S.COMMIT_LOG).parquet(*paths)
 
 

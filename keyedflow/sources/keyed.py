@@ -34,6 +34,8 @@ from keyedflow.streaming.incremental import publish_commits
 
 @dataclass(frozen=True)
 class KeyedSource:
+    """Where a keyed source table lives: change rows, timeline and current table."""
+
     source: str
     root: str
     buckets: int = 10
@@ -74,6 +76,7 @@ class KeyedSource:
 
 
 def publish_source(spark: SparkSession, table: KeyedSource) -> str:
+    """Register the source's current table in the catalog with its bucket layout."""
     current = table.current
     return register_table(spark, table.source, current.path, current.stored_schema, [BUCKET])
 
