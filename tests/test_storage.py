@@ -148,3 +148,28 @@ def test_read_by_name_right_after_a_rewrite_sees_the_new_rows(spark, sf001):
     assert after.count() == n_before + 1
     row = after.filter(F.col("userId") == key).first()
     assert row.persona.favoriteEsports == "Made-up Game" and row.updatedAt == 1893456000
+
+
+def test_flat_export_keeps_text_exactly(spark):
+    from keyedflow.plans.storage import FLAT_PROFILE, flatten_profiles
+
+    # Made-up profiles whose text stresses CSV: commas, quotes, line breaks,
+    # accents, CJK, surrounding spaces, and NULL versus a struct holding NULL.
+    rows = [
+        ("k1", 1, ("Zoë, \"the\" Great",), ("Neon Rally",)),
+        ("k2", 2, ("  padded  ",), None),
+        ("k3", 3, ("两行\nname",), (None,)),
+        ("k4", 4, None, ("tab\tinside",)),
+        ("k5", 5, (None,), ("",)),
+    ]
+    profiles = spark.createDataFrame(rows, S.PROFILE)
+    path = new_run_folder(spark, "flat") + "/profiles"
+    write_csv(flatten_profiles(profiles), path)
+    back = {tuple(r) for r in read_csv(spark, path, FLAT_PROFILE).collect()}
+    assert back == {
+        ("k1", 1, 'Zoë, "the" Great', "Neon Rally"),
+        ("k2", 2, "  padded  ", None),
+        ("k3", 3, "两行\nname", None),
+        ("k4", 4, None, "tab\tinside"),
+        ("k5", 5, None, ""),
+    }
