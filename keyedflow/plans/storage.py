@@ -272,3 +272,29 @@ FROM preference_changes
 def read_nanos_as_long(spark: SparkSession, path: str) -> DataFrame:
     """Parquet files with nanosecond timestamps, those columns read as 64-bit integers."""
     return read_parquet(spark, path, nanos_as_long=True)
+
+
+# ----------------------------------------------------------------------------
+# Freshness
+
+
+def profile_update_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of ``updatedAt``: how many profiles were last updated that day,
+    and how many of those hold a name and a favourite game.
+
+    Shows how stale the table is and which merges last touched it.
+    """
+    profiles = Inputs(spark, data_dir).profiles
+    day = F.date_from_unix_date(F.floor(F.col(S.ORDER) / F.lit(86400)).cast("int"))
+    return profiles.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("profiles"),
+        F.count(F.col("info.name")).alias("with_name"),
+        F.count(F.col("persona.favoriteEsports")).alias("with_game"),
+    )
+
+
+PROFILE_UPDATE_DAYS_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(updatedAt / 86400) AS INTEGER) AS day, count(*) AS profiles,
+       count(info.name) AS with_name, count(persona.favoriteEsports) AS with_game
+FROM profiles GROUP BY 1
+"""

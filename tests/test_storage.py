@@ -24,6 +24,7 @@ CASES = [
     (ST.register_and_read_profiles, ST.PROFILES_AS_STORED_SQL),
     (ST.read_with_wider_schema, ST.READ_WITH_WIDER_SCHEMA_SQL),
     (ST.profile_completeness, ST.PROFILE_COMPLETENESS_SQL),
+    (ST.profile_update_days, ST.PROFILE_UPDATE_DAYS_SQL),
 ]
 
 
