@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.llm.decontamination import find_contaminated
 from keyedflow.llm.host_quality import judge_by_host
+from keyedflow.llm.html_text import extract_main_text
 from keyedflow.llm.language import held_out, identify_language, train_language_model
 from keyedflow.llm.line_dedup import drop_repeated_lines
 from keyedflow.llm.packing import pack_documents
+from keyedflow.llm.shingle_join import link_similar
 from keyedflow.llm.url_filter import judge_urls
 
 
@@ -60,3 +63,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = train_language_model(docs.where(~held_out(F.col("doc_id"))))
     found = identify_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its number of distinct shingles and the smallest id it is linked to."""
+    return link_similar(_table(spark, folder, "documents"), percent=75, width=5)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it holds, verbatim or re-parameterised."""
+    return find_contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text and its length."""
+    pages = extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
