@@ -13,7 +13,9 @@ from keyedflow.llm.html_text import extract_main_text
 from keyedflow.llm.language import held_out, identify_language, train_language_model
 from keyedflow.llm.line_dedup import drop_repeated_lines
 from keyedflow.llm.packing import pack_documents
+from keyedflow.llm.personal_data import KINDS, find_personal_data, spans_as_text
 from keyedflow.llm.shingle_join import link_similar
+from keyedflow.llm.substrings import remove_repeated_strings
 from keyedflow.llm.url_filter import judge_urls
 
 
@@ -44,7 +46,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many lines it had and lost, and a digest of the text that is left."""
     kept = drop_repeated_lines(_table(spark, folder, "documents"), min_chars=40, min_docs=5)
-    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +81,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's main text and its length."""
     pages = extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its personal data by kind, a digest of the certain spans, and all spans."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("base", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(spans_as_text(F.col("base")), 256).alias("base_sha256"), spans_as_text(F.col("spans")).alias("spans"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many bytes lie in strings of 200 bytes that occur again, and a digest of the rest."""
+    found = remove_repeated_strings(_table(spark, folder, "documents"), length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["first"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

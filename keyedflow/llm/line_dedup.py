@@ -60,7 +60,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
 
     Keys of at least ``min_chars`` code points found in at least ``min_docs`` documents
     lose all their lines except in the document with the largest id holding the key.
-    Returns ``key``, ``kept_text``, ``n_lines`` (before dropping) and ``n_dropped``.
+    Returns all columns of ``docs`` with the remaining text, and ``n_lines`` (before dropping)
+    and ``n_dropped``, which replace columns of these names.
 
     A NULL or empty text is one empty line.  Each row counts as a document, so repeated
     rows count as often as they occur, and all rows with the largest id keep their lines.
@@ -86,15 +87,15 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
         .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
     )
 
-    whole = docs.select(F.col(key).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.xxhash64(text).alias("hash"))
-    joined = whole.join(dropped, F.col("doc").eqNullSafe(F.col("key")) & (F.col("hash") == F.col("text_hash")), "left")
-    lines = joined.select("doc", "text", "places", F.split("text", "\n").alias("lines"))
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    body = F.coalesce(F.col(text), F.lit(""))
+    whole = docs.select(F.struct(*columns).alias("doc"), F.xxhash64(text).alias("hash"), F.split(body, "\n").alias("lines"))
+    joined = whole.join(dropped, F.col(f"doc.{key}").eqNullSafe(F.col("key")) & (F.col("hash") == F.col("text_hash")), "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("places"))
-    return lines.select(
-        F.col("doc").alias(key),
-        F.when(F.col("places").isNull(), F.col("text"))
-        .otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
-        .alias("kept_text"),
+    left = F.transform(kept, lambda i: F.get("lines", i))
+    return joined.select(
+        *[F.col(f"doc.{c}").alias(c) for c in columns if c != text],
+        F.array_join(F.when(F.col("places").isNull(), F.col("lines")).otherwise(left), "\n").alias(text),
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -13,13 +13,13 @@ import numpy as np
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_BYTE_VALUES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
+_BYTE_VALUES = np.random.default_rng(5).integers(1, 2**63, 257, dtype=np.uint64)
 _BASE, _BASE_INVERSE = 0x5851F42D4C957F2D, pow(0x5851F42D4C957F2D, -1, 2**64)
 
 
 @lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
-    powers = np.full(size, base, np.uint64)
+    powers = np.full(size + 1, base, np.uint64)
     powers[0] = 1
     return np.multiply.accumulate(powers)
 
@@ -31,6 +31,20 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def polynomial_sums(data: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+    """Running sums from which ``range_hashes`` hashes any range of ``data`` (numbers up to 256)."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    size = 1 << int(len(data)).bit_length()
+    np.cumsum((_BYTE_VALUES if values is None else values)[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
+    return sums
+
+
+def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the content of each range, wherever it lies."""
+    size = 1 << int(len(sums) - 1).bit_length()
+    return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, size)[starts])
+
+
 def word_hashes(texts: list[bytes], ignore: bytes = b"") -> tuple[np.ndarray, ...]:
     """All words of the texts in a row: the joined bytes, each word's first byte and end in them,
     a 64-bit hash of each word in lower case, and each text's first word (with the total at the end).
@@ -51,10 +65,7 @@ def word_hashes(texts: list[bytes], ignore: bytes = b"") -> tuple[np.ndarray, ..
         places = np.append(np.flatnonzero(counted), len(data))
         starts = places[np.searchsorted(places, starts)]
         starts, ends = starts[starts < ends], ends[starts < ends]
-    size = 1 << int(len(data)).bit_length()
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[np.frombuffer(joined.lower(), np.uint8)] * _powers(_BASE, size)[: len(data)], out=sums[1:])
-    words = mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, size)[starts])
+    words = range_hashes(polynomial_sums(np.frombuffer(joined.lower(), np.uint8), values), starts, ends)
     offsets = np.cumsum([1, *(len(text) + 1 for text in texts)])
     return data, starts, ends, words, np.searchsorted(starts, offsets)
 
