@@ -87,7 +87,7 @@ def _repeats_in(segments: list[bytes], length: int) -> list[np.ndarray]:
     text = np.frombuffer(b"\xff".join(segments) + b"\xff", np.uint8).astype(np.uint16) + 1
     # 0xFF is not part of UTF-8, so strings that count never reach past their segment.
     text = np.append(text, np.uint16(0))
-    shared = shared_prefixes(text, suffix_array(text, length), length) >= length
+    shared = shared_prefixes(text, suffix_array(text, length), length)
     found, at = [], 0
     for segment in segments:
         found.append(np.flatnonzero(shared[at : at + len(segment) - length + 1]))

@@ -99,20 +99,13 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return _induce(text, smaller, leftmost)
 
 
-def shared_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """In text order, how many numbers (up to ``limit``) each suffix shares with a neighbour in ``order``."""
+def shared_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
+    """In text order, whether each suffix shares its first ``length`` numbers with a neighbour in ``order``."""
     sums = polynomial_sums(text)
-    upper, lower = order[:-1], order[1:]
-    common = np.zeros(len(upper), np.int64)
-    step = 1 << (limit.bit_length() - 1)
-    while step:
-        longer = common + step
-        fits = (longer <= limit) & (np.maximum(upper, lower) + longer <= len(text))
-        at = np.flatnonzero(fits)
-        equal = range_hashes(sums, upper[at], upper[at] + longer[at]) == range_hashes(sums, lower[at], lower[at] + longer[at])
-        common[at[equal]] = longer[at[equal]]
-        step //= 2
-    shared = np.zeros(len(text), np.int64)
-    shared[lower] = common
-    shared[upper] = np.maximum(shared[upper], common)
+    whole = order + length <= len(text)
+    hashes = range_hashes(sums, order, np.minimum(order + length, len(text)))
+    common = (hashes[1:] == hashes[:-1]) & whole[1:] & whole[:-1]
+    shared = np.zeros(len(text), bool)
+    shared[order[1:][common]] = True
+    shared[order[:-1][common]] = True
     return shared
