@@ -9,7 +9,9 @@ Documents with equal shingle sets form a class, and only classes are compared.
 3. Classes of different groups are compared wherever they may still link.  Shingles are
    ordered from rare to common, and linked classes share one among the first few of each.
    Small sets are joined on pairs of their first shingles, which few other sets hold; sets
-   whose pairs would outnumber the entries to scan are looked up in inverted lists.
+   whose pairs would cost more than the entries to scan are looked up in inverted lists.
+   Bit sketches of both sets bound what they can share, so that a long list of texts that
+   are merely related yields hardly more pairs than there are links.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ _RANGE_SHINGLES = 2_000_000
 _BYTES_PER_SHINGLE = 6
 _HASH_BITS = 57
 _SIGNATURES = 6
+_SKETCH_WORDS = 16
+# A row that is built and shuffled costs about as much as scanning so many entries of a list.
+_ROW_COST = 50
 
 
 def _saved(frame: DataFrame, label: str) -> DataFrame:
@@ -116,16 +121,41 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.col("a_size") + F.col("b_size") - shared)).select("a", "b")
 
 
+def _sketched(sets: DataFrame) -> DataFrame:
+    """``sets`` with ``sketch``: for each of 1024 slots, whether an odd number of shingles falls there.
+
+    Two sets differ by at least as many shingles as their sketches differ by bits.
+    """
+    at = sets.columns.index("shingles")
+    names = [*sets.columns, "sketch"]
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(at)
+            slots = mix(lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)) % np.uint64(64 * _SKETCH_WORDS)
+            cuts = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))
+            odd = [np.packbits(np.bincount(slots[a:b].astype(np.int64), minlength=64 * _SKETCH_WORDS) & 1).view(np.int64) for a, b in zip(cuts, cuts[1:])]
+            sketches = pa.ListArray.from_arrays(pa.array(np.arange(len(odd) + 1) * _SKETCH_WORDS, pa.int32()), pa.array(np.concatenate(odd or [np.zeros(0, np.int64)])))
+            yield pa.RecordBatch.from_arrays([*batch.columns, sketches], names=names)
+
+    return sets.mapInArrow(sketch, "set_id bigint, shingles array<bigint>, size bigint, sketch array<bigint>")
+
+
 def _likely_pairs(sets: DataFrame) -> DataFrame:
-    """Each set with one representative for each of its minimum hashes."""
+    """Each set with one representative for each of its minimum hashes.
+
+    The representative is the set whose shingles are held most widely: of edited copies, the
+    one nearest to what they were copied from, and so the one that most of them link to.
+    """
     signature = F.array(*[F.array_min(F.transform("shingles", lambda x, seed=seed: F.xxhash64(x, F.lit(seed)))) for seed in range(_SIGNATURES)])
-    signed = sets.select("set_id", F.posexplode(signature).alias("seed", "least"))
-    heads = signed.groupBy("seed", "least").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last")).where("b != last")
+    spread = F.aggregate("shingles", F.lit(0).cast("long"), lambda total, x: total + F.shiftright(x, _HASH_BITS)) / F.col("size")
+    signed = sets.select("set_id", spread.alias("spread"), F.posexplode(signature).alias("seed", "least"))
+    heads = signed.groupBy("seed", "least").agg(F.max_by("set_id", F.struct("spread", "set_id")).alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return signed.join(heads, ["seed", "least"]).where("set_id != b").select(F.col("set_id").alias("a"), "b").distinct()
 
 
 def _cross_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets of different groups that share a ``word``.
+    """Pairs of sets of different groups that share a ``word`` and may be alike enough.
 
     Lists held by one group alone go.  In the others, members of the largest group are
     not compared with each other, however many they are.
@@ -133,13 +163,18 @@ def _cross_pairs(entries: DataFrame, percent: int) -> DataFrame:
     groups = entries.groupBy("word", "group").agg(F.count(F.lit(1)).alias("n"))
     main = groups.groupBy("word").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     listed = entries.join(main.select("word", "main"), "word")
-    few = listed.where(F.col("group") != F.col("main")).select("word", F.col("set_id").alias("a"), F.col("size").alias("a_size"), F.col("group").alias("a_group"), F.col("large").alias("a_large"))
-    every = listed.select("word", F.col("set_id").alias("b"), F.col("size").alias("b_size"), F.col("group").alias("b_group"), (F.col("group") == F.col("main")).alias("b_main"), F.col("large").alias("b_large"))
-    similar_size = (100 * F.col("a_size") >= percent * F.col("b_size")) & (100 * F.col("b_size") >= percent * F.col("a_size"))
-    either = F.col("b_main") | (F.col("a") < F.col("b"))
+    side = lambda name: [F.col(c).alias(f"{name}_{c}") for c in ("set_id", "size", "shared", "group", "main", "large", "sketch", "starts")]
+    few = listed.where(F.col("group") != F.col("main")).select("word", *side("a"))
+    every = listed.select("word", *side("b"))
+    differing = sum((F.bit_count(F.get("a_sketch", F.lit(i)).bitwiseXOR(F.get("b_sketch", F.lit(i)))) for i in range(_SKETCH_WORDS)), F.lit(0))
+    most = F.least((F.col("a_shared") + F.col("b_shared") - differing) / 2, "a_shared", "b_shared")
+    alike = 100 * most >= percent * (F.col("a_size") + F.col("b_size") - most)
+    once = (F.col("b_group") == F.col("b_main")) | (F.col("a_set_id") < F.col("b_set_id"))
     wanted = F.col("a_large").isNull() | F.col("a_large") | F.col("b_large")
-    pairs = few.join(every, "word").where((F.col("a_group") != F.col("b_group")) & similar_size & either & wanted)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # Of all lists that hold both sets, only that of their first common shingle yields them.
+    first_list = F.col("a_starts").isNull() | (F.get(F.array_intersect("a_starts", "b_starts"), F.lit(0)) == F.col("word"))
+    pairs = few.join(every, "word").where((F.col("a_group") != F.col("b_group")) & once & wanted & alike & first_list)
+    return pairs.select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b")).distinct()
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
@@ -147,18 +182,19 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     needed = F.ceil(F.col("size") * percent / 100)
     # Shingles held by no other set come first in the order, and are not listed.
     first = (F.col("size") - needed + 1 - (F.col("size") - F.size("shingles"))).cast("int")
-    ordered = sets.withColumn("shingles", F.sort_array("shingles")).withColumn("first", first)
+    ordered = sets.withColumn("shingles", F.sort_array("shingles")).withColumn("first", first).withColumn("shared", F.size("shingles"))
     lists = ordered.select("set_id", F.explode(F.slice("shingles", F.lit(1), F.col("first"))).alias("word")).groupBy("word").count()
-    # A set of f first shingles costs f (f + 1) / 2 pairs, or f scans of a list.
+    # A set of f first shingles costs f (f + 1) / 2 rows for pairs, or f scans of a list.
     scan = lists.agg(F.sum(F.col("count") * F.col("count")) / F.sum("count")).first()[0] or 1.0
     # Pairs find only partners that share two shingles at least.
-    sized = ordered.withColumn("large", (F.col("first") + 1 > 2 * scan) | (needed < 2))
+    sized = ordered.withColumn("large", (_ROW_COST * (F.col("first") + 1) > 2 * scan) | (needed < 2))
 
-    scanned = sized.select("set_id", "size", "group", "large", F.explode(F.slice("shingles", F.lit(1), F.col("first"))).alias("word"))
+    started = sized.withColumn("starts", F.slice("shingles", F.lit(1), F.col("first")))
+    scanned = started.select("set_id", "size", "shared", "group", "sketch", "large", "starts", F.explode("starts").alias("word"))
     one_more = F.slice("shingles", F.lit(1), F.col("first") + 1)
     pairs = F.flatten(F.transform("start", lambda x, i: F.transform(F.slice("start", i + 2, F.size("start")), lambda y: F.xxhash64(x, y))))
     small = sized.where(~F.col("large")).withColumn("start", one_more)
-    enumerated = small.select("set_id", "size", "group", F.lit(None).cast("boolean").alias("large"), F.explode(pairs).alias("word"))
+    enumerated = small.select("set_id", "size", "shared", "group", "sketch", F.lit(None).cast("boolean").alias("large"), F.lit(None).cast("array<bigint>").alias("starts"), F.explode(pairs).alias("word"))
     return _cross_pairs(enumerated, percent).union(_cross_pairs(scanned, percent)).distinct()
 
 
@@ -179,11 +215,11 @@ def link_similar(docs: DataFrame, percent: int = 75, width: int = 5, key: str =
 
     shared = shared_shingles(docs, width, text).groupBy("set_id").agg(F.flatten(F.collect_list("shingles")).alias("shingles"))
     enough: Column = 100 * F.size("shingles") >= percent * F.col("size")
-    sets = _saved(shared.join(sizes.select("set_id", "size"), "set_id").where(enough), "shared-shingles")
+    sets = _saved(_sketched(shared.join(sizes.select("set_id", "size"), "set_id").where(enough)), "shared-shingles")
 
     near = _saved(_links(_likely_pairs(sets), sets, percent), "near-links")
     groups = connected_components(near)
-    grouped = sets.join(groups, F.col("set_id") == F.col("node"), "left").select("set_id", "size", "shingles", F.coalesce("component", "set_id").alias("group"))
+    grouped = sets.join(groups, F.col("set_id") == F.col("node"), "left").select("set_id", "size", "shingles", "sketch", F.coalesce("component", "set_id").alias("group"))
     links = near.union(_links(_candidates(_saved(grouped, "grouped-sets"), percent), sets, percent))
 
     reached = connected_components(links)
