@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Canonical key text: lower-case hex UUID in groups 8-4-4-4-12.
-CANONICAL_KEY_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+CANONICAL_KEY_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 # Surrounding white space ignored when comparing key spellings: space, tab, line breaks.
 KEY_WHITESPACE = " \t\n\r"

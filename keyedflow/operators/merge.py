@@ -47,17 +47,23 @@ def fit(col: Column, source_type: T.DataType, target_type: T.DataType) -> Column
     """Convert a value to a target column type the way an assignment would."""
     if source_type == target_type:
         return col
-    if isinstance(source_type, T.TimestampType) and isinstance(target_type, (T.LongType, T.IntegerType)):
-        return F.unix_seconds(col).cast(target_type)
+    if isinstance(source_type, (T.TimestampType, T.TimestampNTZType)) and isinstance(target_type, (T.LongType, T.IntegerType)):
+        # A time without a zone is taken in the session's.
+        return F.unix_seconds(col.cast("timestamp")).cast(target_type)
+    if isinstance(source_type, T.StructType) and isinstance(target_type, T.StructType):
+        have = {f.name: f.dataType for f in source_type.fields}
+        fields = [
+            (fit(col[f.name], have[f.name], f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in target_type.fields
+        ]
+        return F.when(col.isNotNull(), F.struct(*fields))
     return col.cast(target_type)
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Rows of ``df`` in the columns, order and types of ``schema``, matched by name.
 
-    Missing columns become typed NULLs; extra columns are dropped.  Struct values
-    must already list their fields in the target's order (struct casts go by
-    position).
+    Missing columns and struct fields become typed NULLs; extra ones are dropped.
     """
     have = {f.name: f.dataType for f in df.schema.fields}
     cols = []

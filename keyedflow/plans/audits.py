@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyedflow import schemas as S
 from keyedflow.functions.columns import is_canonical_key, normal_key, utc_day
@@ -410,7 +411,8 @@ def validate(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     path = f"{new_run_folder(spark, f'validated-{source}')}/checked"
     write_checked(rows, checks, path)
     columns = PREF_COLS if source == S.PREFERENCES else DEMO_COLS
-    return spark.read.schema(S.CHANGE_SCHEMAS[source]).parquet(f"{path}/outcome={PASSED}").select(*columns)
+    stored = T.StructType([*S.CHANGE_SCHEMAS[source].fields, T.StructField("outcome", T.StringType())])
+    return spark.read.schema(stored).parquet(path).where(F.col("outcome") == PASSED).select(*columns)
 
 
 def validate_preference_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,8 +140,9 @@ def replay_commits_in_order(
     table = stage_profiles(spark, inputs, folder)
     staged = f"{folder}/commit_rows"
     per_commit = precombine_per_commit(inputs.counted(S.PREFERENCES), PREF_COLS)
-    table.with_bucket(per_commit).write.partitionBy("commit_id").parquet(staged)
-    rows = spark.read.parquet(staged)
+    bucketed = table.with_bucket(per_commit)
+    bucketed.hint("rebalance", "commit_id").write.partitionBy("commit_id").parquet(staged)
+    rows = spark.read.schema(bucketed.schema).parquet(staged)
     plan = (
         rows.groupBy("commit_id", "committed_at", BUCKET)
         .agg(F.count(F.lit(1)).alias("n"))

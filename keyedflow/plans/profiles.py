@@ -22,7 +22,7 @@ from keyedflow.operators.merge import conform, merge
 from keyedflow.plans import snapshots as SN
 from keyedflow.plans.inputs import Inputs
 from keyedflow.session import new_run_folder
-from keyedflow.sources.catalog import read_table, register_table
+from keyedflow.sources.catalog import register_table
 from keyedflow.sources.tables import BUCKET, BucketedTable, ensure_table, merge_into, overwrite_table
 
 # Merge rules of each source, written as the assignments of a MERGE statement.
@@ -124,7 +124,8 @@ def refresh_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     table = profile_table(new_run_folder(spark, "refresh-profiles"))
     merge_as_new_version(table, inputs.profiles, inputs.snapshot(S.PREFERENCES), PERSONA_UPDATE, PERSONA_INSERT)
     publish_profiles(spark, table)
-    result = read_table(spark, S.PROFILES).select(*S.column_names(S.PROFILE))
+    # Read by path: the catalog entry moves on with the next run.
+    result = table.read(spark)
     report(result)
     return result
 

@@ -4,6 +4,8 @@ layout and catalog entry, table inspection, and reads under other schemas.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,11 +126,19 @@ def bucket_profiles(spark: SparkSession, data_dir: str, buckets: int = 10) -> Da
 
 
 def register_and_read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the written profile table in ``default`` and read it back by name."""
+    """Register the written profile table in ``default`` and read it back by name.
+
+    The name ``profiles`` follows the latest run.  The result is read by a name of the run's
+    own: Spark looks a table's files up when a result is read, so a shared name would show
+    the rows of the latest run in all results.
+    """
     inputs = Inputs(spark, data_dir)
-    table = stage_profiles(spark, inputs, new_run_folder(spark, "registered-profiles"))
+    folder = new_run_folder(spark, "registered-profiles")
+    table = stage_profiles(spark, inputs, folder)
+    name = f"{S.PROFILES}_{folder.rpartition('-')[2]}"
     publish_profiles(spark, table)
-    return read_table(spark, S.PROFILES).select(*S.column_names(S.PROFILE))
+    publish_profiles(spark, replace(table, name=name))
+    return read_table(spark, name).select(*S.column_names(S.PROFILE))
 
 
 # ----------------------------------------------------------------------------

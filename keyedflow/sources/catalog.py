@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_MARK = "keyedflow.published"
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}" for f in schema.fields)
 
 
 def _location(spark: SparkSession, full_name: str) -> str | None:
@@ -29,6 +32,15 @@ def _location(spark: SparkSession, full_name: str) -> str | None:
     return None
 
 
+def _published_here(spark: SparkSession, full_name: str) -> bool:
+    """Whether an entry was made by ``register_table``, so dropping it leaves its files."""
+    return any(r[0] == _MARK for r in spark.sql(f"SHOW TBLPROPERTIES {full_name}").collect())
+
+
+class ForeignTableError(ValueError):
+    """Raised instead of replacing or dropping a table that ``register_table`` did not publish."""
+
+
 def _plain(path: str) -> str:
     return path.replace("file://", "").replace("file:", "").rstrip("/")
 
@@ -48,18 +60,19 @@ def register_table(
 ) -> str:
     """Publish ``database.name`` over the Parquet folder at ``path``.
 
-    An entry that points elsewhere is replaced (only the entry: files stay).  The
+    An entry of an earlier call that points elsewhere is replaced (only the entry: files
+    stay); any other table of that name raises ``ForeignTableError`` and is left alone.  The
     partition list is recovered and cached listings refreshed, so a read by name
     right after a write sees the new files.  Returns the full name.
     """
     full = f"{_quote(database)}.{_quote(name)}"
     parts = list(partition_by)
     if spark.catalog.tableExists(f"{database}.{name}") and not _same_path(_location(spark, full), path):
+        if not _published_here(spark, full):
+            raise ForeignTableError(f"{database}.{name} exists and was not published from a folder")
         spark.sql(f"DROP TABLE IF EXISTS {full}")
-    props = ""
-    if properties:
-        kv = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
-        props = f" TBLPROPERTIES ({kv})"
+    kv = ", ".join(f"'{k}' = '{v}'" for k, v in {_MARK: "true", **(properties or {})}.items())
+    props = f" TBLPROPERTIES ({kv})"
     part = f" PARTITIONED BY ({', '.join(_quote(p) for p in parts)})" if parts else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {full} ({_ddl(schema)}) USING parquet{part} "
@@ -83,9 +96,15 @@ def read_table(spark: SparkSession, name: str, database: str = "default") -> Dat
 
 
 def drop_tables(spark: SparkSession, names: Iterable[str], database: str = "default") -> list[str]:
-    """Drop catalog entries if they exist; files and checkpoints are left alone."""
+    """Drop catalog entries if they exist; files and checkpoints are left alone.
+
+    A table that ``register_table`` did not publish raises ``ForeignTableError``.
+    """
     dropped = []
     for n in names:
+        full = f"{_quote(database)}.{_quote(n)}"
+        if spark.catalog.tableExists(f"{database}.{n}") and not _published_here(spark, full):
+            raise ForeignTableError(f"{database}.{n} was not published from a folder")
         spark.sql(f"DROP TABLE IF EXISTS {_quote(database)}.{_quote(n)}")
         dropped.append(f"{database}.{n}")
     return dropped

@@ -102,7 +102,8 @@ def commit(
     """
     started = started_at or dt.datetime.now(dt.timezone.utc)
     stored = conform(rows.withColumn("commit_id", F.lit(commit_id).cast("bigint")), table.schema)
-    stored.write.mode("append").partitionBy("commit_id").parquet(table.changes)
+    # A writer that died before recording its commit may have left rows under this id.
+    stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("commit_id").parquet(table.changes)
     record = spark.createDataFrame(
         [(commit_id, table.source, started, dt.datetime.now(dt.timezone.utc), S.COMPLETED)], S.COMMIT_LOG
     )

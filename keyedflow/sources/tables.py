@@ -97,21 +97,29 @@ class NullKeyError(ValueError):
     """Raised before writing when incoming rows have a NULL key."""
 
 
+class RepeatedKeyError(ValueError):
+    """Raised before writing when incoming rows hold a key more than once."""
+
+
 def bucket_counts(table: BucketedTable, source: DataFrame) -> dict[int, int]:
     """Rows of the source per bucket it touches: at most ``table.buckets`` entries.
 
-    The same pass checks the keys: a NULL key raises ``NullKeyError`` before
-    anything is written (Parquet reads every column back as nullable, so the
+    The same pass checks the keys: a NULL key raises ``NullKeyError`` and a repeated one
+    ``RepeatedKeyError`` before anything is written (Parquet reads every column back as nullable, so the
     declared non-null key cannot be left to the schema).
     """
     keyed = table.with_bucket(source.select(table.key))
     rows = (
-        keyed.groupBy(BUCKET)
-        .agg(F.count(F.lit(1)).alias("n"), F.max(F.col(table.key).isNull()).alias("null_key"))
+        keyed.groupBy(BUCKET, table.key)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy(BUCKET)
+        .agg(F.sum("rows").alias("n"), F.max("rows").alias("most"), F.max(F.col(table.key).isNull()).alias("null_key"))
         .collect()
     )
     if any(r.null_key for r in rows):
         raise NullKeyError(f"incoming rows with a NULL {table.key}; nothing was written")
+    if any(r.most > 1 for r in rows):
+        raise RepeatedKeyError(f"incoming rows repeat a {table.key}; nothing was written")
     return {r[BUCKET]: r.n for r in rows}
 
 

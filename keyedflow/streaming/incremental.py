@@ -68,19 +68,18 @@ def batch_changes(
 ) -> DataFrame:
     """Stored change rows of a batch's completed commits, with the commit times.
 
-    The commit ids of one batch are few (each is a whole write), so they are
-    collected and pushed into the scan as a filter.
+    The batch's commit records are joined to the rows; only their number and the
+    smallest and largest id reach the driver, and the ids bound the scan.
     """
     done = commits.filter(
         (F.col("state") == S.COMPLETED) & (F.col("source_table") == source)
     ).select("commit_id", "started_at", "committed_at")
-    ids = [r[0] for r in done.select("commit_id").distinct().collect()]
+    least, most, count = done.agg(F.min("commit_id"), F.max("commit_id"), F.count("commit_id")).first()
     rows = None
     for path in change_paths:
-        part = read_changes(spark, source, path).filter(F.col("commit_id").isin(ids))
+        part = read_changes(spark, source, path).filter(F.col("commit_id").between(least, most))
         rows = part if rows is None else rows.unionByName(part)
-    # The collected ids bound the commit side, so no separate size check is needed.
-    side = F.broadcast(done) if len(ids) <= DEFAULT_MAX_ROWS else done
+    side = F.broadcast(done) if count <= DEFAULT_MAX_ROWS else done
     return rows.join(side, "commit_id", "inner")
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from keyedflow.plans import audits as A
 
-from conftest import assert_same, duck_for
+from duck_compare import assert_same, duck_for
 
 CASES = [
     (A.commit_stats, A.COMMIT_STATS_SQL),

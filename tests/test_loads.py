@@ -14,7 +14,7 @@ from keyedflow.plans import snapshots as SN
 from keyedflow.plans.audits import listed_keys
 from keyedflow.plans.inputs import Inputs
 
-from conftest import assert_same, duck_for
+from duck_compare import assert_same, duck_for
 
 AT = dt.datetime(2024, 7, 1, 12, 0, 0, 500000, tzinfo=dt.timezone.utc)
 

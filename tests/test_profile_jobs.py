@@ -7,7 +7,7 @@ import pytest
 from keyedflow.plans import catch_up as C
 from keyedflow.plans import profiles as P
 
-from conftest import assert_same, duck_for
+from duck_compare import assert_same, duck_for
 
 CASES = [
     (P.refresh_profiles, P.REFRESH_PROFILES_SQL),

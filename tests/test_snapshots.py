@@ -7,7 +7,7 @@ import pytest
 from keyedflow.plans import profiles as P
 from keyedflow.plans import snapshots as SN
 
-from conftest import assert_same, duck_for
+from duck_compare import assert_same, duck_for
 
 CASES = [
     (SN.preference_snapshot, SN.PREFERENCE_SNAPSHOT_SQL),

@@ -15,7 +15,7 @@ from keyedflow.session import list_names, new_run_folder
 from keyedflow.sources.files import read_csv, write_csv
 from keyedflow.sources.tables import BucketedTable, ensure_table, overwrite_table, upsert_into
 
-from conftest import assert_same, duck_for
+from duck_compare import assert_same, duck_for
 
 CASES = [
     (ST.export_user_keys_csv, ST.EXPORT_USER_KEYS_CSV_SQL),
