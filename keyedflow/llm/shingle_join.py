@@ -163,7 +163,7 @@ def _cross_pairs(entries: DataFrame, percent: int) -> DataFrame:
     groups = entries.groupBy("word", "group").agg(F.count(F.lit(1)).alias("n"))
     main = groups.groupBy("word").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     listed = entries.join(main.select("word", "main"), "word")
-    side = lambda name: [F.col(c).alias(f"{name}_{c}") for c in ("set_id", "size", "shared", "group", "main", "large", "sketch", "starts")]
+    side = lambda name: [F.col(c).alias(f"{name}_{c}") for c in ("set_id", "size", "shared", "group", "main", "large", "sketch")]
     few = listed.where(F.col("group") != F.col("main")).select("word", *side("a"))
     every = listed.select("word", *side("b"))
     differing = sum((F.bit_count(F.get("a_sketch", F.lit(i)).bitwiseXOR(F.get("b_sketch", F.lit(i)))) for i in range(_SKETCH_WORDS)), F.lit(0))
@@ -171,9 +171,7 @@ def _cross_pairs(entries: DataFrame, percent: int) -> DataFrame:
     alike = 100 * most >= percent * (F.col("a_size") + F.col("b_size") - most)
     once = (F.col("b_group") == F.col("b_main")) | (F.col("a_set_id") < F.col("b_set_id"))
     wanted = F.col("a_large").isNull() | F.col("a_large") | F.col("b_large")
-    # Of all lists that hold both sets, only that of their first common shingle yields them.
-    first_list = F.col("a_starts").isNull() | (F.get(F.array_intersect("a_starts", "b_starts"), F.lit(0)) == F.col("word"))
-    pairs = few.join(every, "word").where((F.col("a_group") != F.col("b_group")) & once & wanted & alike & first_list)
+    pairs = few.join(every, "word").where((F.col("a_group") != F.col("b_group")) & once & wanted & alike)
     return pairs.select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b")).distinct()
 
 
@@ -189,12 +187,11 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     # Pairs find only partners that share two shingles at least.
     sized = ordered.withColumn("large", (_ROW_COST * (F.col("first") + 1) > 2 * scan) | (needed < 2))
 
-    started = sized.withColumn("starts", F.slice("shingles", F.lit(1), F.col("first")))
-    scanned = started.select("set_id", "size", "shared", "group", "sketch", "large", "starts", F.explode("starts").alias("word"))
+    scanned = sized.select("set_id", "size", "shared", "group", "sketch", "large", F.explode(F.slice("shingles", F.lit(1), F.col("first"))).alias("word"))
     one_more = F.slice("shingles", F.lit(1), F.col("first") + 1)
     pairs = F.flatten(F.transform("start", lambda x, i: F.transform(F.slice("start", i + 2, F.size("start")), lambda y: F.xxhash64(x, y))))
     small = sized.where(~F.col("large")).withColumn("start", one_more)
-    enumerated = small.select("set_id", "size", "shared", "group", "sketch", F.lit(None).cast("boolean").alias("large"), F.lit(None).cast("array<bigint>").alias("starts"), F.explode(pairs).alias("word"))
+    enumerated = small.select("set_id", "size", "shared", "group", "sketch", F.lit(None).cast("boolean").alias("large"), F.explode(pairs).alias("word"))
     return _cross_pairs(enumerated, percent).union(_cross_pairs(scanned, percent)).distinct()
 
 
