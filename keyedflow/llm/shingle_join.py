@@ -141,17 +141,32 @@ def _sketched(sets: DataFrame) -> DataFrame:
     return sets.mapInArrow(sketch, "set_id bigint, shingles array<bigint>, size bigint, sketch array<bigint>")
 
 
-def _likely_pairs(sets: DataFrame) -> DataFrame:
-    """Each set with one representative for each of its minimum hashes.
+def _may_link(percent: int) -> Column:
+    """Whether sizes and sketches of the sets a and b leave room for a link."""
+    # What both must share at least, twice.
+    needed = 2 * percent * (F.col("a_size") + F.col("b_size")) / (100 + percent)
+    differing = sum((F.bit_count(F.get("a_sketch", F.lit(i)).bitwiseXOR(F.get("b_sketch", F.lit(i)))) for i in range(_SKETCH_WORDS)), F.lit(0))
+    return (2 * F.least("a_shared", "b_shared") >= needed) & (F.col("a_shared") + F.col("b_shared") - differing >= needed)
+
+
+def _least_hash(shingles: str, seed: int) -> Column:
+    return F.array_min(F.transform(shingles, lambda x: F.xxhash64(x, F.lit(seed))))
+
+
+def _likely_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set with one representative for each of its minimum hashes, where they may link.
 
     The representative is the set whose shingles are held most widely: of edited copies, the
     one nearest to what they were copied from, and so the one that most of them link to.
     """
-    signature = F.array(*[F.array_min(F.transform("shingles", lambda x, seed=seed: F.xxhash64(x, F.lit(seed)))) for seed in range(_SIGNATURES)])
+    signature = F.array(*[_least_hash("shingles", seed) for seed in range(_SIGNATURES)])
     spread = F.aggregate("shingles", F.lit(0).cast("long"), lambda total, x: total + F.shiftright(x, _HASH_BITS)) / F.col("size")
-    signed = sets.select("set_id", spread.alias("spread"), F.posexplode(signature).alias("seed", "least"))
-    heads = signed.groupBy("seed", "least").agg(F.max_by("set_id", F.struct("spread", "set_id")).alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return signed.join(heads, ["seed", "least"]).where("set_id != b").select(F.col("set_id").alias("a"), "b").distinct()
+    traits = {"set_id": F.col("set_id"), "size": F.col("size"), "shared": F.size("shingles"), "sketch": F.col("sketch")}
+    signed = sets.select(*[value.alias(f"a_{name}") for name, value in traits.items()], spread.alias("spread"), F.posexplode(signature).alias("seed", "least"))
+    head = F.max_by(F.struct(*[F.col(f"a_{name}").alias(f"b_{name}") for name in traits]), F.struct("spread", "a_set_id"))
+    heads = signed.groupBy("seed", "least").agg(head.alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").select("seed", "least", "head.*")
+    pairs = signed.join(heads, ["seed", "least"]).where((F.col("a_set_id") != F.col("b_set_id")) & _may_link(percent))
+    return pairs.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct()
 
 
 def _cross_pairs(entries: DataFrame, percent: int) -> DataFrame:
@@ -166,12 +181,9 @@ def _cross_pairs(entries: DataFrame, percent: int) -> DataFrame:
     side = lambda name: [F.col(c).alias(f"{name}_{c}") for c in ("set_id", "size", "shared", "group", "main", "large", "sketch")]
     few = listed.where(F.col("group") != F.col("main")).select("word", *side("a"))
     every = listed.select("word", *side("b"))
-    differing = sum((F.bit_count(F.get("a_sketch", F.lit(i)).bitwiseXOR(F.get("b_sketch", F.lit(i)))) for i in range(_SKETCH_WORDS)), F.lit(0))
-    most = F.least((F.col("a_shared") + F.col("b_shared") - differing) / 2, "a_shared", "b_shared")
-    alike = 100 * most >= percent * (F.col("a_size") + F.col("b_size") - most)
     once = (F.col("b_group") == F.col("b_main")) | (F.col("a_set_id") < F.col("b_set_id"))
     wanted = F.col("a_large").isNull() | F.col("a_large") | F.col("b_large")
-    pairs = few.join(every, "word").where((F.col("a_group") != F.col("b_group")) & once & wanted & alike)
+    pairs = few.join(every, "word").where((F.col("a_group") != F.col("b_group")) & once & wanted & _may_link(percent))
     return pairs.select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b")).distinct()
 
 
@@ -214,7 +226,7 @@ def link_similar(docs: DataFrame, percent: int = 75, width: int = 5, key: str =
     enough: Column = 100 * F.size("shingles") >= percent * F.col("size")
     sets = _saved(_sketched(shared.join(sizes.select("set_id", "size"), "set_id").where(enough)), "shared-shingles")
 
-    near = _saved(_links(_likely_pairs(sets), sets, percent), "near-links")
+    near = _saved(_links(_likely_pairs(sets, percent), sets, percent), "near-links")
     groups = connected_components(near)
     grouped = sets.join(groups, F.col("set_id") == F.col("node"), "left").select("set_id", "size", "shingles", "sketch", F.coalesce("component", "set_id").alias("group"))
     links = near.union(_links(_candidates(_saved(grouped, "grouped-sets"), percent), sets, percent))
