@@ -60,10 +60,38 @@ def classify(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(classes, f"key {kind}, set_id bigint, size bigint")
 
 
+_PACKED = "at bigint, sets binary, counts binary, entries binary"
+
+
+def _packed(at: np.ndarray, sets: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
+    """One row for each number in ``at``: its sets, how many entries each has there, and these.
+
+    The entries of a set must follow each other.
+    """
+    order = np.argsort(at, kind="stable")
+    at, sets, entries = at[order], sets[order], entries[order]
+    starts = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (sets[1:] != sets[:-1])))[: len(at)]
+    counts = np.diff(np.append(starts, len(at))).astype(np.uint32)
+    found, first = np.unique(at[starts], return_index=True)
+    cuts, ends = np.append(first, len(starts)), np.append(starts, len(at))
+    owners = sets[starts]
+    rows = [(owners[i:j].tobytes(), counts[i:j].tobytes(), entries[ends[i] : ends[j]].tobytes()) for i, j in zip(cuts, cuts[1:])]
+    columns = [pa.array([row[k] for row in rows], pa.binary()) for k in range(3)]
+    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *columns], names=["at", "sets", "counts", "entries"])
+
+
+def _unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The set of each entry, and the entries."""
+    joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    return np.repeat(joined("sets", np.int64), joined("counts", np.uint32)), joined("entries", kind)
+
+
 def shared_shingles(docs: DataFrame, width: int, text: str) -> DataFrame:
-    """Per set and range of hash values, the shingles that at least one other set holds.
+    """Per set, the shingles that at least one other set holds; sets without any are left out.
 
     A shingle is a long that orders by the number of sets holding it, in powers of two.
+    Entries travel packed, first to their range of hash values and then to their set's part,
+    so the number of rows does not follow the number of shingles.
     """
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     ranges = max(8, -(-total // (_BYTES_PER_SHINGLE * _RANGE_SHINGLES)))
@@ -72,26 +100,13 @@ def shared_shingles(docs: DataFrame, width: int, text: str) -> DataFrame:
         for batch in batches:
             for part in in_parts(batch.column(0).to_pylist()):
                 sets = {_set_id(s): s for s in shingle_sets(part, width) if len(s)}
-                if not sets:
-                    continue
-                shingles = np.concatenate(list(sets.values()))
-                owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets.values()])
-                ids = np.array(list(sets), np.int64)
-                at = (shingles >> np.uint64(32)) % np.uint64(ranges)
-                order = np.argsort(at, kind="stable")
-                at, slots, owners = at[order], shingles[order].astype(np.uint32), owners[order]
-                found, first = np.unique(at, return_index=True)
-                rows = []
-                for start, end in zip(first, [*first[1:], len(at)]):
-                    own, counts = np.unique(owners[start:end], return_counts=True)
-                    rows.append((ids[own].tobytes(), counts.astype(np.uint32).tobytes(), slots[start:end].tobytes()))
-                columns = [pa.array(c, pa.binary()) for c in zip(*rows)]
-                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *columns], names=["range", "sets", "counts", "slots"])
+                if sets:
+                    shingles = np.concatenate(list(sets.values()))
+                    owners = np.repeat(np.array(list(sets), np.int64), [len(s) for s in sets.values()])
+                    yield _packed((shingles >> np.uint64(32)) % np.uint64(ranges), owners, shingles.astype(np.uint32))
 
     def repeated(table: pa.Table) -> pa.Table:
-        joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        sets = np.repeat(joined("sets", np.int64), joined("counts", np.uint32))
-        slots = joined("slots", np.uint32)
+        sets, slots = _unpacked(table, np.uint32)
         order = np.lexsort((sets, slots))
         sets, slots = sets[order], slots[order]
         # Copies of a set in other batches list the same entries again.
@@ -102,15 +117,21 @@ def shared_shingles(docs: DataFrame, width: int, text: str) -> DataFrame:
         holders = holders[group]
         shared = holders > 1
         sets, slots, holders = sets[shared], slots[shared], holders[shared]
-        number = mix((slots.astype(np.uint64) << np.uint64(32)) | np.uint64(table.column("range")[0].as_py())) >> np.uint64(64 - _HASH_BITS)
+        number = mix((slots.astype(np.uint64) << np.uint64(32)) | np.uint64(table.column("at")[0].as_py())) >> np.uint64(64 - _HASH_BITS)
         shingles = (np.log2(holders).astype(np.int64) << _HASH_BITS) | number.astype(np.int64)
         order = np.argsort(sets, kind="stable")
+        sets = sets[order]
+        return pa.Table.from_batches([_packed(sets.view(np.uint64) % np.uint64(ranges), sets, shingles[order])])
+
+    def gathered(table: pa.Table) -> pa.Table:
+        sets, shingles = _unpacked(table, np.int64)
+        order = np.argsort(sets, kind="stable")
         owners, first = np.unique(sets[order], return_index=True)
         lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), pa.array(shingles[order]))
         return pa.table({"set_id": pa.array(owners, pa.int64()), "shingles": lists})
 
-    index = docs.select(F.col(text).alias("text")).mapInArrow(entries, "range bigint, sets binary, counts binary, slots binary")
-    return index.groupBy("range").applyInArrow(repeated, "set_id bigint, shingles array<bigint>")
+    index = docs.select(F.col(text).alias("text")).mapInArrow(entries, _PACKED)
+    return index.groupBy("at").applyInArrow(repeated, _PACKED).groupBy("at").applyInArrow(gathered, "set_id bigint, shingles array<bigint>")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -222,9 +243,8 @@ def link_similar(docs: DataFrame, percent: int = 75, width: int = 5, key: str =
     classes = _saved(classify(docs, width, key, text), "shingle-sets")
     sizes = classes.where("set_id is not null").groupBy("set_id").agg(F.first("size").alias("size"), F.min("key").alias("least"))
 
-    shared = shared_shingles(docs, width, text).groupBy("set_id").agg(F.flatten(F.collect_list("shingles")).alias("shingles"))
     enough: Column = 100 * F.size("shingles") >= percent * F.col("size")
-    sets = _saved(_sketched(shared.join(sizes.select("set_id", "size"), "set_id").where(enough)), "shared-shingles")
+    sets = _saved(_sketched(shared_shingles(docs, width, text).join(sizes.select("set_id", "size"), "set_id").where(enough)), "shared-shingles")
 
     near = _saved(_links(_likely_pairs(sets, percent), sets, percent), "near-links")
     groups = connected_components(near)
