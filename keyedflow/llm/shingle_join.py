@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,38 +61,87 @@ def classify(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(classes, f"key {kind}, set_id bigint, size bigint")
 
 
-_PACKED = "at bigint, sets binary, counts binary, entries binary"
+_LISTED = "at bigint, part bigint, owners binary, prints binary, entries binary"
+_RETURNED = "part bigint, owners binary, entries binary"
 
 
-def _packed(at: np.ndarray, sets: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
-    """One row for each number in ``at``: its sets, how many entries each has there, and these.
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-    The entries of a set must follow each other.
-    """
-    order = np.argsort(at, kind="stable")
-    at, sets, entries = at[order], sets[order], entries[order]
-    starts = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (sets[1:] != sets[:-1])))[: len(at)]
-    counts = np.diff(np.append(starts, len(at))).astype(np.uint32)
-    found, first = np.unique(at[starts], return_index=True)
-    cuts, ends = np.append(first, len(starts)), np.append(starts, len(at))
-    owners = sets[starts]
-    rows = [(owners[i:j].tobytes(), counts[i:j].tobytes(), entries[ends[i] : ends[j]].tobytes()) for i, j in zip(cuts, cuts[1:])]
-    columns = [pa.array([row[k] for row in rows], pa.binary()) for k in range(3)]
-    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *columns], names=["at", "sets", "counts", "entries"])
 
+def _listed(sets: dict[int, np.ndarray], ranges: int) -> pa.RecordBatch:
+    """A part's shingles, one row for each range that holds any, and one row with the ids of its sets.
 
-def _unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """The set of each entry, and the entries."""
-    joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    return np.repeat(joined("sets", np.int64), joined("counts", np.uint32)), joined("entries", kind)
+    A set is named by its place in the part, and by 32 bits that tell it from the sets of
+    other parts: whole ids would take more room than the shingles once ranges are many.
+    """
+    ids, shingles = np.array(list(sets), np.int64), np.concatenate(list(sets.values()))
+    owners = np.repeat(np.arange(len(ids), dtype=np.uint16), [len(s) for s in sets.values()])
+    at = (shingles >> np.uint64(32)) % np.uint64(ranges)
+    order = np.argsort(at, kind="stable")
+    owners, slots = owners[order], shingles[order].astype(np.uint32)
+    found, first = np.unique(at[order], return_index=True)
+    part = _set_id(ids)
+    rows = [(part % ranges, part, None, None, ids.tobytes())]
+    for number, i, j in zip(found, first, np.append(first[1:], len(order))):
+        prints = (mix(ids[np.unique(owners[i:j])].view(np.uint64) ^ number) >> np.uint64(32)).astype(np.uint32)
+        rows.append((int(number), part, owners[i:j].tobytes(), prints.tobytes(), slots[i:j].tobytes()))
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
+    return pa.RecordBatch.from_arrays(columns, names=["at", "part", "owners", "prints", "entries"])
+
+
+def _repeated(table: pa.Table) -> pa.Table:
+    """For one range, the shingles of more than one set, sent back to one part that holds the set."""
+    named = pc.is_null(table.column("owners"))
+    # Equal parts list the same sets in the same places, so one of them is enough.
+    once = lambda rows: rows.take(np.unique(rows.column("part").to_numpy(), return_index=True)[1])
+    names, lists = once(table.filter(named)), once(table.filter(pc.invert(named)))
+    owners, slots = _joined(lists.column("owners"), np.uint16), _joined(lists.column("entries"), np.uint32)
+    row = np.repeat(np.arange(len(lists)), pc.binary_length(lists.column("entries")).to_numpy() // 4)
+    starts = np.ones(len(slots), bool)
+    starts[1:] = (row[1:] != row[:-1]) | (owners[1:] != owners[:-1])
+    prints = _joined(lists.column("prints"), np.uint32)[np.cumsum(starts) - 1]
+
+    # Of the parts that hold copies of a set, every range picks the first.
+    order = np.lexsort((row, prints, slots))
+    row, owners, prints, slots = row[order], owners[order], prints[order], slots[order]
+    new = np.ones(len(slots), bool)
+    new[1:] = (slots[1:] != slots[:-1]) | (prints[1:] != prints[:-1])
+    row, owners, slots = row[new], owners[new], slots[new]
+    _, group, holders = np.unique(slots, return_inverse=True, return_counts=True)
+    holders = holders[group]
+    shared = holders > 1
+    row, owners, slots, holders = row[shared], owners[shared], slots[shared], holders[shared]
+    number = mix((slots.astype(np.uint64) << np.uint64(32)) | np.uint64(table.column("at")[0].as_py())) >> np.uint64(64 - _HASH_BITS)
+    shingles = (np.log2(holders).astype(np.int64) << _HASH_BITS) | number.astype(np.int64)
+
+    order = np.lexsort((owners, row))
+    row, owners, shingles = row[order], owners[order], shingles[order]
+    found, first = np.unique(row, return_index=True)
+    cuts = list(zip(first, np.append(first[1:], len(row))))
+    back = [lists.column("part").take(found), pa.array([owners[i:j].tobytes() for i, j in cuts], pa.binary()), pa.array([shingles[i:j].tobytes() for i, j in cuts], pa.binary())]
+    return pa.concat_tables([names.select(["part", "owners", "entries"]), pa.table(back, names=["part", "owners", "entries"])])
+
+
+def _gathered(table: pa.Table) -> pa.Table:
+    """For one part, the shared shingles of each set that was sent back to it."""
+    named = pc.is_null(table.column("owners"))
+    ids, lists = _joined(table.filter(named).column("entries"), np.int64), table.filter(pc.invert(named))
+    owners, shingles = _joined(lists.column("owners"), np.uint16), _joined(lists.column("entries"), np.int64)
+    order = np.argsort(owners, kind="stable")
+    found, first = np.unique(owners[order], return_index=True)
+    shared = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), pa.array(shingles[order]))
+    return pa.table({"set_id": pa.array(ids[found], pa.int64()), "shingles": shared})
 
 
 def shared_shingles(docs: DataFrame, width: int, text: str) -> DataFrame:
     """Per set, the shingles that at least one other set holds; sets without any are left out.
 
     A shingle is a long that orders by the number of sets holding it, in powers of two.
-    Entries travel packed, first to their range of hash values and then to their set's part,
-    so the number of rows does not follow the number of shingles.
+    Entries travel packed, first to their range of hash values and then back to the part of
+    the documents that they came from, so the number of rows does not follow the number of
+    shingles.
     """
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     ranges = max(8, -(-total // (_BYTES_PER_SHINGLE * _RANGE_SHINGLES)))
@@ -101,37 +151,11 @@ def shared_shingles(docs: DataFrame, width: int, text: str) -> DataFrame:
             for part in in_parts(batch.column(0).to_pylist()):
                 sets = {_set_id(s): s for s in shingle_sets(part, width) if len(s)}
                 if sets:
-                    shingles = np.concatenate(list(sets.values()))
-                    owners = np.repeat(np.array(list(sets), np.int64), [len(s) for s in sets.values()])
-                    yield _packed((shingles >> np.uint64(32)) % np.uint64(ranges), owners, shingles.astype(np.uint32))
-
-    def repeated(table: pa.Table) -> pa.Table:
-        sets, slots = _unpacked(table, np.uint32)
-        order = np.lexsort((sets, slots))
-        sets, slots = sets[order], slots[order]
-        # Copies of a set in other batches list the same entries again.
-        new = np.ones(len(slots), bool)
-        new[1:] = (slots[1:] != slots[:-1]) | (sets[1:] != sets[:-1])
-        sets, slots = sets[new], slots[new]
-        _, group, holders = np.unique(slots, return_inverse=True, return_counts=True)
-        holders = holders[group]
-        shared = holders > 1
-        sets, slots, holders = sets[shared], slots[shared], holders[shared]
-        number = mix((slots.astype(np.uint64) << np.uint64(32)) | np.uint64(table.column("at")[0].as_py())) >> np.uint64(64 - _HASH_BITS)
-        shingles = (np.log2(holders).astype(np.int64) << _HASH_BITS) | number.astype(np.int64)
-        order = np.argsort(sets, kind="stable")
-        sets = sets[order]
-        return pa.Table.from_batches([_packed(sets.view(np.uint64) % np.uint64(ranges), sets, shingles[order])])
-
-    def gathered(table: pa.Table) -> pa.Table:
-        sets, shingles = _unpacked(table, np.int64)
-        order = np.argsort(sets, kind="stable")
-        owners, first = np.unique(sets[order], return_index=True)
-        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), pa.array(shingles[order]))
-        return pa.table({"set_id": pa.array(owners, pa.int64()), "shingles": lists})
-
-    index = docs.select(F.col(text).alias("text")).mapInArrow(entries, _PACKED)
-    return index.groupBy("at").applyInArrow(repeated, _PACKED).groupBy("at").applyInArrow(gathered, "set_id bigint, shingles array<bigint>")
+                    yield _listed(sets, ranges)
+
+    index = docs.select(F.col(text).alias("text")).mapInArrow(entries, _LISTED)
+    back = index.groupBy("at").applyInArrow(_repeated, _RETURNED)
+    return back.groupBy("part").applyInArrow(_gathered, "set_id bigint, shingles array<bigint>")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -208,22 +232,26 @@ def _cross_pairs(entries: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b")).distinct()
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets of different groups that may be alike enough."""
+def _starts(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set's ``first`` rarest shingles, of which linked sets have one in common, and one more."""
     needed = F.ceil(F.col("size") * percent / 100)
     # Shingles held by no other set come first in the order, and are not listed.
-    first = (F.col("size") - needed + 1 - (F.col("size") - F.size("shingles"))).cast("int")
-    ordered = sets.withColumn("shingles", F.sort_array("shingles")).withColumn("first", first).withColumn("shared", F.size("shingles"))
-    lists = ordered.select("set_id", F.explode(F.slice("shingles", F.lit(1), F.col("first"))).alias("word")).groupBy("word").count()
+    first = (F.size("shingles") - needed + 1).cast("int")
+    start = F.slice(F.sort_array("shingles"), F.lit(1), first + 1)
+    return sets.select("set_id", "size", "sketch", F.size("shingles").alias("shared"), needed.alias("needed"), first.alias("first"), start.alias("start"))
+
+
+def _candidates(starts: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets of different groups that may be alike enough."""
+    lists = starts.select(F.explode(F.slice("start", F.lit(1), F.col("first"))).alias("word")).groupBy("word").count()
     # A set of f first shingles costs f (f + 1) / 2 rows for pairs, or f scans of a list.
     scan = lists.agg(F.sum(F.col("count") * F.col("count")) / F.sum("count")).first()[0] or 1.0
     # Pairs find only partners that share two shingles at least.
-    sized = ordered.withColumn("large", (_ROW_COST * (F.col("first") + 1) > 2 * scan) | (needed < 2))
+    sized = starts.withColumn("large", (_ROW_COST * (F.col("first") + 1) > 2 * scan) | (F.col("needed") < 2))
 
-    scanned = sized.select("set_id", "size", "shared", "group", "sketch", "large", F.explode(F.slice("shingles", F.lit(1), F.col("first"))).alias("word"))
-    one_more = F.slice("shingles", F.lit(1), F.col("first") + 1)
+    scanned = sized.select("set_id", "size", "shared", "group", "sketch", "large", F.explode(F.slice("start", F.lit(1), F.col("first"))).alias("word"))
     pairs = F.flatten(F.transform("start", lambda x, i: F.transform(F.slice("start", i + 2, F.size("start")), lambda y: F.xxhash64(x, y))))
-    small = sized.where(~F.col("large")).withColumn("start", one_more)
+    small = sized.where(~F.col("large"))
     enumerated = small.select("set_id", "size", "shared", "group", "sketch", F.lit(None).cast("boolean").alias("large"), F.explode(pairs).alias("word"))
     return _cross_pairs(enumerated, percent).union(_cross_pairs(scanned, percent)).distinct()
 
@@ -248,8 +276,8 @@ def link_similar(docs: DataFrame, percent: int = 75, width: int = 5, key: str =
 
     near = _saved(_links(_likely_pairs(sets, percent), sets, percent), "near-links")
     groups = connected_components(near)
-    grouped = sets.join(groups, F.col("set_id") == F.col("node"), "left").select("set_id", "size", "shingles", "sketch", F.coalesce("component", "set_id").alias("group"))
-    links = near.union(_links(_candidates(_saved(grouped, "grouped-sets"), percent), sets, percent))
+    grouped = _starts(sets, percent).join(groups, F.col("set_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_id"))
+    links = near.union(_links(_candidates(_saved(grouped.drop("node", "component"), "grouped-sets"), percent), sets, percent))
 
     reached = connected_components(links)
     linked = reached.join(sizes, F.col("node") == F.col("set_id")).select("set_id", "component", "least")
