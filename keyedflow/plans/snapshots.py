@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keyedflow import schemas as S
 from keyedflow.plans.inputs import Inputs
-from keyedflow.sources.changes import latest_by_time, precombine_per_commit, snapshot_of
+from keyedflow.sources.changes import completed_commits, counted_changes, latest_by_time, precombine_per_commit, snapshot_of
 
 PREF_COLS = S.column_names(S.PREFERENCE_CHANGES)
 DEMO_COLS = S.column_names(S.DEMOGRAPHIC_CHANGES)
@@ -110,14 +110,20 @@ def precombine_each_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     return precombine_per_commit(Inputs(spark, data_dir).counted(S.PREFERENCES), PREF_COLS).select(*PREF_COLS)
 
 
-def changes_between(counted: DataFrame, begin: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
-    """Latest row per key among commits completed in ``(begin, end]``."""
+def completed_between(rows: DataFrame, begin: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+    """Commits, or rows with their commit's times, completed in ``(begin, end]``."""
     cond = F.lit(True)
     if begin is not None:
         cond = cond & (F.col("committed_at") > F.lit(begin))
     if end is not None:
         cond = cond & (F.col("committed_at") <= F.lit(end))
-    return snapshot_of(counted.filter(cond), [c for c in counted.columns if c not in ("started_at", "committed_at")])
+    return rows.filter(cond)
+
+
+def changes_between(counted: DataFrame, begin: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+    """Latest row per key among commits completed in ``(begin, end]``."""
+    columns = [c for c in counted.columns if c not in ("started_at", "committed_at")]
+    return snapshot_of(completed_between(counted, begin, end), columns)
 
 
 def changes_between_commits(
@@ -128,11 +134,14 @@ def changes_between_commits(
 ) -> DataFrame:
     """Incremental read: one latest row per user among commits in ``(begin, end]``.
 
-    The range is applied to the (small) commit list before joining, so change rows
-    of other commits are dropped right after the scan.
+    The smallest and largest id of the range's commits bound the scan; the join with
+    the commit list then drops rows of other commits between them.
     """
     inputs = Inputs(spark, data_dir)
-    return changes_between(inputs.counted(S.PREFERENCES), begin, end)
+    commits = completed_between(completed_commits(inputs.commit_log, S.PREFERENCES), begin, end)
+    least, most = commits.agg(F.min("commit_id"), F.max("commit_id")).first()
+    changes = inputs.changes(S.PREFERENCES).filter(F.col("commit_id").between(F.lit(least), F.lit(most)))
+    return changes_between(counted_changes(changes, inputs.commit_log, S.PREFERENCES, inputs.small_log), begin, end)
 
 
 def snapshot_vs_newest(spark: SparkSession, data_dir: str) -> DataFrame:

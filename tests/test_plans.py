@@ -13,6 +13,7 @@ from keyedflow.operators.broadcast import broadcast_if_small
 from keyedflow.operators.latest import latest_per_key
 from keyedflow.plans.inputs import Inputs
 from keyedflow.plans.profiles import profile_table
+from keyedflow.plans.snapshots import changes_between_commits
 from keyedflow.session import new_run_folder
 from keyedflow.sources.tables import overwrite_table
 from keyedflow.streaming.incremental import batch_changes
@@ -104,3 +105,14 @@ def test_shuffle_fallback_for_a_large_commit_log_gives_the_same_snapshot(spark,
         assert by_broadcast.exceptAll(by_shuffle).count() == 0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_commit_range_bounds_the_scan(spark, sf001):
+    plan = physical(changes_between_commits(spark, sf001))
+    pushed = re.search(r"PushedFilters: \[([^\]]*)", plan[plan.index("preference_changes.parquet"):]).group(1)
+    assert "GreaterThanOrEqual(commit_id" in pushed and "LessThanOrEqual(commit_id" in pushed
+
+
+def test_commit_range_without_commits_gives_no_rows(spark, sf001):
+    instant = dt.datetime(1990, 1, 1, tzinfo=dt.timezone.utc)
+    assert changes_between_commits(spark, sf001, None, instant).count() == 0
