@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 _ATTRIBUTES = r"""(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*+))?+)*+"""
 _MARKUP = re.compile(rf"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})(?:>|$)", re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_IN_ARTICLE = re.compile(r"/(?:article|main)(?:/|$)")
 _PUNCTUATION = re.compile(r"[.,;:!?]")
 
 # Elements without an end tag.
@@ -42,6 +43,10 @@ APART_WORDS = set(
     consent disqus footer login menu modal nav navbar navigation newsletter notice pagination popup promo
     related replies respond share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
 )
+# Those that stay apart, however long, where an article stands beside them.
+BESIDE = set("nav header footer aside button select menu dialog".split())
+# Elements that hold the page or its article, whatever their names say.
+NEVER_APART = set("html body main article".split())
 
 
 @dataclass
@@ -50,6 +55,7 @@ class _Element:
     parent: "_Element | None"
     apart: bool
     path: str
+    held: int = field(default=0)
     chars: int = field(default=0)
 
 
@@ -60,9 +66,11 @@ class _Text:
     block: int
 
 
-def _text_nodes(page: str) -> list[_Text]:
-    """The page's text nodes in order, each with its element and the number of its block."""
+def _parsed(page: str) -> tuple[list[_Text], list[_Element]]:
+    """The page's text nodes in order, each with its element and the number of its block, and
+    all elements, parents first.  ``apart`` tells what an element's own tag and names declare."""
     element = _Element("", None, False, "")
+    elements = [element]
     nodes: list[_Text] = []
     block = at = 0
     while at < len(page):
@@ -96,9 +104,10 @@ def _text_nodes(page: str) -> list[_Text]:
                 opened = opened.parent
             words = {w for groups in _NAMED.findall(found[3]) for w in re.split(r"[^a-z]+", "".join(groups).lower())}
             header = tag == "header" and "article" not in element.path
-            apart = element.apart or tag in APART or header or bool(words & APART_WORDS)
+            apart = tag not in NEVER_APART and (tag in APART or header or bool(words & APART_WORDS))
             element = _Element(tag, element, apart, f"{element.path}/{tag}")
-    return nodes
+            elements.append(element)
+    return nodes, elements
 
 
 def _smoothed(values: np.ndarray) -> np.ndarray:
@@ -120,10 +129,40 @@ def _content(nodes: list[_Text]) -> np.ndarray:
     return fused >= min(fused.std(), fused.max())
 
 
+def _count_held(elements: list[_Element], content: list[_Text]) -> None:
+    """Sets ``held``, the number of content nodes inside each element."""
+    for element in elements:
+        element.held = 0
+    for node in content:
+        node.element.held += 1
+    for element in reversed(elements):
+        if element.parent:
+            element.parent.held += element.held
+
+
+def _set_apart(elements: list[_Element], worded: list[_Text]) -> None:
+    """Spreads ``apart`` to all that lies inside, except from elements that hold most of the content:
+    a name such as ``has-sidebar``, or a form around the page, says nothing about the text in it."""
+    content = [node for node, good in zip(worded, _content(worded)) if good]
+    _count_held(elements, content)
+    declared: set[int] = set()
+    for element in elements:
+        if element.apart or id(element.parent) in declared:
+            declared.add(id(element))
+    article = any(_IN_ARTICLE.search(node.element.path) and id(node.element) not in declared for node in worded)
+    for element in elements[1:]:
+        beside = article and element.tag in BESIDE and not _IN_ARTICLE.search(element.path)
+        element.apart = element.parent.apart or (element.apart and (beside or 2 * element.held <= len(content)))
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, each with single spaces, joined by empty lines; empty if there is none."""
-    nodes = [n for n in _text_nodes(page or "") if not n.element.apart]
+    nodes, elements = _parsed(page or "")
     worded = [n for n in nodes if n.text.strip()]
+    if not worded:
+        return ""
+    _set_apart(elements, worded)
+    nodes, worded = ([n for n in some if not n.element.apart] for some in (nodes, worded))
     if not worded:
         return ""
     total = 0
