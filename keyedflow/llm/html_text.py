@@ -3,9 +3,10 @@
 All text under one path of tags from the root (``html/body/article/p``) is of one sort.
 Text length and punctuation per path, divided by the number of text nodes, are high for
 an article's paragraphs and low for menus.  Both ratios are smoothed over neighbouring
-nodes and fused, and nodes above a threshold mark the content.  The smallest element
-around most of the marked text is the article; it is returned with its short nodes, such
-as headings, but without the parts that their tags or class names declare as something else.
+nodes and fused, and nodes above a threshold mark the content.  The article is the smallest
+element around all of it, or the ``article`` or ``main`` element around that; it is returned
+with its short nodes, such as headings, but without the parts that their tags or class names
+declare as something else.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ APART_WORDS = set(
 )
 # Those that stay apart, however long, where an article stands beside them.
 BESIDE = set("nav header footer aside button select menu dialog".split())
+# Elements that are a part of a longer text, and never all of it.
+PARTS = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr blockquote pre figure figcaption section details".split())
 # Elements that hold the page or its article, whatever their names say.
 NEVER_APART = set("html body main article".split())
 
@@ -56,7 +59,6 @@ class _Element:
     apart: bool
     path: str
     held: int = field(default=0)
-    chars: int = field(default=0)
 
 
 @dataclass
@@ -155,6 +157,23 @@ def _set_apart(elements: list[_Element], worded: list[_Text]) -> None:
         element.apart = element.parent.apart or (element.apart and (beside or 2 * element.held <= len(content)))
 
 
+def _article(content: list[_Text]) -> _Element:
+    """The element that holds all content nodes and what belongs to them."""
+    around = content[0].element
+    while around.held < len(content):
+        around = around.parent
+    named = around
+    while named and named.tag not in ("article", "main"):
+        named = named.parent
+    if named:
+        return named
+    # A table cell may hold a whole page, but then its text stands in elements of its own.
+    cell = around.tag in ("td", "th") and all(node.element is around for node in content)
+    while around.parent and (cell or around.tag in INLINE or around.tag in PARTS):
+        around, cell = around.parent, False
+    return around
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, each with single spaces, joined by empty lines; empty if there is none."""
     nodes, elements = _parsed(page or "")
@@ -165,32 +184,17 @@ def main_text(page: str | None) -> str:
     nodes, worded = ([n for n in some if not n.element.apart] for some in (nodes, worded))
     if not worded:
         return ""
-    total = 0
-    for node, good in zip(worded, _content(worded)):
-        if good:
-            total += len(node.text)
-            element = node.element
-            while element:
-                element.chars += len(node.text)
-                element = element.parent
-    # The innermost element that holds nearly all of the content.
-    article = max((n.element for n in worded), key=lambda e: e.chars)
-    while article.parent and (10 * article.chars < 9 * total or article.tag in INLINE or article.tag == "p"):
-        article = article.parent
-    inside: dict[int, bool] = {}
-
-    def within(element: _Element | None) -> bool:
-        chain = []
-        while element and id(element) not in inside and element is not article:
-            chain.append(id(element))
-            element = element.parent
-        answer = element is article or bool(element and inside[id(element)])
-        inside.update(dict.fromkeys(chain, answer))
-        return answer
+    content = [node for node, good in zip(worded, _content(worded)) if good]
+    _count_held(elements, content)
+    article = _article(content)
+    inside = {id(article)}
+    for element in elements:
+        if id(element.parent) in inside:
+            inside.add(id(element))
 
     blocks: dict[int, list[str]] = defaultdict(list)
     for node in nodes:
-        if within(node.element):
+        if id(node.element) in inside:
             blocks[node.block].append(node.text)
     texts = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n\n".join(text for text in texts if text)
