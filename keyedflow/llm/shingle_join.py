@@ -61,7 +61,7 @@ def classify(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(classes, f"key {kind}, set_id bigint, size bigint")
 
 
-_LISTED = "at bigint, part bigint, owners binary, prints binary, entries binary"
+_LISTED = "at bigint, part bigint, owners binary, holders binary, entries binary"
 _RETURNED = "part bigint, owners binary, entries binary"
 
 
@@ -72,8 +72,8 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 def _listed(sets: dict[int, np.ndarray], ranges: int) -> pa.RecordBatch:
     """A part's shingles, one row for each range that holds any, and one row with the ids of its sets.
 
-    A set is named by its place in the part, and by 32 bits that tell it from the sets of
-    other parts: whole ids would take more room than the shingles once ranges are many.
+    Entries name their set by its place in the part; its whole id, which tells it from the sets of
+    other parts, stands once in each range.
     """
     ids, shingles = np.array(list(sets), np.int64), np.concatenate(list(sets.values()))
     owners = np.repeat(np.arange(len(ids), dtype=np.uint16), [len(s) for s in sets.values()])
@@ -84,11 +84,11 @@ def _listed(sets: dict[int, np.ndarray], ranges: int) -> pa.RecordBatch:
     part = _set_id(ids)
     rows = [(part % ranges, part, None, None, ids.tobytes())]
     for number, i, j in zip(found, first, np.append(first[1:], len(order))):
-        prints = (mix(ids[np.unique(owners[i:j])].view(np.uint64) ^ number) >> np.uint64(32)).astype(np.uint32)
-        rows.append((int(number), part, owners[i:j].tobytes(), prints.tobytes(), slots[i:j].tobytes()))
+        holders = ids[np.unique(owners[i:j])]
+        rows.append((int(number), part, owners[i:j].tobytes(), holders.tobytes(), slots[i:j].tobytes()))
     kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
     columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
-    return pa.RecordBatch.from_arrays(columns, names=["at", "part", "owners", "prints", "entries"])
+    return pa.RecordBatch.from_arrays(columns, names=["at", "part", "owners", "holders", "entries"])
 
 
 def _repeated(table: pa.Table) -> pa.Table:
@@ -101,13 +101,15 @@ def _repeated(table: pa.Table) -> pa.Table:
     row = np.repeat(np.arange(len(lists)), pc.binary_length(lists.column("entries")).to_numpy() // 4)
     starts = np.ones(len(slots), bool)
     starts[1:] = (row[1:] != row[:-1]) | (owners[1:] != owners[:-1])
-    prints = _joined(lists.column("prints"), np.uint32)[np.cumsum(starts) - 1]
+    # Equal ids get equal numbers, which take half their room.
+    numbers = np.unique(_joined(lists.column("holders"), np.int64), return_inverse=True)[1].astype(np.uint32)
+    sets = numbers[np.cumsum(starts) - 1]
 
     # Of the parts that hold copies of a set, every range picks the first.
-    order = np.lexsort((row, prints, slots))
-    row, owners, prints, slots = row[order], owners[order], prints[order], slots[order]
+    order = np.lexsort((row, sets, slots))
+    row, owners, sets, slots = row[order], owners[order], sets[order], slots[order]
     new = np.ones(len(slots), bool)
-    new[1:] = (slots[1:] != slots[:-1]) | (prints[1:] != prints[:-1])
+    new[1:] = (slots[1:] != slots[:-1]) | (sets[1:] != sets[:-1])
     row, owners, slots = row[new], owners[new], slots[new]
     _, group, holders = np.unique(slots, return_inverse=True, return_counts=True)
     holders = holders[group]
