@@ -5,6 +5,9 @@ and units of measure become typed placeholders.  Windows of template words are j
 hash.  Where a document's windows line up with a question's, the values behind the
 placeholders are compared: in a re-parameterised copy each original value turns into one
 other value throughout, while chance matches mix them up.
+
+Passages of plain words are joined by hash as well.  They find a part of a long question, and
+questions that are short or made mostly of numbers and names.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ UNITS = """
     second seconds minute minutes hour hours day days week weeks month months year years
     cent cents dollar dollars euro euros usd eur percent degree degrees
 """
+# Words in a row that show a copy, and the fewest words of a question that is looked for as a whole.
+PASSAGE, SHORTEST = 13, 3
 _NUMBER, _NAME, _UNIT = (np.uint64(code) for code in (1, 2, 3))
 _SENTENCE_END = np.zeros(256, bool)
 _SENTENCE_END[list(b".!?:")] = True
@@ -56,12 +61,22 @@ def template(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, values, first
 
 
-def template_windows(rows: DataFrame, key: str, text: str, width: int, wanted: np.ndarray | None = None) -> DataFrame:
+def _among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which hashes are in the sorted array ``wanted``."""
+    if not len(wanted):
+        return np.zeros(len(hashes), bool)
+    return wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
+
+
+def template_windows(rows: DataFrame, key: str, text: str, width: int, wanted: np.ndarray | None = None, lengths: list[int] | None = None) -> DataFrame:
     """Per window of ``width`` template words: ``key``, ``place``, ``window`` (a hash) and ``slots``
-    (the values behind its placeholders, 0 for plain words).
+    (the values behind its placeholders, 0 for plain words); ``length`` is 0.
 
     Windows with fewer plain words than placeholders say too little and are left out, and
     so are windows not in ``wanted``, if given.
+
+    Passages of plain words follow, with their ``length`` and without ``slots``: of the given
+    ``lengths``, or else of ``PASSAGE`` words, or of the whole text if that is shorter.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,29 +86,44 @@ def template_windows(rows: DataFrame, key: str, text: str, width: int, wanted: n
                 codes, values, first = template(part)
                 keys = batch.column(0).slice(at, len(part))
                 at += len(part)
-                if len(codes) < width:
-                    continue
-                hashes = sequence_hashes(codes, width).view(np.int64)
-                owner = np.repeat(np.arange(len(part)), np.diff(first))
-                replaced = codes <= _UNIT
-                before = np.concatenate([[0], np.cumsum(replaced)])
-                good = (owner[: len(hashes)] == owner[width - 1 :]) & (2 * (before[width:] - before[:-width]) <= width)
-                if wanted is not None and len(wanted):
-                    good &= wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
-                places = np.flatnonzero(good)
-                slots = np.where(replaced, values, np.uint64(0)).view(np.int64)[places[:, None] + np.arange(width)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        keys.take(pa.array(owner[places])),
-                        pa.array(places - first[:-1][owner[places]], pa.int64()),
-                        pa.array(hashes[places], pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(places) + 1) * width, pa.int32()), pa.array(slots.ravel(), pa.int64())),
-                    ],
-                    names=["key", "place", "window", "slots"],
-                )
+                words = np.diff(first)
+                owner = np.repeat(np.arange(len(part)), words)
+
+                def found(places: np.ndarray, hashes: np.ndarray, slots: pa.Array, length: int) -> pa.RecordBatch:
+                    return pa.RecordBatch.from_arrays(
+                        [
+                            keys.take(pa.array(owner[places])),
+                            pa.array(places - first[:-1][owner[places]], pa.int64()),
+                            pa.array(hashes[places], pa.int64()),
+                            slots,
+                            pa.array(np.full(len(places), length), pa.int64()),
+                        ],
+                        names=["key", "place", "window", "slots", "length"],
+                    )
+
+                if len(codes) >= width:
+                    hashes = sequence_hashes(codes, width).view(np.int64)
+                    replaced = codes <= _UNIT
+                    before = np.concatenate([[0], np.cumsum(replaced)])
+                    good = (owner[: len(hashes)] == owner[width - 1 :]) & (2 * (before[width:] - before[:-width]) <= width)
+                    if wanted is not None:
+                        good &= _among(hashes, wanted)
+                    places = np.flatnonzero(good)
+                    slots = np.where(replaced, values, np.uint64(0)).view(np.int64)[places[:, None] + np.arange(width)]
+                    listed = pa.ListArray.from_arrays(pa.array(np.arange(len(places) + 1) * width, pa.int32()), pa.array(slots.ravel(), pa.int64()))
+                    yield found(places, hashes, listed, 0)
+                for length in range(SHORTEST, PASSAGE + 1) if lengths is None else lengths:
+                    if len(values) < length:
+                        continue
+                    # Inverted, so that they differ from windows without placeholders.
+                    hashes = ~sequence_hashes(values, length).view(np.int64)
+                    good = owner[: len(hashes)] == owner[length - 1 :]
+                    good &= np.minimum(words, PASSAGE)[owner[: len(hashes)]] == length if wanted is None else _among(hashes, wanted)
+                    places = np.flatnonzero(good)
+                    yield found(places, hashes, pa.nulls(len(places), pa.list_(pa.int64())), length)
 
     kind = rows.schema[key].dataType.simpleString()
-    return rows.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(windows, f"key {kind}, place bigint, window bigint, slots array<bigint>")
+    return rows.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(windows, f"key {kind}, place bigint, window bigint, slots array<bigint>, length bigint")
 
 
 def find_contaminated(
@@ -109,44 +139,53 @@ def find_contaminated(
 ) -> DataFrame:
     """One row per document and benchmark item found in it.
 
-    Returns ``key``, ``item_key``, ``share`` (of the item's template windows found, at least
-    ``min_share``) and ``verbatim`` (whether all placeholder values are the item's own).
+    Returns ``key``, ``item_key``, ``share`` (of the item's template windows found) and
+    ``verbatim`` (whether all placeholder values are the item's own).  Below ``min_share``, a
+    document is listed if it holds ``PASSAGE`` words in a row of the item, or all words of a
+    shorter one; ``share`` is then that of the item's passages.
 
     The documents are read once for every ``block`` windows of the benchmark, whose hashes
     go to all tasks.  NULL, empty and short texts hold nothing; items with fewer than
-    ``width`` words match nothing.  Repeated documents give one row for each pair of keys, as
+    ``SHORTEST`` words match nothing, as they stand in texts of any sort.  Repeated documents give one row for each pair of keys, as
     do repeated items, and rows without a key are reported under NULL.  With either
     table empty there are no rows.
     """
     spark = docs.sparkSession
     folder = new_run_folder(spark, "benchmark-windows")
     template_windows(benchmark, item_key, item_text, width).select(
-        F.col("key").alias("item"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots")
+        F.col("key").alias("item"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"), "length"
     ).write.parquet(folder)
     items = spark.read.parquet(folder)
 
+    lengths = sorted(row[0] for row in items.where("length > 0").select("length").distinct().collect())
     found = None
     blocks = -(-items.count() // block) or 1
     for number in range(blocks):
         part = items.where(F.pmod("window", F.lit(blocks)) == number).select("window").distinct()
         wanted = np.sort(np.array([row[0] for row in part.collect()], np.int64))
         if len(wanted) or found is None:
-            matches = template_windows(docs if len(wanted) else docs.limit(0), key, text, width, wanted)
+            matches = template_windows(docs if len(wanted) else docs.limit(0), key, text, width, wanted, lengths)
             found = matches if found is None else found.union(matches)
 
-    aligned = found.join(broadcast_if_small(items), "window").groupBy("key", "item", (F.col("place") - F.col("item_place")).alias("shift"))
+    aligned = found.drop("length").join(broadcast_if_small(items), "window").groupBy("key", "item", (F.col("place") - F.col("item_place")).alias("shift"))
     pairs = F.flatten(F.collect_list(F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)))
-    runs = aligned.agg(F.collect_set("item_place").alias("places"), F.array_distinct(pairs).alias("pairs"))
+    template_place, passage_place = (F.when(F.col("length") == 0, F.col("item_place")), F.when(F.col("length") > 0, F.col("item_place")))
+    runs = aligned.agg(F.collect_set(template_place).alias("places"), F.collect_set(passage_place).alias("passages"), F.array_distinct(pairs).alias("pairs"))
     # Each value of the item stands for one value of the document.
-    consistent = runs.where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots"))))
-    hits = consistent.groupBy("key", "item").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched"),
-        F.min(~F.exists("pairs", lambda x: x["item_slots"] != x["slots"])).alias("verbatim"),
+    consistent = (F.size("places") > 0) & (F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots"))))
+    distinct = lambda places: F.size(F.array_distinct(F.flatten(F.collect_list(places))))
+    hits = runs.groupBy("key", "item").agg(
+        distinct(F.when(consistent, F.col("places"))).alias("matched"),
+        distinct(F.col("passages")).alias("copied"),
+        F.min(F.when(consistent, ~F.exists("pairs", lambda x: x["item_slots"] != x["slots"]))).alias("same"),
     )
-    totals = items.groupBy("item").agg(F.countDistinct("item_place").alias("windows"))
-    share = F.col("matched") / F.col("windows")
+    totals = items.groupBy("item").agg(F.countDistinct(template_place).alias("windows"), F.countDistinct(passage_place).alias("all_passages"))
+    alike = F.coalesce(F.try_divide("matched", "windows"), F.lit(0.0))
+    enough = (F.col("matched") > 0) & (alike >= min_share)
+    share = F.when(enough, alike).otherwise(F.try_divide("copied", "all_passages"))
+    verbatim = F.when(enough, F.col("same")).otherwise(F.lit(True))
     return (
         hits.join(broadcast_if_small(totals.withColumnRenamed("item", "listed")), F.col("item").eqNullSafe(F.col("listed")))
-        .where(share >= min_share)
-        .select(F.col("key").alias(key), F.col("item").alias(item_key), share.alias("share"), "verbatim")
+        .where(enough | (F.col("copied") > 0))
+        .select(F.col("key").alias(key), F.col("item").alias(item_key), share.alias("share"), verbatim.alias("verbatim"))
     )
