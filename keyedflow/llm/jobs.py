@@ -14,9 +14,11 @@ from keyedflow.llm.language import held_out, identify_language, train_language_m
 from keyedflow.llm.line_dedup import drop_repeated_lines
 from keyedflow.llm.packing import pack_documents
 from keyedflow.llm.personal_data import KINDS, find_personal_data, spans_as_text
+from keyedflow.llm.ranked_search import rank_documents
 from keyedflow.llm.shingle_join import link_similar
 from keyedflow.llm.substrings import remove_repeated_strings
 from keyedflow.llm.url_filter import judge_urls
+from keyedflow.llm.vector_search import top_products
 
 
 URL_RULES = {
@@ -96,3 +98,14 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     found = remove_repeated_strings(_table(spark, folder, "documents"), length=200)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["first"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_for_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others."""
+    vectors = _table(spark, folder, "embeddings")
+    return top_products(vectors, vectors.where("vec_id % 100 = 0"), k=10, scale=1024)
