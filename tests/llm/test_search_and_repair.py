@@ -11,7 +11,6 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from keyedflow.llm import conversations
 from keyedflow.llm.conversations import Node, Repair, common_prefix, repair_conversations
