@@ -9,6 +9,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Canonical key text: lower-case hex UUID in groups 8-4-4-4-12.
 CANONICAL_KEY_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
@@ -35,10 +36,21 @@ def epoch_seconds(ts: Column | str) -> Column:
     return F.unix_seconds(c)
 
 
+def utc_instant(time: Column | str) -> Column:
+    """The instant that a time without a zone names in UTC, whatever the session time zone."""
+    c = F.col(time) if isinstance(time, str) else time
+    parts = [F.extract(F.lit(part), c) for part in ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")]
+    return F.make_timestamp(*parts, F.lit("UTC"))
+
+
 def to_epoch(df: DataFrame, column: str, unit: str = "seconds") -> DataFrame:
-    """Replace a timestamp column with epoch seconds, milliseconds or microseconds."""
+    """Replace a timestamp column with epoch seconds, milliseconds or microseconds.
+
+    Times without a zone are taken as UTC.
+    """
     fn = {"seconds": F.unix_seconds, "millis": F.unix_millis, "micros": F.unix_micros}[unit]
-    return df.withColumn(column, fn(F.col(column)))
+    zoneless = isinstance(df.schema[column].dataType, T.TimestampNTZType)
+    return df.withColumn(column, fn(utc_instant(column) if zoneless else F.col(column)))
 
 
 def utc_day(ts: Column | str) -> Column:

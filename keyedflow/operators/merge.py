@@ -17,7 +17,8 @@ Rules are SQL expressions (or Columns) over the qualifiers ``target`` and
 * target-only keys pass through unchanged, and nothing is deleted.
 
 Values are fitted to the target schema by name: timestamps assigned to integer
-columns become epoch seconds, structs are cast to the target's struct type.
+columns become epoch seconds (times without a zone are taken as UTC), structs are cast
+to the target's struct type.
 
 The source must hold at most one row per key (use ``latest_per_key`` first).
 A large source is merged with one shuffled full outer join.  A source proven small
@@ -32,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyedflow.functions.columns import utc_instant
 
 _IN_T = "__in_target"
 _IN_S = "__in_source"
@@ -47,9 +49,10 @@ def fit(col: Column, source_type: T.DataType, target_type: T.DataType) -> Column
     """Convert a value to a target column type the way an assignment would."""
     if source_type == target_type:
         return col
-    if isinstance(source_type, (T.TimestampType, T.TimestampNTZType)) and isinstance(target_type, (T.LongType, T.IntegerType)):
-        # A time without a zone is taken in the session's.
-        return F.unix_seconds(col.cast("timestamp")).cast(target_type)
+    if isinstance(source_type, T.TimestampNTZType) and isinstance(target_type, (T.TimestampType, T.LongType, T.IntegerType)):
+        return fit(utc_instant(col), T.TimestampType(), target_type)
+    if isinstance(source_type, T.TimestampType) and isinstance(target_type, (T.LongType, T.IntegerType)):
+        return F.unix_seconds(col).cast(target_type)
     if isinstance(source_type, T.StructType) and isinstance(target_type, T.StructType):
         have = {f.name: f.dataType for f in source_type.fields}
         fields = [

@@ -1,5 +1,5 @@
 """Audits of the source tables: commit statistics, late and duplicate rows, key
-spellings, orphan and missing keys, key skew, failed commits, lag and daily
+spellings, orphan and missing keys, key skew, lag and daily
 activity, validity histories and row validation.
 
 Every audit is a few aggregations over the change rows.  Aggregations run a
@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from keyedflow import schemas as S
 from keyedflow.functions.columns import is_canonical_key, normal_key, utc_day
-from keyedflow.operators.broadcast import broadcast_if_small
 from keyedflow.operators.history import validity_intervals
 from keyedflow.operators.quality import PASSED, write_checked
 from keyedflow.operators.quantiles import relative_quantiles
@@ -273,44 +272,6 @@ ORDER BY rows DESC, userId LIMIT 10
 """
 
 
-# ----------------------------------------------------------------------------
-# Failed commits
-
-
-def remove_failed_rows(changes: DataFrame, commit_log: DataFrame, path: str) -> None:
-    """Write the change rows without those of commits that never completed."""
-    in_completed_commits(changes, commit_log, None, with_times=False).write.mode("errorifexists").parquet(path)
-
-
-def failed_commit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change rows of commits that never completed, per source and commit.
-
-    Also writes both change tables without those rows to a fresh folder, the
-    cleaned copy a clean-up would swap in.
-    """
-    inputs = Inputs(spark, data_dir)
-    folder = new_run_folder(spark, "failed-commits")
-    for source in SOURCES:
-        remove_failed_rows(inputs.changes(source), inputs.commit_log, f"{folder}/{CHANGE_TABLES[source]}")
-    per_commit = both_sources(inputs, "commit_id").groupBy("source_table", "commit_id").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    states = inputs.commit_log.select("commit_id", "state")
-    return (
-        per_commit.join(broadcast_if_small(states), "commit_id", "left")
-        .filter(F.col("state").isNull() | (F.col("state") != S.COMPLETED))
-        .select("source_table", "commit_id", "state", "rows")
-    )
-
-
-FAILED_COMMIT_ROWS_SQL = " UNION ALL ".join(
-    f"""SELECT '{s}' AS source_table, x.commit_id, c.state, count(*) AS rows
-FROM {CHANGE_TABLES[s]} x LEFT JOIN commit_log c ON x.commit_id = c.commit_id
-WHERE c.state IS NULL OR c.state <> 'completed' GROUP BY x.commit_id, c.state"""
-    for s in SOURCES
-)
-
-
 # ----------------------------------------------------------------------------
 # Approximate daily statistics
 

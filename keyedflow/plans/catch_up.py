@@ -25,13 +25,16 @@ from keyedflow.plans.profiles import (
 )
 from keyedflow.session import new_run_folder
 from keyedflow.sources.tables import BucketedTable
-from keyedflow.streaming.incremental import checkpoint_path, deliver_changes, merge_incremental, publish_commits
+from keyedflow.streaming.incremental import checkpoint_path, deliver_changes, merge_incremental, publish_commits, publish_log
 
 RULES = {
     S.PREFERENCES: (PERSONA_UPDATE, PERSONA_INSERT),
     S.DEMOGRAPHICS: (NAME_UPDATE, NAME_INSERT),
 }
 
+# A first catch-up merges so many commits at a time, so that a batch stays far smaller than the history.
+COMMITS_PER_BATCH = 20
+
 # Default cut of the resumed run: commits completed up to this instant go to the
 # first run, the rest to the second.
 RESUME_CUT = dt.datetime(2024, 4, 15, tzinfo=dt.timezone.utc)
@@ -53,14 +56,16 @@ def publish_source_commits(
 
     ``until`` keeps the records completed at or before it; ``after`` keeps exactly
     the others, so two publishes split at one instant cover every record once.
-    The stream applies only records whose state is ``completed``.
+    The stream applies only records whose state is ``completed``.  A log that holds nothing
+    yet still gets a folder, so that a stream can start on it.
     """
     log = inputs.commit_log.filter(F.col("source_table") == source)
     if until is not None:
         log = log.filter(F.coalesce(F.col("committed_at") <= F.lit(until), F.lit(False)))
     if after is not None:
         log = log.filter(~F.coalesce(F.col("committed_at") <= F.lit(after), F.lit(False)))
-    publish_commits(log, timeline)
+    if not publish_log(log, timeline, COMMITS_PER_BATCH):
+        publish_commits(log, timeline)
 
 
 def catch_up(
@@ -77,6 +82,7 @@ def catch_up(
         update,
         insert,
         checkpoint_root=folder,
+        max_files_per_trigger=1,
     )
     publish_profiles(spark, table)
     return ids

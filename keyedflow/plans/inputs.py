@@ -1,7 +1,8 @@
 """The pipeline's raw inputs in one data folder, read with declared schemas.
 
 A data folder holds ``user_keys``, ``profiles``, ``commit_log``,
-``preference_changes`` and ``demographic_changes`` as Parquet.  Every reader
+``preference_changes`` and ``demographic_changes`` as Parquet, and for some jobs
+``merge_log`` and ``erasure_keys``.  Every reader
 applies the declared schema, so column order and types never depend on the files.
 """
 
@@ -40,6 +41,16 @@ class Inputs:
     def commit_log(self) -> DataFrame:
         return read_commit_log(self.spark, self.path("commit_log"))
 
+    @property
+    def merge_log(self) -> DataFrame:
+        """Commits merged into the profile table, and when."""
+        return self.spark.read.schema(S.MERGE_LOG).parquet(self.path("merge_log"))
+
+    @property
+    def erasure_keys(self) -> DataFrame:
+        """Keys of users who asked to be erased, as collected."""
+        return self.spark.read.schema(S.USER_KEYS).parquet(self.path("erasure_keys"))
+
     @cached_property
     def small_log(self) -> bool:
         """Whether the whole commit log is small enough to broadcast, checked once.

@@ -6,7 +6,8 @@
   commit before it, rewriting only the buckets holding its keys;
 * ``recover_preference_table``: rebuild the current table from stored rows;
 * ``replay_commits_in_order``: merge commits into profiles one by one;
-* ``merge_by_rules``: merge a source into profiles under caller-supplied rules.
+* ``merge_by_rules``: merge a source into profiles under caller-supplied rules;
+* ``merge_view_by_sql``: the same for any named view.
 
 Each starts from the data folder's stored change rows and commit log as the
 table's history, keeps what it writes in a fresh folder, and returns the table.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from keyedflow import schemas as S
 from keyedflow.functions.columns import stamp
 from keyedflow.functions.generators import demographic_attributes, preference_attributes
-from keyedflow.operators.merge import Rule
+from keyedflow.operators.merge import Rule, merge
 from keyedflow.plans.audits import listed_keys
 from keyedflow.plans.inputs import Inputs
 from keyedflow.plans.profiles import (
@@ -38,6 +39,7 @@ from keyedflow.plans.profiles import (
 from keyedflow.plans import snapshots as SN
 from keyedflow.plans.snapshots import PREF_COLS
 from keyedflow.session import new_run_folder
+from keyedflow.sources.catalog import as_view
 from keyedflow.sources.changes import completed_commits, precombine_per_commit, snapshot_of
 from keyedflow.sources.keyed import KeyedSource, commit, next_commit_id, publish_source, recover
 from keyedflow.sources.tables import BUCKET, merge_into, overwrite_table, upsert_into
@@ -64,7 +66,7 @@ def load(spark: SparkSession, data_dir: str, source: str, seed: int, at: dt.date
     overwrite_table(table.current, inputs.snapshot(source))
     instant = at or dt.datetime.now(dt.timezone.utc)
     rows = stamp(GENERATORS[source](listed_keys(inputs.user_keys), seed), S.ORDER, instant)
-    commit(spark, table, rows, next_commit_id(table.all_commits(spark)))
+    commit(spark, table, rows, next_commit_id(table.commit_records(spark)))
     return table.current.read(spark)
 
 
@@ -86,6 +88,8 @@ def latest_completed_commit(commit_log: DataFrame, source: str) -> tuple[int, dt
         .select("commit_id", "committed_at")
         .first()
     )
+    if row is None:
+        raise ValueError(f"{source} has no completed commit")
     return int(row[0]), row[1]
 
 
@@ -210,3 +214,39 @@ SELECT coalesce(p.userId, s.userId) AS userId,
        p.persona
 FROM profiles p FULL OUTER JOIN demo s ON p.userId = s.userId
 """
+
+
+CURRENT_PREFERENCES = "current_preferences"
+# Default rules of merge_view_by_sql: a known favourite is never replaced with a missing one.
+KEEP_KNOWN_UPDATE = {
+    "persona": "struct(coalesce(source.favoriteEsports, target.persona.favoriteEsports) AS favoriteEsports)",
+    "updatedAt": "source.updatedAt",
+}
+
+
+def merge_view(spark: SparkSession, target: DataFrame, view: str, key: str, update: dict[str, Rule], insert: dict[str, Rule] | None, **kw) -> DataFrame:
+    """Merge the rows of a named view, one per key, into ``target`` by rules written as SQL."""
+    return merge(target, spark.table(view), key, update, insert, **kw)
+
+
+def merge_view_by_sql(
+    spark: SparkSession, data_dir: str, update: dict[str, str] = KEEP_KNOWN_UPDATE, insert: dict[str, str] | None = PERSONA_INSERT
+) -> DataFrame:
+    """Publish the current preferences as a view, and merge it into profiles by SQL rules.
+
+    The view replaces an earlier one of its name, and other SQL of the session can read it.
+    """
+    inputs = Inputs(spark, data_dir)
+    as_view(inputs.snapshot(S.PREFERENCES), CURRENT_PREFERENCES)
+    return merge_view(spark, inputs.profiles, CURRENT_PREFERENCES, S.KEY, update, insert)
+
+
+MERGE_VIEW_BY_SQL_SQL = f"""
+WITH pref AS ({SN.PREFERENCE_SNAPSHOT_SQL})
+SELECT coalesce(p.userId, s.userId) AS userId,
+       CASE WHEN s.userId IS NOT NULL THEN epoch_us(s.updatedAt) // 1000000 ELSE p.updatedAt END AS updatedAt,
+       p.info,
+       CASE WHEN s.userId IS NOT NULL THEN {{'favoriteEsports': coalesce(s.favoriteEsports, p.persona.favoriteEsports)}}
+            ELSE p.persona END AS persona
+FROM profiles p FULL OUTER JOIN pref s ON p.userId = s.userId
+"""

@@ -83,9 +83,9 @@ class ProfilePipeline:
         """
         table = self.source(name)
         rows = stamp(GENERATORS[name](self.keys(spark), seed), S.ORDER, at or dt.datetime.now(dt.timezone.utc))
-        commits = [table.all_commits(spark)]
+        commits = [table.commit_records(spark)]
         other = self.source(S.DEMOGRAPHICS if name == S.PREFERENCES else S.PREFERENCES)
-        commits.append(other.all_commits(spark))
+        commits.append(other.commit_records(spark))
         # Commit ids are unique across both sources of the pipeline.
         return commit(spark, table, rows, max(next_commit_id(c) for c in commits))
 

@@ -15,7 +15,11 @@ PREFERENCES = "preferences"
 DEMOGRAPHICS = "demographics"
 PROFILES = "profiles"
 
+# States of a commit, in the order that it can go through.
+INFLIGHT = "inflight"
 COMPLETED = "completed"
+ROLLEDBACK = "rolledback"
+FOLDED = "folded"
 
 USER_KEYS = T.StructType([T.StructField("userId", T.StringType(), True)])
 
@@ -29,6 +33,13 @@ COMMIT_LOG = T.StructType(
     ]
 )
 
+MERGE_LOG = T.StructType(
+    [
+        T.StructField("commit_id", T.LongType(), False),
+        T.StructField("merged_at", T.TimestampType(), False),
+    ]
+)
+
 PREFERENCE_CHANGES = T.StructType(
     [
         T.StructField("commit_id", T.LongType(), True),

@@ -49,6 +49,11 @@ def _same_path(a: str | None, b: str) -> bool:
     return a is not None and _plain(a) == _plain(b)
 
 
+def _same_columns(a: T.StructType, b: T.StructType) -> bool:
+    types = lambda schema: {f.name: f.dataType.simpleString() for f in schema.fields}
+    return types(a) == types(b)
+
+
 def register_table(
     spark: SparkSession,
     name: str,
@@ -60,14 +65,14 @@ def register_table(
 ) -> str:
     """Publish ``database.name`` over the Parquet folder at ``path``.
 
-    An entry of an earlier call that points elsewhere is replaced (only the entry: files
-    stay); any other table of that name raises ``ForeignTableError`` and is left alone.  The
+    An entry of an earlier call that points elsewhere or has another schema is replaced
+    (only the entry: files stay); any other table of that name raises ``ForeignTableError`` and is left alone.  The
     partition list is recovered and cached listings refreshed, so a read by name
     right after a write sees the new files.  Returns the full name.
     """
     full = f"{_quote(database)}.{_quote(name)}"
     parts = list(partition_by)
-    if spark.catalog.tableExists(f"{database}.{name}") and not _same_path(_location(spark, full), path):
+    if spark.catalog.tableExists(f"{database}.{name}") and not (_same_path(_location(spark, full), path) and _same_columns(spark.table(full).schema, schema)):
         if not _published_here(spark, full):
             raise ForeignTableError(f"{database}.{name} exists and was not published from a folder")
         spark.sql(f"DROP TABLE IF EXISTS {full}")

@@ -25,7 +25,9 @@ COMMIT_ORDER = ("committed_at", "commit_id")
 
 def read_changes(spark: SparkSession, source: str, *paths: str) -> DataFrame:
     """Change rows of a source, read with its declared schema (never inferred)."""
-    return spark.read.schema(S.CHANGE_SCHEMAS[source]).parquet(*paths)
+    schema = S.CHANGE_SCHEMAS[source]
+    # A column that partitions the files would come last.
+    return spark.read.schema(schema).parquet(*paths).select(*S.column_names(schema))
 
 
 def read_commit_log(spark: SparkSession, *paths: str) -> DataFrame:

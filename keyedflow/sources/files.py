@@ -55,10 +55,11 @@ def read_parquet(
     ``schema`` may list columns the files lack; those read as NULL, which is how
     files written before a column was added are read.  ``merge_schema`` instead
     unions the schemas found in the files.  ``nanos_as_long`` makes nanosecond
-    timestamps, which Spark cannot represent, read as 64-bit integers; it is a
-    session setting, so it stays on for the session.
+    timestamps, which Spark cannot represent, read as 64-bit integers; Spark has only a
+    session setting for that, so the read gets a session of its own.
     """
     if nanos_as_long:
+        spark = spark.newSession()
         spark.conf.set(NANOS_AS_LONG, "true")
     reader = spark.read
     if schema is not None:

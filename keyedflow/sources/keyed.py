@@ -69,6 +69,16 @@ class KeyedSource:
         return out
 
     def all_commits(self, spark: SparkSession) -> DataFrame:
+        """The commit log as it stands: per commit the record furthest along, without folded commits.
+
+        The timeline only ever grows: a commit that is withdrawn or folded gets a further record.
+        """
+        stage = F.array_position(F.array(*map(F.lit, (S.INFLIGHT, S.COMPLETED, S.ROLLEDBACK, S.FOLDED))), F.col("state"))
+        latest = latest_per_key(self.commit_records(spark), "commit_id", [stage])
+        return latest.filter(F.col("state") != S.FOLDED).select(*S.column_names(S.COMMIT_LOG))
+
+    def commit_records(self, spark: SparkSession) -> DataFrame:
+        """Every record of the commit log, those that later ones replace included."""
         paths = [*self.history_commits, *([self.timeline] if exists(spark, self.timeline) else [])]
         if not paths:
             return spark.createDataFrame([], S.COMMIT_LOG)
@@ -81,6 +91,18 @@ def publish_source(spark: SparkSession, table: KeyedSource) -> str:
     return register_table(spark, table.source, current.path, current.stored_schema, [BUCKET])
 
 
+def take_over(spark: SparkSession, table: KeyedSource, changes: DataFrame, commits: DataFrame, with_current: bool = True) -> None:
+    """Store existing change rows and commit records in the table's own layout.
+
+    Rows are stored as they are, partitioned by commit, so that one commit can be rewritten
+    alone; ``with_current`` also writes the current table that they define.
+    """
+    changes.hint("rebalance", "commit_id").write.partitionBy("commit_id").parquet(table.changes)
+    publish_commits(commits.filter(F.col("source_table") == table.source), table.timeline)
+    if with_current:
+        recover(spark, table)
+
+
 def next_commit_id(commits: DataFrame) -> int:
     """One more than the greatest commit id recorded (1 for an empty log)."""
     top = commits.agg(F.max("commit_id")).first()[0]

@@ -8,12 +8,14 @@ column: adaptive execution splits a large bucket across several tasks and packs
 small ones together, so files stay evenly sized whatever the bucket sizes.
 
 Limits: a write is not atomic across buckets, and a table supports one writer at a
-time.  The change rows a table was built from are kept, so a table left half
-written can always be rebuilt (see ``recover``).
+time.  The change rows behind a source's current table are kept, so that one can be
+rebuilt after a half-finished write (see ``recover``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyedflow.functions.columns import key_bucket
+from keyedflow.operators.broadcast import broadcast_if_small
 from keyedflow.operators.merge import Rule, conform, merge
 from keyedflow.session import exists
 
@@ -85,6 +88,40 @@ def write_buckets(table: BucketedTable, rows: DataFrame) -> None:
     )
 
 
+def write_partitions(path: str, column: str, rows: DataFrame, values: Iterable[int]) -> None:
+    """Give the listed partitions of a folder exactly ``rows``; all others keep their files.
+
+    A dynamic overwrite leaves a partition alone for which there are no rows, so those
+    that should become empty are overwritten one by one, several at a time.  ``rows`` may
+    be read from the partitions themselves.
+    """
+    values = sorted(set(values))
+    filled = {row[0] for row in rows.select(column).distinct().collect()}
+    if filled:
+        out = rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        out.partitionBy(column).parquet(path)
+    nothing = rows.sparkSession.createDataFrame([], rows.drop(column).schema)
+    empty = lambda value: nothing.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(empty, [value for value in values if value not in filled]))
+
+
+def replace_keys(spark: SparkSession, table: BucketedTable, keys: DataFrame, rows: DataFrame | None = None) -> list[int]:
+    """Remove all rows of the given keys and put ``rows``, which hold some of them, in their place.
+
+    Only buckets that hold such keys are read and rewritten; returns their ids.  ``keys``
+    must not repeat or be NULL, and both must not be read from the table itself.
+    """
+    touched = touched_buckets(table, keys)
+    if not touched:
+        return []
+    left = table.read(spark, touched).join(broadcast_if_small(keys.select(table.key)), table.key, "left_anti")
+    if rows is not None:
+        left = left.unionByName(conform(rows, table.schema))
+    write_partitions(table.path, BUCKET, table.with_bucket(conform(left, table.schema)), touched)
+    return touched
+
+
 def overwrite_table(table: BucketedTable, rows: DataFrame) -> None:
     """Replace the whole table (every bucket) with ``rows``."""
     out = table.with_bucket(conform(rows, table.schema))

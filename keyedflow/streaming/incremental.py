@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
@@ -51,6 +51,24 @@ def publish_commits(commits: DataFrame, timeline: str) -> None:
     commits.select(*S.column_names(S.COMMIT_LOG)).coalesce(1).write.mode("append").parquet(timeline)
 
 
+def publish_log(log: DataFrame, timeline: str, commits_per_file: int) -> int:
+    """Append a whole commit log to a timeline as several files, in the order of the commits.
+
+    A stream that takes a file at a time then catches up in batches of bounded size.  Files
+    are written one after the other, as a stream orders them by their time.  Records of
+    commits that never completed come first; returns the number of files.
+    """
+    place = F.row_number().over(Window.orderBy(F.col("committed_at").asc_nulls_first(), "commit_id"))
+    numbered = log.withColumn("file", F.floor((place - 1) / commits_per_file)).persist()
+    try:
+        files = -(-numbered.count() // commits_per_file)
+        for file in range(files):
+            publish_commits(numbered.filter(F.col("file") == file), timeline)
+        return files
+    finally:
+        numbered.unpersist()
+
+
 def stream_commits(spark: SparkSession, timeline: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The timeline as a stream of commit records, read with the declared schema.
 

@@ -7,7 +7,7 @@ import datetime as dt
 import duckdb
 import pandas as pd
 
-TABLES = ["user_keys", "profiles", "commit_log", "preference_changes", "demographic_changes"]
+TABLES = ["user_keys", "profiles", "commit_log", "preference_changes", "demographic_changes", "merge_log", "erasure_keys", "customer", "events"]
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:

@@ -51,12 +51,13 @@ def test_generators_stay_in_the_jvm(spark, sf001):
         assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
 
 
-def test_batch_reads_push_commit_ids_into_the_scan(spark, sf001):
+def test_batch_reads_bound_the_scan_by_commit_id(spark, sf001):
     inputs = Inputs(spark, sf001)
     commits = inputs.commit_log.filter(F.col("source_table") == S.PREFERENCES).limit(3)
     rows = batch_changes(spark, commits, S.PREFERENCES, [inputs.path("preference_changes")])
     plan = physical(rows)
-    assert "PushedFilters: [In(commit_id, [" in plan
+    pushed = re.search(r"PushedFilters: \[([^\]]*)", plan[plan.index("preference_changes.parquet"):]).group(1)
+    assert "GreaterThanOrEqual(commit_id" in pushed and "LessThanOrEqual(commit_id" in pushed
 
 
 def test_broadcast_only_below_the_bound(spark):

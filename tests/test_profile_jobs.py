@@ -68,3 +68,18 @@ def test_one_commit_per_batch_gives_the_snapshot_merge(spark, sf001):
     )
     assert ids == list(range(len(ordered)))
     assert_same(table.read(spark), duck_for(sf001), P.REFRESH_PROFILES_SQL)
+
+
+def test_first_catch_up_takes_several_batches_in_commit_order(spark, sf001, monkeypatch):
+    from keyedflow.plans.inputs import Inputs
+    from keyedflow.session import new_run_folder
+
+    monkeypatch.setattr(C, "COMMITS_PER_BATCH", 4)
+    inputs = Inputs(spark, sf001)
+    folder = new_run_folder(spark, "batches")
+    table = P.stage_profiles(spark, inputs, folder)
+    C.publish_source_commits(inputs, "preferences", C.timeline_of(folder, "preferences"))
+    commits = inputs.commit_log.filter("source_table = 'preferences'").count()
+    assert C.catch_up(spark, inputs, folder, table, "preferences") == list(range(-(-commits // 4)))
+    assert commits > 8
+    assert_same(table.read(spark), duck_for(sf001), P.REFRESH_PROFILES_SQL)
