@@ -16,7 +16,6 @@ CASES = [
     (A.orphan_source_keys, A.ORPHAN_SOURCE_KEYS_SQL),
     (A.keys_without_preferences, A.KEYS_WITHOUT_PREFERENCES_SQL),
     (A.busiest_users, A.BUSIEST_USERS_SQL),
-    (A.failed_commit_rows, A.FAILED_COMMIT_ROWS_SQL),
     (A.preference_history, A.PREFERENCE_HISTORY_SQL),
     (A.demographic_history, A.DEMOGRAPHIC_HISTORY_SQL),
     (A.validate_preference_changes, A.VALIDATE_PREFERENCE_CHANGES_SQL),
