@@ -17,6 +17,7 @@ from keyedflow.llm.personal_data import KINDS, find_personal_data, spans_as_text
 from keyedflow.llm.ranked_search import rank_documents
 from keyedflow.llm.shingle_join import link_similar
 from keyedflow.llm.substrings import remove_repeated_strings
+from keyedflow.llm.tokens import read_added_tokens
 from keyedflow.llm.url_filter import judge_urls
 from keyedflow.llm.vector_search import top_products
 
@@ -39,9 +40,14 @@ def default_ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def default_added_tokens() -> dict[str, int]:
+    """The tokens that the same vocabulary holds beside its ranks."""
+    return read_added_tokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in sequences of 2048 ids, with a checksum of each piece's ids."""
-    pieces = pack_documents(_table(spark, folder, "documents"), default_ranks_file(), length=2048, end_id=1)
+    pieces = pack_documents(_table(spark, folder, "documents"), default_ranks_file(), length=2048, end_id=1, added_tokens=default_added_tokens())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -8,7 +8,7 @@ its partition, the second adds the running total of the partitions before it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -23,17 +23,20 @@ _ID_BYTES = 4
 _DOCS_AT_A_TIME = 256
 
 
-def encode_documents(docs: DataFrame, ranks_file: str, end_id: int = 1, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_documents(
+    docs: DataFrame, ranks_file: str, end_id: int = 1, key: str = "doc_id", text: str = "text", added_tokens: Mapping[str, int] | None = None
+) -> DataFrame:
     """One row per document: its key, ids (little-endian unsigned 32-bit, with the end id),
     their number, the partition it was encoded in and its first id's place there.
 
     A NULL text counts as empty, so it holds the end id alone.
     """
     end = end_id.to_bytes(_ID_BYTES, "little")
+    added = tuple((added_tokens or {}).items())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, place = TaskContext.get().partitionId(), 0
-        encoder = text_encoder(ranks_file)
+        encoder = text_encoder(ranks_file, added)
         for batch in batches:
             for at in range(0, batch.num_rows, _DOCS_AT_A_TIME):
                 rows = batch.slice(at, _DOCS_AT_A_TIME)
@@ -47,6 +50,8 @@ def encode_documents(docs: DataFrame, ranks_file: str, end_id: int = 1, key: str
                     [rows.column(0), pa.array(ids, pa.binary()), pa.array(counts, pa.int64()), pa.array([part] * len(ids), pa.int32()), pa.array(places, pa.int64())],
                     names=["key", "ids", "n_ids", "part", "place"],
                 )
+        # The worker may go on to other work.
+        encoder.forget()
 
     schema = T.StructType([
         T.StructField("key", docs.schema[key].dataType),
@@ -58,7 +63,9 @@ def encode_documents(docs: DataFrame, ranks_file: str, end_id: int = 1, key: str
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(encode, schema)
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, length: int = 2048, end_id: int = 1, key: str = "doc_id", text: str = "text") -> DataFrame:
+def pack_documents(
+    docs: DataFrame, ranks_file: str, length: int = 2048, end_id: int = 1, key: str = "doc_id", text: str = "text", added_tokens: Mapping[str, int] | None = None
+) -> DataFrame:
     """Pieces of documents in sequences of ``length`` ids.
 
     Returns per piece the document's key, ``start`` (its ids before the piece),
@@ -66,10 +73,11 @@ def pack_documents(docs: DataFrame, ranks_file: str, length: int = 2048, end_id:
     ``sequence_id`` and ``offset`` in the sequence.  Every id of every document lies in
     one piece; NULL and empty texts give a piece holding the end id; repeated rows are
     packed once each; an empty table gives no rows.  Other columns are ignored.
+    ``added_tokens`` are texts that have an id of their own beside the ranks.
     """
     spark = docs.sparkSession
     folder = new_run_folder(spark, "packing")
-    encode_documents(docs, ranks_file, end_id, key, text).write.option("compression", "zstd").parquet(folder)
+    encode_documents(docs, ranks_file, end_id, key, text, added_tokens).write.option("compression", "zstd").parquet(folder)
     encoded = spark.read.parquet(folder)
 
     totals = encoded.groupBy("part").agg(F.sum("n_ids").alias("total"))

@@ -17,13 +17,27 @@ _BYTE_VALUES = np.random.default_rng(5).integers(1, 2**63, 257, dtype=np.uint64)
 _BASE, _BASE_INVERSE = 0x5851F42D4C957F2D, pow(0x5851F42D4C957F2D, -1, 2**64)
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, size: int) -> np.ndarray:
-    powers = np.full(size + 1, base, np.uint64)
+# Tables and sums are built for so many bytes at a time, so a worker holds little between its tasks.
+_BLOCK = 1 << 16
+
+
+@lru_cache(maxsize=2)
+def _first_powers(base: int) -> np.ndarray:
+    powers = np.full(_BLOCK + 1, base, np.uint64)
     powers[0] = 1
     return np.multiply.accumulate(powers)
 
 
+def _powers(base: int, size: int) -> np.ndarray:
+    """The powers 0 to ``size`` of ``base``, at least."""
+    low = _first_powers(base)
+    if size <= _BLOCK:
+        return low
+    high = np.full(size // _BLOCK + 1, low[_BLOCK], np.uint64)
+    high[0] = 1
+    return np.multiply.outer(np.multiply.accumulate(high), low[:_BLOCK]).ravel()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values over all bits."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -34,15 +48,25 @@ def mix(values: np.ndarray) -> np.ndarray:
 def polynomial_sums(data: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
     """Running sums from which ``range_hashes`` hashes any range of ``data`` (numbers up to 256)."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    size = 1 << int(len(data)).bit_length()
-    np.cumsum((_BYTE_VALUES if values is None else values)[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
+    np.cumsum((_BYTE_VALUES if values is None else values)[data] * _powers(_BASE, len(data))[: len(data)], out=sums[1:])
     return sums
 
 
 def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the content of each range, wherever it lies."""
-    size = 1 << int(len(sums) - 1).bit_length()
-    return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, size)[starts])
+    return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(sums) - 1)[starts])
+
+
+def _hashed_words(data: np.ndarray, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``range_hashes`` of ordered words, with sums over a block of the data at a time."""
+    hashes, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        first = starts[at]
+        after = max(at + 1, int(np.searchsorted(ends, first + _BLOCK, side="right")))
+        sums = polynomial_sums(data[first : ends[after - 1]], values)
+        hashes[at:after] = range_hashes(sums, starts[at:after] - first, ends[at:after] - first)
+        at = after
+    return hashes
 
 
 def word_hashes(texts: list[bytes], ignore: bytes = b"") -> tuple[np.ndarray, ...]:
@@ -65,7 +89,7 @@ def word_hashes(texts: list[bytes], ignore: bytes = b"") -> tuple[np.ndarray, ..
         places = np.append(np.flatnonzero(counted), len(data))
         starts = places[np.searchsorted(places, starts)]
         starts, ends = starts[starts < ends], ends[starts < ends]
-    words = range_hashes(polynomial_sums(np.frombuffer(joined.lower(), np.uint8), values), starts, ends)
+    words = _hashed_words(np.frombuffer(joined.lower(), np.uint8), values, starts, ends)
     offsets = np.cumsum([1, *(len(text) + 1 for text in texts)])
     return data, starts, ends, words, np.searchsorted(starts, offsets)
 
