@@ -32,7 +32,7 @@ from keyedflow.session import new_run_folder
 _RANGE_SHINGLES = 2_000_000
 _BYTES_PER_SHINGLE = 6
 _HASH_BITS = 57
-_SIGNATURES = 6
+_SIGNATURES = 12
 _SKETCH_WORDS = 16
 # A row that is built and shuffled costs about as much as scanning so many entries of a list.
 _ROW_COST = 50
@@ -203,14 +203,17 @@ def _least_hash(shingles: str, seed: int) -> Column:
 def _likely_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Each set with one representative for each of its minimum hashes, where they may link.
 
-    The representative is the set whose shingles are held most widely: of edited copies, the
-    one nearest to what they were copied from, and so the one that most of them link to.
+    For every other hash, the representative is the set whose shingles are held most widely: of
+    edited copies, the one nearest to what they were copied from, and so the one that most of them
+    link to.  For the rest it is any set, a different one each time: copies of copies may all be
+    too far from the first text, but each is near many of the others.
     """
     signature = F.array(*[_least_hash("shingles", seed) for seed in range(_SIGNATURES)])
     spread = F.aggregate("shingles", F.lit(0).cast("long"), lambda total, x: total + F.shiftright(x, _HASH_BITS)) / F.col("size")
     traits = {"set_id": F.col("set_id"), "size": F.col("size"), "shared": F.size("shingles"), "sketch": F.col("sketch")}
     signed = sets.select(*[value.alias(f"a_{name}") for name, value in traits.items()], spread.alias("spread"), F.posexplode(signature).alias("seed", "least"))
-    head = F.max_by(F.struct(*[F.col(f"a_{name}").alias(f"b_{name}") for name in traits]), F.struct("spread", "a_set_id"))
+    place = F.when(F.col("seed") % 2 == 0, F.col("spread")).otherwise(F.xxhash64("a_set_id", "seed").cast("double"))
+    head = F.max_by(F.struct(*[F.col(f"a_{name}").alias(f"b_{name}") for name in traits]), F.struct(place, "a_set_id"))
     heads = signed.groupBy("seed", "least").agg(head.alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").select("seed", "least", "head.*")
     pairs = signed.join(heads, ["seed", "least"]).where((F.col("a_set_id") != F.col("b_set_id")) & _may_link(percent))
     return pairs.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct()
