@@ -44,12 +44,15 @@ APART_WORDS = set(
     consent disqus footer login menu modal nav navbar navigation newsletter notice pagination popup promo
     related replies respond share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
 )
+# Words that never name what holds an article: where any text stands outside, these stay apart, however long.
+OTHERS_WORDS = set("ad ads advert advertisement advertising comment comments disqus replies respond sponsor sponsored".split())
+# Elements that names can set apart.  On a heading or paragraph, "related-work" is what the text is about.
+CONTAINERS = set("div section ul ol dl table center fieldset details figure".split())
+PARAGRAPHS = set("p li dd td blockquote".split())
 # Those that stay apart, however long, where an article stands beside them.
 BESIDE = set("nav header footer aside button select menu dialog".split())
 # Elements that are a part of a longer text, and never all of it.
 PARTS = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr blockquote pre figure figcaption section details".split())
-# Elements that hold the page or its article, whatever their names say.
-NEVER_APART = set("html body main article".split())
 
 
 @dataclass
@@ -58,6 +61,7 @@ class _Element:
     parent: "_Element | None"
     apart: bool
     path: str
+    others: bool = False
     held: int = field(default=0)
 
 
@@ -105,9 +109,11 @@ def _parsed(page: str) -> tuple[list[_Text], list[_Element]]:
                     element = opened.parent
                 opened = opened.parent
             words = {w for groups in _NAMED.findall(found[3]) for w in re.split(r"[^a-z]+", "".join(groups).lower())}
-            header = tag == "header" and "article" not in element.path
-            apart = tag not in NEVER_APART and (tag in APART or header or bool(words & APART_WORDS))
-            element = _Element(tag, element, apart, f"{element.path}/{tag}")
+            others = tag in CONTAINERS | PARAGRAPHS and bool(words & OTHERS_WORDS)
+            named = others or tag in CONTAINERS and bool(words & APART_WORDS)
+            # In an article, a header holds the headline.
+            header = tag == "header" and not _IN_ARTICLE.search(element.path)
+            element = _Element(tag, element, tag in APART or header or named, f"{element.path}/{tag}", others)
             elements.append(element)
     return nodes, elements
 
@@ -144,7 +150,8 @@ def _count_held(elements: list[_Element], content: list[_Text]) -> None:
 
 def _set_apart(elements: list[_Element], worded: list[_Text]) -> None:
     """Spreads ``apart`` to all that lies inside, except from elements that hold most of the content:
-    a name such as ``has-sidebar``, or a form around the page, says nothing about the text in it."""
+    a name such as ``has-sidebar``, or a form around the page, says nothing about the text in it.
+    Comments and adverts may well be most of a page, and are apart wherever other content is."""
     content = [node for node, good in zip(worded, _content(worded)) if good]
     _count_held(elements, content)
     declared: set[int] = set()
@@ -152,8 +159,13 @@ def _set_apart(elements: list[_Element], worded: list[_Text]) -> None:
         if element.apart or id(element.parent) in declared:
             declared.add(id(element))
     article = any(_IN_ARTICLE.search(node.element.path) and id(node.element) not in declared for node in worded)
+    elsewhere: set[int] = set()
+    for element in elements:
+        if element.others or element.tag in BESIDE or id(element.parent) in elsewhere:
+            elsewhere.add(id(element))
+    own_text = any(id(node.element) not in elsewhere for node in content)
     for element in elements[1:]:
-        beside = article and element.tag in BESIDE and not _IN_ARTICLE.search(element.path)
+        beside = element.others and own_text or article and element.tag in BESIDE and not _IN_ARTICLE.search(element.path)
         element.apart = element.parent.apart or (element.apart and (beside or 2 * element.held <= len(content)))
 
 
