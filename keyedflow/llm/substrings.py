@@ -82,6 +82,20 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(runs, f"key {kind}, text_hash int, start int, count int, anchor bigint, content bigint")
 
 
+def _with_repeated_anchor(runs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The runs whose anchor is in ``anchors`` (with its number of runs, ``n``).
+
+    An anchor with over a thousandth of all these runs is dealt to as many tasks as it has
+    thousandths; there are under a thousand such anchors, so they are broadcast.
+    """
+    part = F.lit((anchors.agg(F.sum("n")).first()[0] or 0) / 1000 + 1)
+    shares = F.ceil(F.col("n") / part)
+    hot = anchors.where(F.col("n") > part).select("anchor", shares.alias("shares"))
+    dealt = runs.join(F.broadcast(hot), "anchor", "left").withColumn("share", F.coalesce(F.pmod(F.xxhash64("key", "start"), F.col("shares")), F.lit(0).cast("long")))
+    listed = anchors.select("anchor", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)).alias("share"))
+    return dealt.join(listed, ["anchor", "share"]).select(*runs.columns)
+
+
 def _repeats_in(segments: list[bytes], length: int) -> list[np.ndarray]:
     """For each segment, the starts of its strings that occur again in these segments."""
     text = np.frombuffer(b"\xff".join(segments) + b"\xff", np.uint8).astype(np.uint16) + 1
@@ -164,9 +178,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, max_contents: in
     spark = docs.sparkSession
     texts = docs.select(F.col(key).alias("key"), F.hash(text).alias("text_hash"), F.col(text).alias("text"))
     runs = _runs(texts, length)
-    anchors = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    counts = new_run_folder(spark, "anchor-counts")
+    runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").write.parquet(counts)
     folder = new_run_folder(spark, "repeated-anchors")
-    runs.join(anchors, "anchor").write.parquet(folder)
+    _with_repeated_anchor(runs, spark.read.parquet(counts)).write.parquet(folder)
     repeated = spark.read.parquet(folder)
 
     whole = repeated.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.first("count").alias("count")).where("n > 1")
