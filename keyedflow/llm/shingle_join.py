@@ -16,7 +16,7 @@ Documents with equal shingle sets form a class, and only classes are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ _SIGNATURES = 12
 _SKETCH_WORDS = 16
 # A row that is built and shuffled costs about as much as scanning so many entries of a list.
 _ROW_COST = 50
+# Up to so many first shingles travel with a set, so that a pair is found only once.
+_CARRIED_KEYS = 32
 
 
 def _saved(frame: DataFrame, label: str) -> DataFrame:
@@ -219,21 +221,25 @@ def _likely_pairs(sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct()
 
 
-def _cross_pairs(entries: DataFrame, percent: int) -> DataFrame:
+def _cross_pairs(entries: DataFrame, percent: int, word_of: Callable[[Column], Column]) -> DataFrame:
     """Pairs of sets of different groups that share a ``word`` and may be alike enough.
 
+    Of all words that a pair shares, only ``word_of`` its common ``keys`` yields it, where both
+    sets carry these.
+
     Lists held by one group alone go.  In the others, members of the largest group are
     not compared with each other, however many they are.
     """
     groups = entries.groupBy("word", "group").agg(F.count(F.lit(1)).alias("n"))
     main = groups.groupBy("word").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     listed = entries.join(main.select("word", "main"), "word")
-    side = lambda name: [F.col(c).alias(f"{name}_{c}") for c in ("set_id", "size", "shared", "group", "main", "large", "sketch")]
+    side = lambda name: [F.col(c).alias(f"{name}_{c}") for c in ("set_id", "size", "shared", "group", "main", "large", "sketch", "keys")]
     few = listed.where(F.col("group") != F.col("main")).select("word", *side("a"))
     every = listed.select("word", *side("b"))
     once = (F.col("b_group") == F.col("b_main")) | (F.col("a_set_id") < F.col("b_set_id"))
     wanted = F.col("a_large").isNull() | F.col("a_large") | F.col("b_large")
-    pairs = few.join(every, "word").where((F.col("a_group") != F.col("b_group")) & once & wanted & _may_link(percent))
+    first = F.coalesce(word_of(F.array_intersect("a_keys", "b_keys")) == F.col("word"), F.lit(True))
+    pairs = few.join(every, "word").where((F.col("a_group") != F.col("b_group")) & once & wanted & _may_link(percent) & first)
     return pairs.select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b")).distinct()
 
 
@@ -254,11 +260,15 @@ def _candidates(starts: DataFrame, percent: int) -> DataFrame:
     # Pairs find only partners that share two shingles at least.
     sized = starts.withColumn("large", (_ROW_COST * (F.col("first") + 1) > 2 * scan) | (F.col("needed") < 2))
 
-    scanned = sized.select("set_id", "size", "shared", "group", "sketch", "large", F.explode(F.slice("start", F.lit(1), F.col("first"))).alias("word"))
+    firsts = F.slice("start", F.lit(1), F.col("first"))
+    # Every row of a set carries them, so long ones would grow with the square of the set.
+    carried = lambda keys: F.when(F.size(keys) <= _CARRIED_KEYS, keys).alias("keys")
+    scanned = sized.select("set_id", "size", "shared", "group", "sketch", "large", carried(firsts), F.explode(firsts).alias("word"))
     pairs = F.flatten(F.transform("start", lambda x, i: F.transform(F.slice("start", i + 2, F.size("start")), lambda y: F.xxhash64(x, y))))
     small = sized.where(~F.col("large"))
-    enumerated = small.select("set_id", "size", "shared", "group", "sketch", F.lit(None).cast("boolean").alias("large"), F.explode(pairs).alias("word"))
-    return _cross_pairs(enumerated, percent).union(_cross_pairs(scanned, percent)).distinct()
+    enumerated = small.select("set_id", "size", "shared", "group", "sketch", F.lit(None).cast("boolean").alias("large"), carried(F.col("start")), F.explode(pairs).alias("word"))
+    by_pair = _cross_pairs(enumerated, percent, lambda common: F.xxhash64(F.get(common, F.lit(0)), F.get(common, F.lit(1))))
+    return by_pair.union(_cross_pairs(scanned, percent, lambda common: F.get(common, F.lit(0)))).distinct()
 
 
 def link_similar(docs: DataFrame, percent: int = 75, width: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
