@@ -23,8 +23,10 @@ from keyedflow.plans.profiles import (
     publish_profiles,
     stage_profiles,
 )
+from keyedflow.plans.snapshots import counted_sql
 from keyedflow.session import new_run_folder
 from keyedflow.sources.tables import BucketedTable
+from keyedflow.streaming.counts import KeptCounts, update_counts
 from keyedflow.streaming.incremental import checkpoint_path, deliver_changes, merge_incremental, publish_commits, publish_log
 
 RULES = {
@@ -181,3 +183,23 @@ SELECT x.commit_id, x.userId, x.updatedAt, x.favoriteEsports, x.favoriteArtist,
 FROM preference_changes x JOIN commit_log c ON x.commit_id = c.commit_id
 WHERE c.state = 'completed' AND c.source_table = 'preferences'
 """
+
+
+def keep_game_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per favourite game, brought up to date commit by commit without recounting everyone."""
+    inputs = Inputs(spark, data_dir)
+    folder = new_run_folder(spark, "game-counts")
+    timeline = timeline_of(folder, S.PREFERENCES)
+    publish_source_commits(inputs, S.PREFERENCES, timeline)
+    kept = KeptCounts(f"{folder}/games", S.PREFERENCES, "favoriteEsports")
+    update_counts(spark, kept, timeline, [inputs.path("preference_changes")], max_files_per_trigger=1)
+    return kept.read(spark).withColumnRenamed("favoriteEsports", "game")
+
+
+KEEP_GAME_COUNTS_SQL = f"""
+SELECT favoriteEsports AS game, count(*) AS users
+FROM (
+  SELECT * FROM ({counted_sql("preference_changes", S.PREFERENCES)})
+  QUALIFY row_number() OVER (PARTITION BY userId ORDER BY committed_at DESC, commit_id DESC, updatedAt DESC, favoriteEsports DESC NULLS LAST) = 1
+) WHERE favoriteEsports IS NOT NULL GROUP BY favoriteEsports
+"""

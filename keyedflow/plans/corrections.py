@@ -1,4 +1,4 @@
-"""Jobs that take rows back out: erased users, bad and failed commits, old history.
+"""Jobs that correct stored history: erased users, bad and failed commits, misspelt keys, old commits.
 
 Each first stores the data folder's change rows and commit log in the layout that the
 corrections work on (see ``keyedflow.sources.corrections``), in a fresh folder, and then
@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow import schemas as S
+from keyedflow.functions.columns import normal_key
+from keyedflow.operators.broadcast import broadcast_if_small
 from keyedflow.plans.audits import listed_keys
+from keyedflow.plans.catch_up import RULES
 from keyedflow.plans.inputs import Inputs
-from keyedflow.plans.profiles import stage_profiles
+from keyedflow.plans.profiles import publish_profiles, stage_profiles
 from keyedflow.plans.snapshots import PREF_COLS, counted_sql
 from keyedflow.session import new_run_folder
 from keyedflow.sources.changes import COMMIT_ORDER
-from keyedflow.sources.corrections import erase_from_source, erase_from_table, fold_history, remove_failed_commits, withdraw_commit
+from keyedflow.sources.corrections import erase_from_source, erase_from_table, fold_history, remove_failed_commits, respell_keys, withdraw_commit
 from keyedflow.sources.keyed import KeyedSource, take_over
+from keyedflow.sources.tables import merge_into, replace_keys
 
 SOURCES = (S.PREFERENCES, S.DEMOGRAPHICS)
 
@@ -134,3 +138,52 @@ UNION ALL
 SELECT {', '.join(f'x.{c}' for c in PREF_COLS)} FROM preference_changes x LEFT JOIN commit_log c ON x.commit_id = c.commit_id
 WHERE NOT coalesce(c.state = 'completed' AND c.committed_at <= TIMESTAMPTZ '2024-05-01 00:00:00+00', false)
 """
+
+
+def repair_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring every stored key to its normal form, and the profiles of the users who get rows back up to date."""
+    return repair_keys(Inputs(spark, data_dir), new_run_folder(spark, "repair-keys"))
+
+
+def repair_keys(inputs: Inputs, folder: str) -> DataFrame:
+    """Store the inputs under ``folder`` with their keys in normal form.
+
+    One row per user who had change rows under another spelling: how many, and the commit of
+    their current row in each source now.  A profile that such rows had made under the other
+    spelling goes; key lists keep their NULLs and repeats.
+    """
+    spark = inputs.spark
+    for name, keys in (("user_keys", inputs.user_keys), ("erasure_keys", inputs.erasure_keys)):
+        keys.select(normal_key(S.KEY).alias(S.KEY)).write.parquet(f"{folder}/{name}.parquet")
+    tables = {source: stored_source(inputs, source, folder) for source in SOURCES}
+    preferences, demographics = (respell_keys(spark, table) for table in tables.values())
+    moved = preferences.union(demographics)
+    users = moved.filter(F.col(S.KEY) != "").groupBy(S.KEY).agg(F.sum("rows").alias("moved_rows"))
+
+    profiles = stage_profiles(spark, inputs, folder)
+    replace_keys(spark, profiles, moved.select(F.col("spelling").alias(S.KEY)).distinct())
+    report = users
+    for source, table in tables.items():
+        rows = table.current.read(spark).join(broadcast_if_small(users.select(S.KEY)), S.KEY, "left_semi")
+        merge_into(spark, profiles, rows, *RULES[source])
+        name = "preference_commit_id" if source == S.PREFERENCES else "demographic_commit_id"
+        report = report.join(rows.select(S.KEY, F.col("commit_id").alias(name)), S.KEY, "left")
+    publish_profiles(spark, profiles)
+    return report
+
+
+_NORMAL = "lower(trim(userId, ' ' || chr(9) || chr(10) || chr(13)))"
+_CURRENT_COMMIT = """(
+  SELECT x.commit_id FROM stored x JOIN commit_log c ON x.commit_id = c.commit_id AND x.source = c.source_table
+  WHERE x.normal = m.userId AND c.state = 'completed' AND x.updatedAt IS NOT NULL AND x.source = '{}'
+  ORDER BY c.committed_at DESC, x.commit_id DESC LIMIT 1)"""
+
+REPAIR_USER_KEYS_SQL = f"""
+WITH stored AS (
+  SELECT 'preferences' AS source, userId, {_NORMAL} AS normal, commit_id, updatedAt FROM preference_changes
+  UNION ALL SELECT 'demographics', userId, {_NORMAL}, commit_id, updatedAt FROM demographic_changes
+), m AS (SELECT normal AS userId, count(*) AS moved_rows FROM stored WHERE normal <> userId AND normal <> '' GROUP BY normal)
+SELECT userId, moved_rows, {_CURRENT_COMMIT.format('preferences')} AS preference_commit_id,
+       {_CURRENT_COMMIT.format('demographics')} AS demographic_commit_id
+FROM m
+"""

@@ -1,4 +1,4 @@
-"""Taking rows back out of a keyed source table: failed and bad commits, erased keys, old history.
+"""Correcting what a keyed source table has stored: failed and bad commits, erased and misspelt keys, old history.
 
 The table's change rows are partitioned by commit and its current rows by bucket, and each
 correction rewrites only the partitions that hold affected rows.  What a correction still
@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow import schemas as S
+from keyedflow.functions.columns import normal_key
 from keyedflow.operators.broadcast import broadcast_if_small
 from keyedflow.operators.latest import latest_per_key
-from keyedflow.session import exists
-from keyedflow.sources.changes import COMMIT_ORDER, counted_changes, snapshot_of
+from keyedflow.session import exists, new_run_folder
+from keyedflow.sources.changes import COMMIT_ORDER, counted_changes, snapshot_of, source_snapshot
 from keyedflow.sources.keyed import KeyedSource
 from keyedflow.sources.tables import BucketedTable, replace_keys, write_buckets, write_partitions
 from keyedflow.streaming.incremental import publish_commits
@@ -179,3 +180,26 @@ def erase_from_source(spark: SparkSession, table: KeyedSource, keys: DataFrame)
     write_partitions(table.changes, COMMIT, rows.filter(F.col(COMMIT).isin(touched)).join(side, S.KEY, "left_anti").select(*rows.columns), touched)
     erase_from_table(spark, table.current, keys)
     return removed
+
+
+def respell_keys(spark: SparkSession, table: KeyedSource) -> DataFrame:
+    """Give rows stored under a misspelt key to the key's normal form, whatever their commit.
+
+    Returns each ``spelling`` that was replaced, its normal form as the key, and the ``rows`` it
+    had.  Only commits and buckets that hold such rows are rewritten, the current rows first: a
+    run that was interrupted can be repeated, and then reports what was left.
+    """
+    stored = table.all_changes(spark)
+    misspelt = stored.filter(normal_key(S.KEY) != F.col(S.KEY))
+    report = new_run_folder(spark, "replaced-spellings")
+    spellings = misspelt.groupBy(F.col(S.KEY).alias("spelling")).agg(F.count(F.lit(1)).alias("rows"))
+    spellings.select("spelling", normal_key("spelling").alias(S.KEY), "rows").write.parquet(report)
+    found = spark.read.parquet(report)
+
+    respelt = stored.withColumn(S.KEY, normal_key(S.KEY))
+    users = found.select(S.KEY).distinct()
+    theirs = respelt.join(broadcast_if_small(users), S.KEY, "left_semi").select(*stored.columns)
+    replace_keys(spark, table.current, users.union(found.select("spelling")).distinct(), source_snapshot(theirs, table.all_commits(spark), table.source))
+    touched = [row[0] for row in misspelt.select(COMMIT).distinct().collect()]
+    write_partitions(table.changes, COMMIT, respelt.filter(F.col(COMMIT).isin(touched)), touched)
+    return found

@@ -9,6 +9,7 @@ import pytest
 from keyedflow import schemas as S
 from keyedflow.plans import corrections as C
 from keyedflow.plans.inputs import Inputs
+from keyedflow.plans.profiles import profile_table
 from keyedflow.plans.snapshots import changes_between
 from keyedflow.session import new_run_folder
 from keyedflow.sources import corrections
@@ -23,6 +24,7 @@ JOBS = [
     (C.failed_commit_rows, C.FAILED_COMMIT_ROWS_SQL),
     (C.withdraw_preference_commit, C.WITHDRAW_PREFERENCE_COMMIT_SQL),
     (C.compact_preference_history, C.COMPACT_PREFERENCE_HISTORY_SQL),
+    (C.repair_user_keys, C.REPAIR_USER_KEYS_SQL),
 ]
 
 
@@ -135,3 +137,37 @@ def test_folding_without_old_commits_changes_nothing(spark, folder):
     table = stored(spark, folder)
     assert corrections.fold_history(spark, table, day(1)) is None
     assert table.all_changes(spark).count() == 9 and table.all_commits(spark).count() == 4
+
+
+@pytest.fixture
+def misspelt(spark) -> str:
+    """Made-up users: "a" in three spellings, one of them only in a failed commit, and one with a blank key."""
+    p, d = S.PREFERENCES, S.DEMOGRAPHICS
+    commits = [(1, p, 10, "completed"), (2, d, 11, "completed"), (3, p, 12, "completed"), (4, p, 13, "rolledback")]
+    game = lambda commit, key, value, at=5: {"commit_id": commit, "userId": key, "at": at, "favoriteEsports": value}
+    changes = {
+        p: [game(1, "a", "Chess"), game(1, "b", "Go"), game(3, " A", "Judo", at=4), game(3, " A", "Judo", at=4), game(3, None, "Golf"), game(3, "\t", "Golf"), game(4, "a\n", "Polo"), game(4, "C", "Polo")],
+        d: [{"commit_id": 2, "userId": "A", "at": 6, "name": "Ana"}],
+    }
+    return write_folder(spark, commits, changes, [("a", 1, None, ("Chess",)), (" A", 1, None, ("Judo",)), ("b", 1, None, ("Go",))], erased=["B ", None, "b"], listed=["a", "A", None, ""])
+
+
+def test_misspelt_keys_go_back_to_their_users(spark, misspelt):
+    run = new_run_folder(spark, "repaired")
+    assert {tuple(r) for r in C.repair_keys(Inputs(spark, misspelt), run).collect()} == {("a", 4, 3, 2), ("c", 1, None, None)}
+    profiles = {r.userId: (r.info and r.info.name, r.persona and r.persona.favoriteEsports) for r in profile_table(run).read(spark).collect()}
+    assert profiles == {"a": ("Ana", "Judo"), "b": (None, "Go")}
+    listed = lambda name: sorted(r.userId or "-" for r in spark.read.parquet(f"{run}/{name}.parquet").fillna("-").collect())
+    assert listed("erasure_keys") == ["-", "b", "b"] and listed("user_keys") == ["-", "-", "a", "a"]
+
+
+def test_repairing_keys_again_changes_nothing(spark, misspelt):
+    table = C.stored_source(Inputs(spark, misspelt), S.PREFERENCES, new_run_folder(spark, "repaired"))
+    before = files(table.changes)
+    assert {(r.spelling, r.userId, r.rows) for r in corrections.respell_keys(spark, table).collect()} == {(" A", "a", 2), ("\t", "", 1), ("a\n", "a", 1), ("C", "c", 1)}
+    assert games(table.current.read(spark)) == games(snapshot(spark, table)) == {("a", "Judo"), ("b", "Go"), ("", "Golf")}
+    assert table.all_changes(spark).count() == 8
+    after = files(table.changes), files(table.current.path)
+    assert after[0]["commit_id=1"] == before["commit_id=1"]
+    assert corrections.respell_keys(spark, table).count() == 0
+    assert (files(table.changes), files(table.current.path)) == after
