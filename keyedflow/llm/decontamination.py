@@ -29,8 +29,8 @@ UNITS = """
     second seconds minute minutes hour hours day days week weeks month months year years
     cent cents dollar dollars euro euros usd eur percent degree degrees
 """
-# Words in a row that show a copy, and the fewest words of a question that is looked for as a whole.
-PASSAGE, SHORTEST = 13, 3
+# Words in a row that show a copy.
+PASSAGE = 13
 _NUMBER, _NAME, _UNIT = (np.uint64(code) for code in (1, 2, 3))
 _SENTENCE_END = np.zeros(256, bool)
 _SENTENCE_END[list(b".!?:")] = True
@@ -68,7 +68,9 @@ def _among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
 
 
-def template_windows(rows: DataFrame, key: str, text: str, width: int, wanted: np.ndarray | None = None, lengths: list[int] | None = None) -> DataFrame:
+def template_windows(
+    rows: DataFrame, key: str, text: str, width: int, wanted: np.ndarray | None = None, lengths: list[int] | None = None, shortest: int = 1
+) -> DataFrame:
     """Per window of ``width`` template words: ``key``, ``place``, ``window`` (a hash) and ``slots``
     (the values behind its placeholders, 0 for plain words); ``length`` is 0.
 
@@ -76,7 +78,8 @@ def template_windows(rows: DataFrame, key: str, text: str, width: int, wanted: n
     so are windows not in ``wanted``, if given.
 
     Passages of plain words follow, with their ``length`` and without ``slots``: of the given
-    ``lengths``, or else of ``PASSAGE`` words, or of the whole text if that is shorter.
+    ``lengths``, or else of ``PASSAGE`` words, or of the whole text if that is shorter and has
+    ``shortest`` words at least.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +115,7 @@ def template_windows(rows: DataFrame, key: str, text: str, width: int, wanted: n
                     slots = np.where(replaced, values, np.uint64(0)).view(np.int64)[places[:, None] + np.arange(width)]
                     listed = pa.ListArray.from_arrays(pa.array(np.arange(len(places) + 1) * width, pa.int32()), pa.array(slots.ravel(), pa.int64()))
                     yield found(places, hashes, listed, 0)
-                for length in range(SHORTEST, PASSAGE + 1) if lengths is None else lengths:
+                for length in range(shortest, PASSAGE + 1) if lengths is None else lengths:
                     if len(values) < length:
                         continue
                     # Inverted, so that they differ from windows without placeholders.
@@ -136,6 +139,7 @@ def find_contaminated(
     item_key: str = "item_id",
     item_text: str = "text",
     block: int = 4_000_000,
+    shortest: int = 3,
 ) -> DataFrame:
     """One row per document and benchmark item found in it.
 
@@ -146,13 +150,14 @@ def find_contaminated(
 
     The documents are read once for every ``block`` windows of the benchmark, whose hashes
     go to all tasks.  NULL, empty and short texts hold nothing; items with fewer than
-    ``SHORTEST`` words match nothing, as they stand in texts of any sort.  Repeated documents give one row for each pair of keys, as
+    ``shortest`` words match nothing, as by default one or two words stand in texts of any sort.
+    Repeated documents give one row for each pair of keys, as
     do repeated items, and rows without a key are reported under NULL.  With either
     table empty there are no rows.
     """
     spark = docs.sparkSession
     folder = new_run_folder(spark, "benchmark-windows")
-    template_windows(benchmark, item_key, item_text, width).select(
+    template_windows(benchmark, item_key, item_text, width, shortest=shortest).select(
         F.col("key").alias("item"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"), "length"
     ).write.parquet(folder)
     items = spark.read.parquet(folder)
@@ -162,7 +167,7 @@ def find_contaminated(
     blocks = -(-items.count() // block) or 1
     for number in range(blocks):
         part = items.where(F.pmod("window", F.lit(blocks)) == number).select("window").distinct()
-        wanted = np.sort(np.array([row[0] for row in part.collect()], np.int64))
+        wanted = np.sort(part.toArrow().column(0).to_numpy())
         if len(wanted) or found is None:
             matches = template_windows(docs if len(wanted) else docs.limit(0), key, text, width, wanted, lengths)
             found = matches if found is None else found.union(matches)
