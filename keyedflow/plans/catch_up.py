@@ -34,8 +34,10 @@ RULES = {
     S.DEMOGRAPHICS: (NAME_UPDATE, NAME_INSERT),
 }
 
-# A first catch-up merges so many commits at a time, so that a batch stays far smaller than the history.
+# A first catch-up merges at least so many commits at a time, and takes at most so many batches:
+# each may rewrite the whole target, so their number must not grow with the history.
 COMMITS_PER_BATCH = 20
+MOST_BATCHES = 6
 
 # Default cut of the resumed run: commits completed up to this instant go to the
 # first run, the rest to the second.
@@ -66,7 +68,7 @@ def publish_source_commits(
         log = log.filter(F.coalesce(F.col("committed_at") <= F.lit(until), F.lit(False)))
     if after is not None:
         log = log.filter(~F.coalesce(F.col("committed_at") <= F.lit(after), F.lit(False)))
-    if not publish_log(log, timeline, COMMITS_PER_BATCH):
+    if not publish_log(log, timeline, COMMITS_PER_BATCH, MOST_BATCHES):
         publish_commits(log, timeline)
 
 

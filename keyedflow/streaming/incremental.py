@@ -51,19 +51,22 @@ def publish_commits(commits: DataFrame, timeline: str) -> None:
     commits.select(*S.column_names(S.COMMIT_LOG)).coalesce(1).write.mode("append").parquet(timeline)
 
 
-def publish_log(log: DataFrame, timeline: str, commits_per_file: int) -> int:
+def publish_log(log: DataFrame, timeline: str, commits_per_file: int, most_files: int) -> int:
     """Append a whole commit log to a timeline as several files, in the order of the commits.
 
-    A stream that takes a file at a time then catches up in batches of bounded size.  Files
-    are written one after the other, as a stream orders them by their time.  Records of
-    commits that never completed come first; returns the number of files.
+    A stream that takes a file at a time then catches up in several batches.  Every batch may
+    rewrite the whole target, so a longer log gets larger files instead of more than
+    ``most_files``.  Files are written one after the other, as a stream orders them by their
+    time.  Records of commits that never completed come first; returns the number of files.
     """
     place = F.row_number().over(Window.orderBy(F.col("committed_at").asc_nulls_first(), "commit_id"))
-    numbered = log.withColumn("file", F.floor((place - 1) / commits_per_file)).persist()
+    numbered = log.withColumn("place", place - 1).persist()
     try:
-        files = -(-numbered.count() // commits_per_file)
+        commits = numbered.count()
+        size = max(commits_per_file, -(-commits // most_files))
+        files = -(-commits // size)
         for file in range(files):
-            publish_commits(numbered.filter(F.col("file") == file), timeline)
+            publish_commits(numbered.filter(F.floor(F.col("place") / size) == file), timeline)
         return files
     finally:
         numbered.unpersist()

@@ -8,6 +8,7 @@ from keyedflow.plans import catch_up as C
 from keyedflow.plans import profiles as P
 
 from duck_compare import assert_same, duck_for
+from made_up_tables import write_folder
 
 CASES = [
     (P.refresh_profiles, P.REFRESH_PROFILES_SQL),
@@ -83,3 +84,18 @@ def test_first_catch_up_takes_several_batches_in_commit_order(spark, sf001, monk
     assert C.catch_up(spark, inputs, folder, table, "preferences") == list(range(-(-commits // 4)))
     assert commits > 8
     assert_same(table.read(spark), duck_for(sf001), P.REFRESH_PROFILES_SQL)
+
+
+def _many_commits(spark) -> str:
+    """Made-up users, one in each of 14 commits of both sources."""
+    rows = lambda first, **more: [{"commit_id": first + n, "userId": f"u{n}", "at": n, **more} for n in range(1, 15)]
+    changes = {"preferences": rows(0, favoriteEsports="chess"), "demographics": rows(100, name="A")}
+    commits = [(first + n, source, n + 1, "completed") for first, source in ((0, "preferences"), (100, "demographics")) for n in range(1, 15)]
+    return write_folder(spark, commits, changes)
+
+
+@pytest.mark.parametrize("job, runs", [("catch_up_batch_ids", 2)])
+def test_batches_of_a_catch_up_do_not_grow_with_the_log(spark, monkeypatch, capsys, job, runs):
+    monkeypatch.setattr(C, "COMMITS_PER_BATCH", 1)
+    getattr(C, job)(spark, _many_commits(spark)).count()
+    assert 0 < capsys.readouterr().out.count("Batch id:") <= runs * C.MOST_BATCHES
