@@ -150,23 +150,22 @@ def _apart(spans: Column) -> Column:
     return F.aggregate(spans, none, lambda kept, x: F.when((F.size(kept) == 0) | free(kept, x), F.concat(kept, F.array(x))).otherwise(kept))
 
 
-def train_judge(candidates: DataFrame, sample: int, precision: float) -> tuple[GBTClassificationModel | None, float]:
+def train_judge(candidates: DataFrame, precision: float) -> tuple[GBTClassificationModel | None, float]:
     """Boosted trees and the least score at which ``precision`` of held-out candidates are confirmed.
 
-    Learns from at most ``sample`` candidates, picked by a hash of their text.
+    Learns from three quarters of all candidates, dealt by a hash of their text, and sets the score on the others.
     """
     spark = candidates.sparkSession
-    total = candidates.count()
-    share = F.pmod(F.xxhash64("found", "before"), F.lit(1 << 20)) < (1 << 20) * min(1.0, 0.9 * sample / max(total, 1))
-    folder = new_run_folder(spark, "candidate-sample")
-    candidates.where(share).limit(sample).write.parquet(folder)
-    picked = _features(spark.read.parquet(folder).withColumn("label", F.col("confirmed").cast("double"))).coalesce(1)
+    folder = new_run_folder(spark, "candidate-features")
     kept_out = F.pmod(F.xxhash64("found"), F.lit(4)) == 0
-    if picked.groupBy(kept_out).agg(F.countDistinct("label").alias("n")).where("n = 2").count() < 2:
+    described = _features(candidates.withColumn("label", F.col("confirmed").cast("double")))
+    described.select("label", "features", kept_out.alias("kept_out")).write.parquet(folder)
+    described, kept_out = spark.read.parquet(folder), F.col("kept_out")
+    if described.groupBy(kept_out).agg(F.countDistinct("label").alias("n")).where("n = 2").count() < 2:
         return None, 1.0
-    judge = GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, seed=0, cacheNodeIds=False).fit(picked.where(~kept_out).select("features", "label"))
+    judge = GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, seed=0, cacheNodeIds=False).fit(described.where(~kept_out).select("features", "label"))
     score = F.floor(vector_to_array("probability")[1] * 50) / 50
-    levels = judge.transform(picked.where(kept_out)).groupBy(score.alias("score")).agg(F.sum("label").alias("right"), F.count("label").alias("all")).collect()
+    levels = judge.transform(described.where(kept_out)).groupBy(score.alias("score")).agg(F.sum("label").alias("right"), F.count("label").alias("all")).collect()
     right = seen = 0
     threshold = 1.0
     for level in sorted(levels, key=lambda x: -x["score"]):
@@ -176,7 +175,7 @@ def train_judge(candidates: DataFrame, sample: int, precision: float) -> tuple[G
     return judge, threshold
 
 
-def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = 20_000, precision: float = 0.95) -> DataFrame:
+def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", precision: float = 0.95) -> DataFrame:
     """One row per document: ``key``, ``base`` and ``spans``, arrays of (start, kind, end).
 
     ``base`` holds the matches of the strict patterns, ``spans`` these and the accepted
@@ -202,7 +201,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     candidates = searched.select("row", "base", F.inline("loose")).withColumns(
         {"confirmed": _confirmed() & ~other, "known": F.exists("base", overlaps)}
     ).drop("base")
-    judge, threshold = train_judge(candidates.drop("row", "known"), sample, precision)
+    judge, threshold = train_judge(candidates.drop("row", "known"), precision)
     chosen = candidates.where(F.col("confirmed") & ~F.col("known"))
     if judge is not None:
         judged = judge.transform(_features(chosen.withColumn("of", F.col("kind"))))

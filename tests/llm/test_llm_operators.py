@@ -13,6 +13,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -321,3 +322,14 @@ def test_language(spark):
     asked = spark.createDataFrame([("der garten und das haus", "de"), (None, "und"), ("12 + 3!", "und"), ("avec la maison", "fr")], "text string, want string")
     assert all(r.lang_pred == r.want and 0 <= r.score <= 1 for r in identify_language(asked, model).collect())
     assert identify_language(asked, train_language_model(asked.withColumn("lang", F.lit(None).cast("string")))).where("lang_pred != 'und'").count() == 0
+
+
+def test_personal_data_is_judged_by_all_candidates(spark, monkeypatch):
+    """30,000 made-up numbers, half of them phone numbers."""
+    learned = []
+    fit = GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, rows: (learned.append(rows.count()), fit(self, rows))[1])
+    number = "concat(if(i % 2 = 0, '0301', '91'), lpad(id * 100 + i, 7, '5'))"
+    docs = spark.range(300).selectExpr("id AS doc_id", f"array_join(transform(sequence(1, 100), i -> {number}), '; ') AS text")
+    assert sum(len(r.spans) for r in find_personal_data(docs).collect()) == 15_000
+    assert 20_000 < learned[0] < 25_000
