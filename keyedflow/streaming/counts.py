@@ -68,20 +68,21 @@ def _finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def _moves(kept: KeptCounts, commits: DataFrame, change_paths: Sequence[str]) -> DataFrame:
-    """Users whose current row comes from these commits now, with the value that they had before."""
+def _write_moves(kept: KeptCounts, commits: DataFrame, change_paths: Sequence[str], folder: str) -> None:
+    """Store the users whose current row comes from these commits now, with the value that they had before."""
     spark, table = commits.sparkSession, kept.current
     rows = batch_changes(spark, commits, kept.source, change_paths)
     counted = rows.filter(F.col(S.KEY).isNotNull() & F.col(S.ORDER).isNotNull())
     columns = S.column_names(table.schema)
     # Of tied rows the greatest value counts.
-    latest = latest_per_key(counted, S.KEY, [*COMMIT_ORDER, S.ORDER], keep=[name for name in columns if name != S.KEY])
+    latest = latest_per_key(counted, S.KEY, [*COMMIT_ORDER, S.ORDER], keep=[name for name in columns if name != S.KEY]).persist()
     place = F.struct(*COMMIT_ORDER, S.ORDER, kept.value)
     # The stored rows are reduced to the batch's users before anything is shuffled.
     stored = table.read(spark, touched_buckets(table, latest)).join(broadcast_if_small(latest.select(S.KEY)), S.KEY, "left_semi")
     known = stored.select(S.KEY, place.alias(_BEFORE))
     moved = latest.join(known, S.KEY, "left").filter(F.col(_BEFORE).isNull() | (place > F.col(_BEFORE)))
-    return moved.select(*columns, F.col(_BEFORE)[kept.value].alias(_BEFORE))
+    moved.select(*columns, F.col(_BEFORE)[kept.value].alias(_BEFORE)).write.mode("overwrite").parquet(folder)
+    latest.unpersist()
 
 
 def count_batch(kept: KeptCounts, commits: DataFrame, batch_id: int, change_paths: Sequence[str]) -> None:
@@ -94,7 +95,7 @@ def count_batch(kept: KeptCounts, commits: DataFrame, batch_id: int, change_path
     ensure_table(spark, table)
     folder = f"{kept.root}/moves/batch_id={batch_id}"
     if not _finished(spark, folder):
-        _moves(kept, commits, change_paths).write.mode("overwrite").parquet(folder)
+        _write_moves(kept, commits, change_paths, folder)
     moved = spark.read.parquet(folder)
     upsert_into(spark, table, moved.drop(_BEFORE))
 

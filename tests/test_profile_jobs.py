@@ -99,3 +99,12 @@ def test_batches_of_a_catch_up_do_not_grow_with_the_log(spark, monkeypatch, caps
     monkeypatch.setattr(C, "COMMITS_PER_BATCH", 1)
     getattr(C, job)(spark, _many_commits(spark)).count()
     assert 0 < capsys.readouterr().out.count("Batch id:") <= runs * C.MOST_BATCHES
+
+
+def test_batches_of_kept_counts_do_not_grow_with_the_log(spark, monkeypatch):
+    ids = []
+    update = C.update_counts
+    monkeypatch.setattr(C, "COMMITS_PER_BATCH", 1)
+    monkeypatch.setattr(C, "update_counts", lambda *args, **kw: ids.extend(update(*args, **kw)))
+    assert [tuple(row) for row in C.keep_game_counts(spark, _many_commits(spark)).collect()] == [("chess", 14)]
+    assert 0 < len(ids) <= C.MOST_BATCHES
