@@ -177,7 +177,7 @@ def erase_from_source(spark: SparkSession, table: KeyedSource, keys: DataFrame)
     removed = _removed(rows, _held(rows, keys))
     side = broadcast_if_small(keys)
     touched = [row[0] for row in rows.join(side, S.KEY, "left_semi").select(COMMIT).distinct().collect()]
-    write_partitions(table.changes, COMMIT, rows.filter(F.col(COMMIT).isin(touched)).join(side, S.KEY, "left_anti").select(*rows.columns), touched)
+    write_partitions(table.changes, COMMIT, rows.filter(F.col(COMMIT).isin(touched)).join(side, S.KEY, "left_anti").select(*rows.columns), touched, in_place=True)
     erase_from_table(spark, table.current, keys)
     return removed
 

@@ -88,17 +88,19 @@ def write_buckets(table: BucketedTable, rows: DataFrame) -> None:
     )
 
 
-def write_partitions(path: str, column: str, rows: DataFrame, values: Iterable[int]) -> None:
+def write_partitions(path: str, column: str, rows: DataFrame, values: Iterable[int], in_place: bool = False) -> None:
     """Give the listed partitions of a folder exactly ``rows``; all others keep their files.
 
     A dynamic overwrite leaves a partition alone for which there are no rows, so those
     that should become empty are overwritten one by one, several at a time.  ``rows`` may
-    be read from the partitions themselves.
+    be read from the partitions themselves; when all of them are, and still lie in the
+    partition that they came from, ``in_place`` writes them without a shuffle.
     """
     values = sorted(set(values))
     filled = {row[0] for row in rows.select(column).distinct().collect()}
     if filled:
-        out = rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        dealt = rows if in_place else rows.hint("rebalance", column)
+        out = dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         out.partitionBy(column).parquet(path)
     nothing = rows.sparkSession.createDataFrame([], rows.drop(column).schema)
     empty = lambda value: nothing.write.mode("overwrite").parquet(f"{path}/{column}={value}")
@@ -118,7 +120,7 @@ def replace_keys(spark: SparkSession, table: BucketedTable, keys: DataFrame, row
     left = table.read(spark, touched).join(broadcast_if_small(keys.select(table.key)), table.key, "left_anti")
     if rows is not None:
         left = left.unionByName(conform(rows, table.schema))
-    write_partitions(table.path, BUCKET, table.with_bucket(conform(left, table.schema)), touched)
+    write_partitions(table.path, BUCKET, table.with_bucket(conform(left, table.schema)), touched, in_place=rows is None)
     return touched
 
 

@@ -171,3 +171,23 @@ def test_repairing_keys_again_changes_nothing(spark, misspelt):
     assert after[0]["commit_id=1"] == before["commit_id=1"]
     assert corrections.respell_keys(spark, table).count() == 0
     assert (files(table.changes), files(table.current.path)) == after
+
+
+def _erase(spark, table):
+    corrections.erase_from_source(spark, table, spark.createDataFrame([("a",), (" B",)], "userId string"))
+
+
+@pytest.mark.parametrize("correct, left, dealt_by", [
+    (_erase, ["b", "b"], []),
+])
+def test_change_rows_are_corrected_without_a_shuffle(spark, monkeypatch, correct, left, dealt_by):
+    """Rows that stay in their commit need no dealing by commit."""
+    rows = [{"commit_id": c, "userId": user, "favoriteEsports": "chess", "at": c} for c in (1, 2) for user in ("a", "b", " B")]
+    path = write_folder(spark, [(c, "preferences", c, "completed") for c in (1, 2)], {"preferences": rows})
+    table = C.stored_source(Inputs(spark, path), "preferences", new_run_folder(spark, "made-up"))
+    frame, columns = type(spark.range(1)), []
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda self, name, *on: (columns.extend(on), hint(self, name, *on))[1])
+    correct(spark, table)
+    assert columns == dealt_by
+    assert sorted(row.userId for row in table.all_changes(spark).collect()) == left
