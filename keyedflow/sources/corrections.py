@@ -201,5 +201,5 @@ def respell_keys(spark: SparkSession, table: KeyedSource) -> DataFrame:
     theirs = respelt.join(broadcast_if_small(users), S.KEY, "left_semi").select(*stored.columns)
     replace_keys(spark, table.current, users.union(found.select("spelling")).distinct(), source_snapshot(theirs, table.all_commits(spark), table.source))
     touched = [row[0] for row in misspelt.select(COMMIT).distinct().collect()]
-    write_partitions(table.changes, COMMIT, respelt.filter(F.col(COMMIT).isin(touched)), touched)
+    write_partitions(table.changes, COMMIT, respelt.filter(F.col(COMMIT).isin(touched)), touched, in_place=True)
     return found

@@ -179,6 +179,7 @@ def _erase(spark, table):
 
 @pytest.mark.parametrize("correct, left, dealt_by", [
     (_erase, ["b", "b"], []),
+    (corrections.respell_keys, ["a", "a", "b", "b", "b", "b"], ["key_bucket"]),
 ])
 def test_change_rows_are_corrected_without_a_shuffle(spark, monkeypatch, correct, left, dealt_by):
     """Rows that stay in their commit need no dealing by commit."""
