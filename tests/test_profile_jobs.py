@@ -6,6 +6,8 @@ import pytest
 
 from keyedflow.plans import catch_up as C
 from keyedflow.plans import profiles as P
+from keyedflow.plans.inputs import Inputs
+from keyedflow.session import new_run_folder
 
 from duck_compare import assert_same, duck_for
 from made_up_tables import write_folder
@@ -108,3 +110,12 @@ def test_batches_of_kept_counts_do_not_grow_with_the_log(spark, monkeypatch):
     monkeypatch.setattr(C, "update_counts", lambda *args, **kw: ids.extend(update(*args, **kw)))
     assert [tuple(row) for row in C.keep_game_counts(spark, _many_commits(spark)).collect()] == [("chess", 14)]
     assert 0 < len(ids) <= C.MOST_BATCHES
+
+
+def test_a_long_demographics_log_is_published_in_few_files(spark, monkeypatch):
+    monkeypatch.setattr(C, "COMMITS_PER_BATCH", 1)
+    timeline = new_run_folder(spark, "made-up-log")
+    C.publish_source_commits(Inputs(spark, _many_commits(spark)), "demographics", timeline)
+    published = spark.read.parquet(timeline)
+    assert published.count() == 14
+    assert len(published.inputFiles()) <= C.MOST_BATCHES
