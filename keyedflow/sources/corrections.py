@@ -21,7 +21,7 @@ from keyedflow.operators.latest import latest_per_key
 from keyedflow.session import exists, new_run_folder
 from keyedflow.sources.changes import COMMIT_ORDER, counted_changes, snapshot_of, source_snapshot
 from keyedflow.sources.keyed import KeyedSource
-from keyedflow.sources.tables import BucketedTable, replace_keys, write_buckets, write_partitions
+from keyedflow.sources.tables import BucketedTable, empty_partitions, fill_partitions, replace_keys, write_buckets, write_partitions
 from keyedflow.streaming.incremental import publish_commits
 
 COMMIT = "commit_id"
@@ -38,7 +38,7 @@ class Removed:
 
 def empty_commits(spark: SparkSession, table: KeyedSource, commit_ids: list[int]) -> None:
     """Remove all stored rows of the given commits."""
-    write_partitions(table.changes, COMMIT, spark.createDataFrame([], table.schema), commit_ids)
+    empty_partitions(spark, table.changes, COMMIT, commit_ids)
 
 
 def _record_as(commits: DataFrame, state: str, table: KeyedSource) -> None:
@@ -115,21 +115,22 @@ def fold_history(spark: SparkSession, table: KeyedSource, until: dt.datetime) ->
     """
     log = table.all_commits(spark)
     old = log.filter((F.col("source_table") == table.source) & (F.col("state") == S.COMPLETED) & (F.col("committed_at") <= F.lit(until)))
-    ids = [row[0] for row in old.select(COMMIT).collect()]
     stored = table.all_changes(spark)
     counted = counted_changes(stored, old, table.source)
     last = counted.agg(F.max(F.struct(*COMMIT_ORDER))).first()[0]
     base = None if last is None else last[COMMIT]
-    if ids != [base] or _needs_folding(stored.filter(F.col(COMMIT) == base)):
-        folded = [commit_id for commit_id in ids if commit_id != base]
+    folded = old if base is None else old.filter(F.col(COMMIT) != base)
+    others = folded.count()
+    if others or base is not None and _needs_folding(stored.filter(F.col(COMMIT) == base)):
         if base is not None:
             rows = snapshot_of(counted, stored.columns).withColumn(COMMIT, F.lit(base).cast("long"))
-            write_partitions(table.changes, COMMIT, rows, [base])
+            fill_partitions(table.changes, COMMIT, rows)
             if exists(spark, table.current.path):
-                renamed = F.when(F.col(COMMIT).isin(folded), F.lit(base)).otherwise(F.col(COMMIT))
-                write_buckets(table.current, table.current.read(spark).withColumn(COMMIT, renamed))
-        if folded:
-            _record_as(old.filter(F.col(COMMIT).isin(folded)), S.FOLDED, table)
+                gone = broadcast_if_small(folded.select(COMMIT, F.lit(base).cast("long").alias("base")))
+                current = table.current.read(spark).join(gone, COMMIT, "left")
+                write_buckets(table.current, current.withColumn(COMMIT, F.coalesce("base", COMMIT)))
+        if others:
+            _record_as(folded, S.FOLDED, table)
     # Rows of folded commits, those of an interrupted run included.
     folded = table.commit_records(spark).filter(F.col("state") == S.FOLDED).select(COMMIT)
     held = table.all_changes(spark).join(broadcast_if_small(folded), COMMIT, "left_semi").select(COMMIT).distinct()

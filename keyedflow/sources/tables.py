@@ -15,7 +15,6 @@ rebuilt after a half-finished write (see ``recover``).
 from __future__ import annotations
 
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,24 +87,38 @@ def write_buckets(table: BucketedTable, rows: DataFrame) -> None:
     )
 
 
+def fill_partitions(path: str, column: str, rows: DataFrame, in_place: bool = False) -> None:
+    """Give the partitions of a folder that ``rows`` lie in exactly these rows; others keep their files.
+
+    ``rows`` may be read from the partitions themselves; when all of them are, and still
+    lie in the partition that they came from, ``in_place`` writes them without a shuffle.
+    """
+    dealt = rows if in_place else rows.hint("rebalance", column)
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
+def empty_partitions(spark: SparkSession, path: str, column: str, values: Iterable[int]) -> None:
+    """Remove all rows of the listed partitions of a folder, in one write however many they are.
+
+    A dynamic overwrite leaves a partition alone for which there are no rows, so each gets
+    a file with one mark instead, under a name with a leading underscore: readers pass over it.
+    """
+    marks = [(value, "emptied") for value in sorted(set(values))]
+    if marks:
+        out = spark.createDataFrame(marks, f"{column} long, mark string").write.mode("overwrite")
+        out = out.option("partitionOverwriteMode", "dynamic").option("mapreduce.output.basename", "_emptied")
+        out.partitionBy(column).text(path)
+
+
 def write_partitions(path: str, column: str, rows: DataFrame, values: Iterable[int], in_place: bool = False) -> None:
     """Give the listed partitions of a folder exactly ``rows``; all others keep their files.
 
-    A dynamic overwrite leaves a partition alone for which there are no rows, so those
-    that should become empty are overwritten one by one, several at a time.  ``rows`` may
-    be read from the partitions themselves; when all of them are, and still lie in the
-    partition that they came from, ``in_place`` writes them without a shuffle.
+    See ``fill_partitions`` for ``rows`` and ``in_place``; partitions without rows are emptied.
     """
-    values = sorted(set(values))
     filled = {row[0] for row in rows.select(column).distinct().collect()}
     if filled:
-        dealt = rows if in_place else rows.hint("rebalance", column)
-        out = dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        out.partitionBy(column).parquet(path)
-    nothing = rows.sparkSession.createDataFrame([], rows.drop(column).schema)
-    empty = lambda value: nothing.write.mode("overwrite").parquet(f"{path}/{column}={value}")
-    with ThreadPoolExecutor(8) as pool:
-        list(pool.map(empty, [value for value in values if value not in filled]))
+        fill_partitions(path, column, rows, in_place)
+    empty_partitions(rows.sparkSession, path, column, set(values) - filled)
 
 
 def replace_keys(spark: SparkSession, table: BucketedTable, keys: DataFrame, rows: DataFrame | None = None) -> list[int]:

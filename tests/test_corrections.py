@@ -139,6 +139,24 @@ def test_folding_without_old_commits_changes_nothing(spark, folder):
     assert table.all_changes(spark).count() == 9 and table.all_commits(spark).count() == 4
 
 
+def test_folding_writes_as_often_for_many_commits_as_for_few(spark, monkeypatch):
+    """Made-up users, one in each commit."""
+    writer, writes = type(spark.range(1).write), []
+    for name in ("parquet", "text"):
+        write = getattr(writer, name)
+        monkeypatch.setattr(writer, name, lambda self, path, *args, _write=write, **kw: (writes.append(path), _write(self, path, *args, **kw))[1])
+    counts = []
+    for commits in (3, 12):
+        rows = [{"commit_id": c, "userId": f"u{c}", "at": c, "favoriteEsports": "Chess"} for c in range(1, commits + 1)]
+        path = write_folder(spark, [(c, S.PREFERENCES, c + 1, "completed") for c in range(1, commits + 1)], {S.PREFERENCES: rows})
+        table = stored(spark, path)
+        writes.clear()
+        assert corrections.fold_history(spark, table, day(commits + 1)) == commits
+        counts.append(len(writes))
+        assert sorted((r.commit_id, r.userId) for r in table.all_changes(spark).collect()) == sorted((commits, f"u{c}") for c in range(1, commits + 1))
+    assert counts[0] == counts[1]
+
+
 @pytest.fixture
 def misspelt(spark) -> str:
     """Made-up users: "a" in three spellings, one of them only in a failed commit, and one with a blank key."""
