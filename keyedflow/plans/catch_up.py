@@ -33,6 +33,11 @@ RULES = {
     S.PREFERENCES: (PERSONA_UPDATE, PERSONA_INSERT),
     S.DEMOGRAPHICS: (NAME_UPDATE, NAME_INSERT),
 }
+# The source columns that these rules read.
+COLUMNS = {
+    S.PREFERENCES: (S.KEY, S.ORDER, "favoriteEsports"),
+    S.DEMOGRAPHICS: (S.KEY, S.ORDER, "name"),
+}
 
 # A first catch-up merges at least so many commits at a time, and takes at most so many batches:
 # each may rewrite the whole target, so their number must not grow with the history.
@@ -87,6 +92,7 @@ def catch_up(
         insert,
         checkpoint_root=folder,
         max_files_per_trigger=1,
+        columns=COLUMNS[source],
     )
     publish_profiles(spark, table)
     return ids

@@ -129,17 +129,22 @@ def merge_batch(
     target: BucketedTable,
     update: dict[str, Rule],
     insert: dict[str, Rule] | None,
+    columns: Sequence[str] | None = None,
 ) -> list[int]:
     """Merge the change rows of one micro-batch of commit records into ``target``.
 
     Within the batch a key's row comes from its latest commit, then its greatest
-    time.  Returns the rewritten buckets.
+    time.  ``columns`` names the source columns that the rules read, key included;
+    without it all are read.  Returns the rewritten buckets.
+
+    The batch is never broadcast: a catch-up runs many merges, and each would send
+    its rows and keys through the driver again.
     """
     session = commits.sparkSession
     rows = batch_changes(session, commits, source, change_paths)
     counted = rows.filter(F.col(S.KEY).isNotNull() & F.col(S.ORDER).isNotNull())
-    latest = snapshot_of(counted, S.column_names(S.CHANGE_SCHEMAS[source]))
-    return merge_into(session, target, latest, update, insert)
+    latest = snapshot_of(counted, columns or S.column_names(S.CHANGE_SCHEMAS[source]))
+    return merge_into(session, target, latest, update, insert, broadcast_max_rows=0)
 
 
 def start_merge_stream(
@@ -182,13 +187,17 @@ def merge_incremental(
     insert: dict[str, Rule] | None,
     checkpoint_root: str,
     max_files_per_trigger: int | None = None,
+    columns: Sequence[str] | None = None,
 ) -> list[int]:
-    """Merge the source's unconsumed commits into ``target``; returns the batch ids run."""
+    """Merge the source's unconsumed commits into ``target``; returns the batch ids run.
+
+    ``columns`` names the source columns that the rules read, see ``merge_batch``.
+    """
     batch_ids: list[int] = []
 
     def on_batch(commits: DataFrame, batch_id: int) -> None:
         print(f"Batch id: {batch_id}")
-        merge_batch(commits, source, change_paths, target, update, insert)
+        merge_batch(commits, source, change_paths, target, update, insert, columns)
         batch_ids.append(batch_id)
 
     drain(

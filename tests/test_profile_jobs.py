@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyedflow.plans import catch_up as C
 from keyedflow.plans import profiles as P
@@ -119,3 +120,12 @@ def test_a_long_demographics_log_is_published_in_few_files(spark, monkeypatch):
     published = spark.read.parquet(timeline)
     assert published.count() == 14
     assert len(published.inputFiles()) <= C.MOST_BATCHES
+
+
+@pytest.mark.parametrize("job", ["catch_up_profiles", "catch_up_names_into_profiles", "catch_up_both_sources"])
+def test_a_catch_up_broadcasts_nothing_but_commit_records(spark, monkeypatch, job):
+    """Rows and keys of the batches would all pass through the driver, batch after batch."""
+    sent, broadcast = set(), F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: (sent.update(rows.columns), broadcast(rows))[1])
+    assert getattr(C, job)(spark, _many_commits(spark)).count() == 14
+    assert sent == {"commit_id", "started_at", "committed_at"}
