@@ -27,6 +27,8 @@ means the rows are all there.  The stream reads the timeline, not the change row
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
@@ -40,6 +42,9 @@ from keyedflow.sources.tables import BucketedTable, merge_into
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# The ids of a batch's commits bound the scan of the change rows as so many ranges at most.
+MOST_RANGES = 32
+
 
 def checkpoint_path(root: str, source: str, target: str) -> str:
     """One checkpoint per source/target pair, so each target advances on its own."""
@@ -84,21 +89,41 @@ def stream_commits(spark: SparkSession, timeline: str, max_files_per_trigger: in
     return reader.parquet(timeline)
 
 
+def id_ranges(commits: DataFrame) -> tuple[int, list[tuple[int, int]]]:
+    """The number of commits, and at most ``MOST_RANGES`` ranges that hold all their ids.
+
+    Ids need not follow the order of the commits, for instance when several writers
+    number theirs apart.  One range over all of them would then span most of the history.
+    """
+    ends = F.min("commit_id"), F.max("commit_id")
+    least, most, count = commits.agg(*ends, F.count("commit_id")).first()
+    if count < 2 or most - least < count:
+        return count, [(least, most)]
+    part = F.width_bucket("commit_id", F.lit(least), F.lit(most), F.lit(MOST_RANGES - 1))
+    ranges: list[tuple[int, int]] = []
+    for _, low, high in sorted(commits.groupBy(part).agg(*ends).collect(), key=lambda row: row[1]):
+        if ranges and low == ranges[-1][1] + 1:
+            low = ranges.pop()[0]
+        ranges.append((low, high))
+    return count, ranges
+
+
 def batch_changes(
     spark: SparkSession, commits: DataFrame, source: str, change_paths: Sequence[str]
 ) -> DataFrame:
     """Stored change rows of a batch's completed commits, with the commit times.
 
-    The batch's commit records are joined to the rows; only their number and the
-    smallest and largest id reach the driver, and the ids bound the scan.
+    The batch's commit records are joined to the rows; only their number and a few
+    ranges of ids reach the driver, and the ranges bound the scan.
     """
     done = commits.filter(
         (F.col("state") == S.COMPLETED) & (F.col("source_table") == source)
     ).select("commit_id", "started_at", "committed_at")
-    least, most, count = done.agg(F.min("commit_id"), F.max("commit_id"), F.count("commit_id")).first()
+    count, ranges = id_ranges(done)
+    in_range = reduce(or_, [F.col("commit_id").between(least, most) for least, most in ranges])
     rows = None
     for path in change_paths:
-        part = read_changes(spark, source, path).filter(F.col("commit_id").between(least, most))
+        part = read_changes(spark, source, path).filter(in_range)
         rows = part if rows is None else rows.unionByName(part)
     side = F.broadcast(done) if count <= DEFAULT_MAX_ROWS else done
     return rows.join(side, "commit_id", "inner")

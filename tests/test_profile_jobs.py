@@ -9,6 +9,7 @@ from keyedflow.plans import catch_up as C
 from keyedflow.plans import profiles as P
 from keyedflow.plans.inputs import Inputs
 from keyedflow.session import new_run_folder
+from keyedflow.streaming import incremental as I
 
 from duck_compare import assert_same, duck_for
 from made_up_tables import write_folder
@@ -129,3 +130,17 @@ def test_a_catch_up_broadcasts_nothing_but_commit_records(spark, monkeypatch, jo
     monkeypatch.setattr(F, "broadcast", lambda rows: (sent.update(rows.columns), broadcast(rows))[1])
     assert getattr(C, job)(spark, _many_commits(spark)).count() == 14
     assert sent == {"commit_id", "started_at", "committed_at"}
+
+
+def test_a_batch_reads_only_ranges_of_ids_that_hold_its_commits(spark):
+    """Two made-up writers number their commits apart: a batch takes some of each."""
+    ids = [*range(1, 9), *range(1001, 1009)]
+    rows = [{"commit_id": n, "userId": f"u{n}", "at": n % 1000, "favoriteEsports": "chess"} for n in ids]
+    path = write_folder(spark, [(n, "preferences", n % 1000 + 1, "completed") for n in ids], {"preferences": rows})
+    inputs = Inputs(spark, path)
+    batch = inputs.commit_log.filter(F.col("commit_id") % 1000 > 4)
+    assert I.id_ranges(batch) == (8, [(5, 8), (1005, 1008)])
+    read = I.batch_changes(spark, batch, "preferences", [inputs.path("preference_changes")])
+    assert sorted(row.commit_id for row in read.collect()) == [5, 6, 7, 8, 1005, 1006, 1007, 1008]
+    assert "Or(And(" in read._jdf.queryExecution().executedPlan().toString()
+    assert I.id_ranges(batch.filter("false")) == (0, [(None, None)])
