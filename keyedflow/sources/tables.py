@@ -180,6 +180,11 @@ def touched_buckets(table: BucketedTable, source: DataFrame) -> list[int]:
     return sorted(bucket_counts(table, source))
 
 
+def buckets_in(table: BucketedTable, rows: DataFrame) -> list[int]:
+    """Bucket ids holding the keys of ``rows``, which may repeat (unlike in ``bucket_counts``)."""
+    return sorted(row[0] for row in table.with_bucket(rows.select(table.key)).select(BUCKET).distinct().collect())
+
+
 def upsert_into(spark: SparkSession, table: BucketedTable, incoming: DataFrame, broadcast_max_rows: int = 200_000) -> list[int]:
     """Insert new keys and replace whole rows of known keys, bucket by bucket.
 

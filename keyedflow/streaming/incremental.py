@@ -38,7 +38,7 @@ from keyedflow import schemas as S
 from keyedflow.operators.broadcast import DEFAULT_MAX_ROWS
 from keyedflow.operators.merge import Rule
 from keyedflow.sources.changes import read_changes, snapshot_of
-from keyedflow.sources.tables import BucketedTable, merge_into
+from keyedflow.sources.tables import BucketedTable, buckets_in, merge_into
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -163,13 +163,15 @@ def merge_batch(
     without it all are read.  Returns the rewritten buckets.
 
     The batch is never broadcast: a catch-up runs many merges, and each would send
-    its rows and keys through the driver again.
+    its rows and keys through the driver again.  Nor is it stored: it is reduced, merged
+    and written in one job, once the buckets that it touches are known.
     """
     session = commits.sparkSession
     rows = batch_changes(session, commits, source, change_paths)
     counted = rows.filter(F.col(S.KEY).isNotNull() & F.col(S.ORDER).isNotNull())
     latest = snapshot_of(counted, columns or S.column_names(S.CHANGE_SCHEMAS[source]))
-    return merge_into(session, target, latest, update, insert, broadcast_max_rows=0)
+    touched = buckets_in(target, counted)
+    return merge_into(session, target, latest, update, insert, broadcast_max_rows=0, touched=touched)
 
 
 def start_merge_stream(

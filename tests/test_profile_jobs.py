@@ -132,6 +132,15 @@ def test_a_catch_up_broadcasts_nothing_but_commit_records(spark, monkeypatch, jo
     assert sent == {"commit_id", "started_at", "committed_at"}
 
 
+def test_a_catch_up_stores_nothing_but_commit_records(spark, monkeypatch):
+    """Rows of a batch are reduced, merged and written in one job."""
+    frame, stored = type(spark.range(1)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda rows, *level: (stored.append(rows.columns), persist(rows, *level))[1])
+    assert C.resume_profile_catch_up(spark, _many_commits(spark)).count() == 14
+    assert stored and not [columns for columns in stored if "userId" in columns]
+
+
 def test_a_batch_reads_only_ranges_of_ids_that_hold_its_commits(spark):
     """Two made-up writers number their commits apart: a batch takes some of each."""
     ids = [*range(1, 9), *range(1001, 1009)]
