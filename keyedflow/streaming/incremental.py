@@ -45,6 +45,9 @@ BatchHandler = Callable[[DataFrame, int], None]
 # The ids of a batch's commits bound the scan of the change rows as so many ranges at most.
 MOST_RANGES = 32
 
+# Merging streams read files in splits of this size.
+SPLIT_BYTES = 16 * 1024 * 1024
+
 
 def checkpoint_path(root: str, source: str, target: str) -> str:
     """One checkpoint per source/target pair, so each target advances on its own."""
@@ -174,6 +177,15 @@ def merge_batch(
     return merge_into(session, target, latest, update, insert, broadcast_max_rows=0, touched=touched)
 
 
+def spread_scan(commits: DataFrame) -> None:
+    """Read files in small splits in the session of a stream, which no other query uses.
+
+    A batch's commits lie together in a few files.  In large splits a few tasks would get all
+    its rows to sort, and the others none.
+    """
+    commits.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", SPLIT_BYTES)
+
+
 def start_merge_stream(
     spark: SparkSession,
     source: str,
@@ -193,6 +205,7 @@ def start_merge_stream(
     """
 
     def on_batch(commits: DataFrame, batch_id: int) -> None:
+        spread_scan(commits)
         merge_batch(commits, source, change_paths, target, update, insert)
 
     return (
@@ -224,6 +237,7 @@ def merge_incremental(
 
     def on_batch(commits: DataFrame, batch_id: int) -> None:
         print(f"Batch id: {batch_id}")
+        spread_scan(commits)
         merge_batch(commits, source, change_paths, target, update, insert, columns)
         batch_ids.append(batch_id)
 

@@ -141,6 +141,15 @@ def test_a_catch_up_stores_nothing_but_commit_records(spark, monkeypatch):
     assert stored and not [columns for columns in stored if "userId" in columns]
 
 
+def test_small_splits_are_for_the_stream_only(spark, monkeypatch):
+    size = "spark.sql.files.maxPartitionBytes"
+    before, seen, merge = spark.conf.get(size), set(), I.merge_batch
+    monkeypatch.setattr(I, "merge_batch", lambda commits, *rest: (seen.add(commits.sparkSession.conf.get(size)), merge(commits, *rest))[1])
+    assert C.catch_up_profiles(spark, _many_commits(spark)).count() == 14
+    assert seen == {str(I.SPLIT_BYTES)}
+    assert spark.conf.get(size) == before
+
+
 def test_a_batch_reads_only_ranges_of_ids_that_hold_its_commits(spark):
     """Two made-up writers number their commits apart: a batch takes some of each."""
     ids = [*range(1, 9), *range(1001, 1009)]
